@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 #: Register form of a registration number: R, six digits, one capital letter.
-REGISTRATION_PATTERN = r"^R[0-9]{6}[A-Z]$"
+REGISTRATION_PATTERN = r"\AR[0-9]{6}[A-Z]\z"
 
 #: A decimal integer as text: optional sign and at least one digit.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"

@@ -14,20 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propledger.session import checkpoint_root
+from propledger.session import scratch_dir
 
 #: Largest dimension, in rows, that is shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage there.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Store ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Lost executors then recompute nothing upstream of this point, and later
-    readers scan the stored rows instead of replaying the plan.
+    Lineage is cut there: a lost executor recomputes nothing upstream, later
+    readers scan the stored columns instead of replaying the plan, and the
+    optimizer sees the real size of the stored table. (An eager
+    ``checkpoint()`` would compute the input twice unless it were cached.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
