@@ -445,3 +445,21 @@ APPROX_TOP_AGENTS_SQL = MODEL_CTES + """,
 c AS (SELECT agent_registration_number, count(*) AS approx_transactions FROM fact GROUP BY 1)
 SELECT * FROM c WHERE approx_transactions >= 0.01 * (SELECT sum(approx_transactions) FROM c)
 """
+
+
+def cobroke_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return r.cobroke_components(raw_feed_union(spark, base_dir))
+
+
+COBROKE_COMPONENTS_SQL = "WITH RECURSIVE " + RAW_FEEDS_SQL + """,
+pairs AS (SELECT DISTINCT feed, id, registrationNumber AS reg FROM raw_feeds
+  WHERE id IS NOT NULL AND registrationNumber IS NOT NULL),
+edges AS (SELECT DISTINCT a.reg AS src, b.reg AS dst FROM pairs a JOIN pairs b
+  ON a.feed = b.feed AND a.id = b.id AND a.reg <> b.reg),
+reach(v, w) USING KEY (v, w) AS (
+  SELECT src, dst FROM edges
+  UNION SELECT r.v, e.dst FROM reach r JOIN edges e ON r.w = e.src),
+comp AS (SELECT v, least(v, min(w)) AS component FROM reach GROUP BY v)
+SELECT v AS agent_registration_number, component,
+  count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""

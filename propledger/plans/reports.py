@@ -390,3 +390,14 @@ def cobroke_transactions(raw_feeds: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("agent_count"),
                       F.sort_array(F.collect_list("registrationNumber")).alias("agents"))
                  .where(F.col("agent_count") >= 2))
+
+
+def cobroke_components(raw_feeds: DataFrame) -> DataFrame:
+    """Agents connected through shared transactions, followed transitively."""
+    from propledger.operators.graph import connected_components, star_edges
+    linked = raw_feeds.where(F.col("id").isNotNull() & F.col("registrationNumber").isNotNull())
+    edges = star_edges(linked, ["feed", "id"], "registrationNumber")
+    comp = connected_components(edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("vertex").alias(REG), "component", "component_size")
