@@ -16,7 +16,10 @@ STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 REGISTRATION_PATTERN = r"\AR[0-9]{6}[A-Z]\z"
 
 #: A decimal integer as text: optional sign and at least one digit.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+
+#: A calendar date written as ``yyyy-MM-dd``.
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -34,7 +37,8 @@ def date_prefix(c) -> Column:
 
 def valid_date_prefix(c) -> Column:
     """True when the first ten characters are a real ``yyyy-MM-dd`` date."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd").isNotNull()
+    prefix = F.substring(_col(c), 1, 10)
+    return prefix.rlike(DATE_PATTERN) & F.try_to_date(prefix, "yyyy-MM-dd").isNotNull()
 
 
 def parse_stamp(c) -> Column:

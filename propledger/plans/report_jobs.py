@@ -463,3 +463,19 @@ comp AS (SELECT v, least(v, min(w)) AS component FROM reach GROUP BY v)
 SELECT v AS agent_registration_number, component,
   count(*) OVER (PARTITION BY component) AS component_size FROM comp
 """
+
+
+def type_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return r.type_check(raw_feed_union(spark, base_dir))
+
+
+TYPE_CHECK_SQL = "WITH " + RAW_FEEDS_SQL + """
+SELECT feed, id, 'transactionDate' AS column_name, transactionDate AS value FROM raw_feeds
+WHERE transactionDate IS NOT NULL AND NOT coalesce(
+  regexp_full_match(left(transactionDate, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(left(transactionDate, 10), '%Y-%m-%d') IS NOT NULL, false)
+UNION ALL
+SELECT feed, id, 'district', district FROM raw_feeds
+WHERE district IS NOT NULL AND NOT coalesce(regexp_full_match(district, '[+-]?[0-9]+')
+  AND TRY_CAST(district AS BIGINT) IS NOT NULL, false)
+"""

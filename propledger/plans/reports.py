@@ -401,3 +401,17 @@ def cobroke_components(raw_feeds: DataFrame) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(
         F.col("vertex").alias(REG), "component", "component_size")
+
+
+def type_check(raw_feeds: DataFrame) -> DataFrame:
+    """Raw values the staging casts would reject: one row per row and column."""
+    from propledger.functions.columns import valid_date_prefix, valid_long_text
+    checks = F.array(
+        F.struct(F.lit("transactionDate").alias("column_name"),
+                 F.col("transactionDate").alias("value"),
+                 (F.col("transactionDate").isNotNull()
+                  & ~valid_date_prefix("transactionDate")).alias("bad")),
+        F.struct(F.lit("district").alias("column_name"), F.col("district").alias("value"),
+                 (F.col("district").isNotNull() & ~valid_long_text("district")).alias("bad")))
+    return (raw_feeds.select("feed", "id", F.inline(checks))
+                     .where(F.col("bad")).drop("bad"))
