@@ -40,8 +40,8 @@ def _winners(rows: DataFrame) -> DataFrame:
 def init_fact_state(feeds: dict[str, DataFrame], state_dir: str, buckets: int = 64) -> None:
     """Full build of the stored fact state from raw feeds."""
     state = _bucketed(_winners(m.conformed_union(feeds)), buckets)
-    state.select(*STATE_COLUMNS, "bucket").write.mode("overwrite").partitionBy(
-        "bucket").parquet(state_dir)
+    (state.select(*STATE_COLUMNS, "bucket").repartition("bucket")
+          .write.mode("overwrite").partitionBy("bucket").parquet(state_dir))
 
 
 def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_dir: str,
@@ -57,7 +57,7 @@ def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_
     current = current.where(F.col("bucket").isin(touched))
     merged = _winners(current.unionByName(incoming.select(*current.columns)))
     merged.write.mode("overwrite").parquet(f"{scratch}/merged")
-    (spark.read.parquet(f"{scratch}/merged").write.mode("overwrite")
+    (spark.read.parquet(f"{scratch}/merged").repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir))
 
 

@@ -122,34 +122,33 @@ def tagged_transaction_records(pages: DataFrame, page_size: int = pg.PAGE_SIZE)
 
 
 def _commit_writes(spark: SparkSession, staged: DataFrame, commit_col: str,
-                   target_dir: str, partition_by: list[str], progress_dir: str,
-                   order_col: str) -> None:
-    """Write ``staged`` one commit unit at a time, in ``order_col`` order.
+                   target_dir: str, partition_by: list[str]) -> None:
+    """Write ``staged`` one commit unit at a time, in ascending unit order.
 
-    Each unit overwrites only its own partition (dynamic partition overwrite),
-    so a unit written twice is written once; the progress marker is replaced
-    after each unit. Units already recorded in the marker are skipped.
+    Each unit overwrites only its own partition of ``target_dir`` (dynamic
+    partition overwrite, atomic per job), so a unit written twice is written
+    once. The committed partitions are themselves the progress record: a rerun
+    skips every unit up to the last one already present.
     """
-    done = _read_progress(spark, progress_dir)
-    units = (staged.select(commit_col, order_col).distinct()
-                   .orderBy(order_col).toLocalIterator())
-    for unit in units:
-        value, order_value = unit[0], unit[1]
-        if done is not None and order_value <= done:
+    done = last_committed(spark, target_dir, commit_col)
+    # One id per commit unit (a hundredth of the keys): the loop itself is the
+    # sequence of commits, so its ids are listed on the driver.
+    units = [r[0] for r in staged.select(commit_col).distinct().collect()]
+    for value in sorted(units):
+        if done is not None and value <= done:
             continue
-        part = staged.where(F.col(commit_col) == F.lit(value))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(commit_col, *partition_by).parquet(target_dir))
-        spark.createDataFrame([(order_value,)], "done string").write.mode(
-            "overwrite").parquet(progress_dir)
+        (staged.where(F.col(commit_col) == F.lit(value))
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(commit_col, *partition_by).parquet(target_dir))
 
 
-def _read_progress(spark: SparkSession, progress_dir: str):
+def last_committed(spark: SparkSession, target_dir: str, commit_col: str):
+    """Greatest commit unit present in ``target_dir`` (partition listing only)."""
     try:
-        row = spark.read.parquet(progress_dir).first()
+        table = spark.read.parquet(target_dir)
     except Exception:
         return None
-    return row[0] if row else None
+    return table.agg(F.max(F.col(commit_col).cast("string"))).first()[0]
 
 
 def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame,
@@ -162,10 +161,11 @@ def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame
     rows by commit batch in ``scratch``; the commit loop then appends batch
     after batch, each reading only its own partition. ``raw_dir`` is partitioned
     by ``commit`` (the batch's last key) and ``feed``; a rerun on the same
-    folders resumes after the last committed key.
+    folders resumes after the last committed key (``commit`` is ``through-<key>``).
     """
     batches = cursor_batches(agents, cursor, keys_per_commit).select(
-        F.col(KEY).alias("request_key"), F.col("resume_after").alias("commit"))
+        F.col(KEY).alias("request_key"),
+        F.concat(F.lit("through-"), F.col("resume_after")).alias("commit"))
     batches = broadcast_if_small(materialize(batches, "commit-batches"))
     wanted = pages.where(F.col("feed").isin(list(FEEDS)))
     if cursor is not None:
@@ -184,8 +184,7 @@ def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame
         .partitionBy("commit").parquet(quarantine_dir))
     staged_path = f"{scratch}/staged"
     rows.write.mode("overwrite").partitionBy("commit").parquet(staged_path)
-    _commit_writes(spark, spark.read.parquet(staged_path), "commit", raw_dir, ["feed"],
-                   f"{raw_dir}/_progress", "commit")
+    _commit_writes(spark, spark.read.parquet(staged_path), "commit", raw_dir, ["feed"])
     return spark.read.parquet(raw_dir)
 
 
@@ -236,8 +235,7 @@ def ingest_contacts(spark: SparkSession, responses: DataFrame, stamp: str, conta
     rows = with_load_stamp(rows, stamp)
     staged_path = f"{scratch}/staged"
     rows.write.mode("overwrite").partitionBy("commit").parquet(staged_path)
-    _commit_writes(spark, spark.read.parquet(staged_path), "commit", contacts_dir, [],
-                   f"{contacts_dir}/_progress", "commit")
+    _commit_writes(spark, spark.read.parquet(staged_path), "commit", contacts_dir, [])
     return spark.read.parquet(contacts_dir).select(*CONTACT_COLUMNS)
 
 
