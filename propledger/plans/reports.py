@@ -303,8 +303,9 @@ def load_corrections(raw_feeds: DataFrame,
     last) come from one aggregate: ``min`` and ``max`` of a struct ordered the
     same way, with partial aggregation before the shuffle.
     """
-    order = ["transactionDate", "town", "district", "generalLocation", "property", "client",
-             "rentalType", "registrationNumber"]
+    present = {c.lower() for c in raw_feeds.columns}
+    order = [c for c in ("transactionDate", "town", "district", "generalLocation", "property",
+                         "client", "rentalType", "registrationNumber") if c.lower() in present]
     row = F.struct(F.col("_accessed_at_utc").alias("s"), *[F.col(c) for c in order])
     stamped = F.when(F.col("_accessed_at_utc").isNotNull(), row)
     ends = (raw_feeds.where(F.col("id").isNotNull())
@@ -312,7 +313,6 @@ def load_corrections(raw_feeds: DataFrame,
             .agg(F.min(row).alias("first"), F.max(stamped).alias("last"),
                  F.count_distinct("_accessed_at_utc").alias("stamps"))
             .where(F.col("stamps") >= 2))
-    present = {c.lower() for c in raw_feeds.columns}
     diffs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.col("first").getField(c).alias("first_value"),
                                F.col("last").getField(c).alias("last_value"))
