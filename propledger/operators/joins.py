@@ -51,3 +51,48 @@ def left_join_with_default(left: DataFrame, right: DataFrame, left_key: str,
     """
     cond = F.coalesce(left[left_key], F.lit(default)) == right[right_key]
     return left.join(right, cond, "left").select(left["*"], *keep)
+
+
+def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                     salts: int = 64, hot_share: float = 0.001) -> DataFrame:
+    """Left join that splits very frequent keys of ``big`` over ``salts`` tasks.
+
+    Hot keys are those holding more than ``hot_share`` of ``big``'s rows; there
+    are at most ``1 / hot_share`` of them, so their list is small by
+    construction. Rows of ``big`` with a hot key get a salt from a hash of the
+    whole row; the few ``small`` rows of hot keys are repeated once per salt;
+    every other key joins with salt 0. Each hot key is then spread over
+    ``salts`` shuffle partitions instead of one, and no row is dropped or
+    duplicated: each ``big`` row meets exactly the ``small`` rows of its key.
+    """
+    counts = big.groupBy(F.col(big_key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    # At most 1 / hot_share keys can pass the threshold: a proven bound.
+    hot = F.broadcast(materialize(
+        counts.where(F.col("__n") > F.lit(hot_share * total))
+              .select("__k", F.lit(True).alias("__hot")), "hot-keys"))
+    flagged_big = big.join(hot, big[big_key] == hot["__k"], "left").drop("__k")
+    salted_big = flagged_big.withColumn(
+        "__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                                                F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("__hot")
+    flagged_small = small.join(hot, small[small_key] == hot["__k"], "left").drop("__k")
+    salted_small = (flagged_small
+                    .withColumn("__salt", F.explode(
+                        F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                         .otherwise(F.array(F.lit(0)))))
+                    .withColumn("__salt", F.col("__salt").cast("int"))
+                    .drop("__hot"))
+    cond = ((salted_big[big_key] == salted_small[small_key])
+            & (salted_big["__salt"] == salted_small["__salt"]))
+    return (salted_big.join(salted_small, cond, "left")
+                      .drop(salted_big["__salt"]).drop(salted_small["__salt"]))
+
+
+def left_join_dimension(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str,
+                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``dim`` when its measured size allows, else a salted shuffle join."""
+    if dim.count() <= max_rows:
+        b = F.broadcast(dim)
+        return big.join(b, big[big_key] == b[dim_key], "left")
+    return salted_left_join(big, dim, big_key, dim_key)

@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from propledger.functions.columns import date_prefix, parse_stamp, photo_url, strict_long
 from propledger.operators.conform import conform
 from propledger.operators.dedup import keep_earliest, keep_latest
-from propledger.operators.joins import broadcast_if_small, left_join_with_default
+from propledger.operators.joins import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
+                                       left_join_dimension, left_join_with_default)
 from propledger.schemas import FEEDS
 
 #: Default prefix of agent photo links; callers pass the register's profile URL.
@@ -293,11 +294,17 @@ def attach_places(fact: DataFrame, districts_dim: DataFrame, towns_dim: DataFram
 
 
 def mart_transactions(fact: DataFrame, agents_dim: DataFrame, districts_dim: DataFrame,
-                      towns_dim: DataFrame, unique_districts: bool = False) -> DataFrame:
-    """Fact rows with agent, contact, agency and region; every match multiplies."""
-    a = broadcast_if_small(agents_dim.withColumnRenamed(
-        "agent_registration_number", "__a_reg"))
-    with_agent = fact.join(a, fact["agent_registration_number"] == a["__a_reg"], "left")
+                      towns_dim: DataFrame, unique_districts: bool = False,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Fact rows with agent, contact, agency and region; every match multiplies.
+
+    The agent dimension is broadcast when its measured size allows; otherwise
+    the join is salted so the few very active agents do not each land in one
+    task.
+    """
+    a = agents_dim.withColumnRenamed("agent_registration_number", "__a_reg")
+    with_agent = left_join_dimension(fact, a, "agent_registration_number", "__a_reg",
+                                     max_broadcast_rows)
     placed = attach_places(with_agent, districts_dim, towns_dim, unique_districts)
     return placed.select(
         *[F.coalesce(F.col("__d_region").cast("string"), F.col("__t_region").cast("string"))

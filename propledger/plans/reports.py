@@ -142,10 +142,23 @@ def transaction_type_mix(fact: DataFrame) -> DataFrame:
 
 
 def agent_monthly_rank(fact: DataFrame) -> DataFrame:
+    """Rank of every active agent per month: 1 + agents with strictly more deals.
+
+    Ranks come from a histogram of per-agent counts per month: how many agents
+    had each count. A running sum over the (few) distinct counts gives the
+    number of agents above each count, joined back on (month, count). No task
+    ever sorts all agents of a month.
+    """
     counts = (fact.where(F.col("transaction_date").isNotNull())
                   .groupBy(month_start("transaction_date").alias("month"), REG).agg(_count()))
-    w = Window.partitionBy("month").orderBy(F.col("transactions").desc())
-    return counts.withColumn("rank", F.rank().over(w))
+    histogram = counts.groupBy("month", "transactions").agg(F.count(F.lit(1)).alias("__agents"))
+    above = Window.partitionBy("month").orderBy(F.col("transactions").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = histogram.select(
+        "month", "transactions",
+        (F.coalesce(F.sum("__agents").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(ranks, ["month", "transactions"]).select(
+        "month", REG, "transactions", "rank")
 
 
 def agent_rolling_activity(fact: DataFrame, months: int = 12) -> DataFrame:

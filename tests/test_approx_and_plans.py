@@ -67,3 +67,19 @@ def test_cursor_filter_reaches_the_scan(spark, data_root):
     agents = read_raw(spark, os.path.join(data_root, "sf0.001"), "agents")
     plan = _plan(keys_after(agents, "R000050"))
     assert "GreaterThan(registrationNumber,R000050)" in plan
+
+
+def test_salted_agent_join_equals_broadcast_join(spark, data_root):
+    from propledger.operators.joins import materialize
+    from tests.oracle import spark_rows
+    raw = load_inputs(spark, os.path.join(data_root, "odd"))
+    fact = materialize(m.fact_transactions(raw.feeds))
+    agents = materialize(m.dim_agents(m.stg_agents(raw.agents),
+                                      m.stg_contacts(raw.mobile_numbers)))
+    d = m.dim_districts(fact, raw.districts)
+    t = m.dim_towns(fact, raw.towns)
+    broadcast = m.mart_transactions(fact, agents, d, t)
+    salted = m.mart_transactions(fact, agents, d, t, max_broadcast_rows=0)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
+    assert spark_rows(salted) == spark_rows(broadcast)
