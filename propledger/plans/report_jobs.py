@@ -479,3 +479,44 @@ SELECT feed, id, 'district', district FROM raw_feeds
 WHERE district IS NOT NULL AND NOT coalesce(regexp_full_match(district, '[+-]?[0-9]+')
   AND TRY_CAST(district AS BIGINT) IS NOT NULL, false)
 """
+
+
+def agency_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return r.agency_moves(_staged_agents(spark, base_dir))
+
+
+def reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return r.reporting_lag(m.staged_union(load_inputs(spark, base_dir).feeds))
+
+
+AGENCY_MOVES_SQL = MODEL_CTES + """,
+loads AS (SELECT DISTINCT agent_registration_number, last_updated_at_utc, agency_license_number
+  FROM stg_agents WHERE last_updated_at_utc IS NOT NULL),
+seq AS (SELECT *, lag(agency_license_number) OVER w AS from_license_number,
+  row_number() OVER w AS n FROM loads
+  WINDOW w AS (PARTITION BY agent_registration_number
+               ORDER BY last_updated_at_utc, agency_license_number ASC NULLS FIRST))
+SELECT agent_registration_number, from_license_number,
+  agency_license_number AS to_license_number, last_updated_at_utc AS moved_at
+FROM seq WHERE n > 1 AND from_license_number IS DISTINCT FROM agency_license_number
+"""
+
+REPORTING_LAG_SQL = MODEL_CTES + """,
+staged AS (
+  SELECT hdb_or_private, rental_or_resale, transaction_date, last_updated_at_utc
+    FROM stg_hdb_rental
+  UNION ALL SELECT hdb_or_private, rental_or_resale, transaction_date, last_updated_at_utc
+    FROM stg_hdb_resale
+  UNION ALL SELECT hdb_or_private, rental_or_resale, transaction_date, last_updated_at_utc
+    FROM stg_private_rental
+  UNION ALL SELECT hdb_or_private, rental_or_resale, transaction_date, last_updated_at_utc
+    FROM stg_private_sale),
+lagged AS (SELECT hdb_or_private, rental_or_resale,
+  CAST(strptime(trim(last_updated_at_utc), '%Y-%m-%d %H:%M:%S') AS DATE) AS loaded,
+  transaction_date FROM staged
+  WHERE last_updated_at_utc IS NOT NULL AND transaction_date IS NOT NULL)
+SELECT hdb_or_private, rental_or_resale, CAST(date_trunc('month', loaded) AS DATE) AS load_month,
+  count(*) AS transactions, avg(loaded - transaction_date) AS mean_lag_days,
+  CAST(max(loaded - transaction_date) AS INTEGER) AS max_lag_days
+FROM lagged GROUP BY ALL
+"""

@@ -428,3 +428,45 @@ def type_check(raw_feeds: DataFrame) -> DataFrame:
                  (F.col("district").isNotNull() & ~valid_long_text("district")).alias("bad")))
     return (raw_feeds.select("feed", "id", F.inline(checks))
                      .where(F.col("bad")).drop("bad"))
+
+
+def agency_moves(staged_agents: DataFrame) -> DataFrame:
+    """Agents seen under a different agency licence than in their previous load.
+
+    Directory records are reduced to distinct (agent, load, licence) rows and
+    ordered per agent by load time (then licence, NULL first); a move is a row
+    whose licence differs from the one before it, NULL counting as a value.
+    Windows are per agent, over that agent's few directory loads.
+    """
+    loads = (staged_agents.where(F.col("last_updated_at_utc").isNotNull())
+             .select(REG, "last_updated_at_utc", "agency_license_number").distinct())
+    w = Window.partitionBy(REG).orderBy(F.col("last_updated_at_utc"),
+                                        F.col("agency_license_number").asc_nulls_first())
+    prev = F.lag("agency_license_number").over(w)
+    seq = F.row_number().over(w)
+    return (loads.select(REG, prev.alias("from_license_number"),
+                         F.col("agency_license_number").alias("to_license_number"),
+                         F.col("last_updated_at_utc").alias("moved_at"), seq.alias("__seq"))
+                 .where((F.col("__seq") > 1)
+                        & ~F.col("from_license_number").eqNullSafe(F.col("to_license_number")))
+                 .drop("__seq"))
+
+
+def reporting_lag(fact_with_stamp: DataFrame) -> DataFrame:
+    """Days from a transaction's date to the load that first reported it.
+
+    Per housing kind, deal kind and month of that first load: transactions,
+    mean and greatest lag in days. Rows without a load stamp or a date are left
+    out. Input is the staged union, which keeps the earliest load's stamp.
+    """
+    loaded = F.to_date(F.to_timestamp_ntz(F.trim("last_updated_at_utc"),
+                                          F.lit("yyyy-MM-dd HH:mm:ss")))
+    lag = F.datediff(loaded, F.col("transaction_date"))
+    rows = (fact_with_stamp.where(F.col("last_updated_at_utc").isNotNull()
+                                  & F.col("transaction_date").isNotNull())
+            .select("hdb_or_private", "rental_or_resale",
+                    F.trunc(loaded, "month").alias("load_month"), lag.alias("lag")))
+    return (rows.groupBy("hdb_or_private", "rental_or_resale", "load_month")
+                .agg(F.count(F.lit(1)).alias("transactions"),
+                     F.avg("lag").alias("mean_lag_days"),
+                     F.max("lag").cast("int").alias("max_lag_days")))
