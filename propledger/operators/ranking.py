@@ -36,9 +36,13 @@ def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
                             - F.shiftleft(F.col(_PID).cast("long"), 33)))
     # Fix the partition assignment so that the offsets and the rows agree.
     ranged = materialize(ranged)
-    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        _PID, (F.sum("__n").over(Window.orderBy(_PID)) - F.col("__n")).alias(_OFFSET))
+    # One count per partition (at most ``n`` numbers) gives each partition's offset.
+    counts = dict(ranged.groupBy(_PID).agg(F.count(F.lit(1))).collect())
+    running, rows = 0, []
+    for pid in range(max(counts, default=-1) + 1):
+        rows.append((pid, running))
+        running += counts.get(pid, 0)
+    offsets = spark.createDataFrame(rows, f"{_PID} int, {_OFFSET} long")
     return (ranged.join(F.broadcast(offsets), _PID)
                   .withColumn(name, F.col(_OFFSET) + F.col(_LOCAL) + 1)
                   .drop(_PID, _LOCAL, _SPREAD, _OFFSET))

@@ -171,7 +171,9 @@ def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame
     if cursor is not None:
         wanted = wanted.where(F.col("request_key") > F.lit(cursor))
     wanted = wanted.join(batches, "request_key", "inner")
-    classified = pg.classify(wanted, TRANSACTION_FIELDS)
+    # Parse every body once; rejects and records both read the parsed pages.
+    classified = materialize(pg.classify(wanted, TRANSACTION_FIELDS).drop("body"),
+                             "parsed-pages")
     rejected = classified.where(F.col("status") != "ok").select(
         "page_id", "feed", "request_key", "page", "fetched_at",
         F.col("status").alias("reason"), "commit")
