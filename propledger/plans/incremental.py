@@ -28,6 +28,11 @@ STATE_COLUMNS = ["hdb_or_private", "rental_or_resale", "transaction_id", "transa
                  m.STAMP_OUT]
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition: the cluster's own sizing of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in KEY]),
                                           F.lit(buckets)).cast("int"))

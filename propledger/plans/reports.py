@@ -357,31 +357,38 @@ def feed_load_summary(raw_feeds: DataFrame) -> DataFrame:
 def feed_quality_report(raw_feeds: DataFrame, agents: DataFrame) -> DataFrame:
     """Defect counts per raw feed; ``raw_feeds`` is the by-name union with ``feed``.
 
-    Every measure is an aggregate keyed by feed (or by feed and id), so the
-    whole report is a handful of partial aggregates joined on a four-row key.
+    One scan: raw rows are flagged as unknown agents against the (counted,
+    broadcast) directory keys and grouped by every column, which gives each
+    distinct row with its number of copies; partial aggregation folds exact
+    copies inside each task. Every count follows from that table, and repeated
+    ids need one more, much smaller, aggregate by (feed, id).
     """
     known = broadcast_if_small(materialize(
-        agents.select(F.col("registrationNumber").alias("__reg")).distinct()))
+        agents.select(F.col("registrationNumber").alias("__reg")).distinct()
+              .withColumn("__known", F.lit(True))))
+    flagged = (raw_feeds.join(known, raw_feeds["registrationNumber"] == known["__reg"], "left")
+               .withColumn("__unknown", F.col("__known").isNull()).drop("__reg", "__known"))
+    copies = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("__n"))
     place_missing = F.when(F.col("feed").startswith("hdb"), F.col("town").isNull()).otherwise(
         F.col("district").isNull())
-    base = raw_feeds.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"),
-        F.count(F.when(F.col("_accessed_at_utc").isNull(), 1)).alias("null_stamps"),
-        F.count(F.when(place_missing, 1)).alias("null_places"))
-    distinct_rows = raw_feeds.distinct().groupBy("feed").agg(_count("__distinct"))
-    repeated = (raw_feeds.where(F.col("id").isNotNull()).groupBy("feed", "id").agg(_count("n"))
-                         .where(F.col("n") >= 2).groupBy("feed").agg(_count("repeated_ids")))
-    unknown = (raw_feeds.join(known, raw_feeds["registrationNumber"] == known["__reg"],
-                              "left_anti")
-                        .groupBy("feed").agg(_count("unknown_agents")))
-    joined = (base.join(distinct_rows, "feed", "left").join(repeated, "feed", "left")
-                  .join(unknown, "feed", "left"))
-    return joined.select(
-        "feed", "rows", "null_ids", "null_stamps",
-        (F.col("rows") - F.col("__distinct")).alias("duplicate_rows"),
+
+    def total(cond=None):
+        return F.sum(F.col("__n") if cond is None else F.when(cond, F.col("__n")).otherwise(0))
+
+    base = copies.groupBy("feed").agg(
+        total().alias("rows"),
+        total(F.col("id").isNull()).alias("null_ids"),
+        total(F.col("_accessed_at_utc").isNull()).alias("null_stamps"),
+        (total() - F.count(F.lit(1))).alias("duplicate_rows"),
+        total(place_missing).alias("null_places"),
+        total(F.col("__unknown")).alias("unknown_agents"))
+    repeated = (copies.where(F.col("id").isNotNull()).groupBy("feed", "id")
+                      .agg(F.sum("__n").alias("__rows")).where(F.col("__rows") >= 2)
+                      .groupBy("feed").agg(_count("repeated_ids")))
+    return base.join(repeated, "feed", "left").select(
+        "feed", "rows", "null_ids", "null_stamps", "duplicate_rows",
         F.coalesce("repeated_ids", F.lit(0)).alias("repeated_ids"), "null_places",
-        F.coalesce("unknown_agents", F.lit(0)).alias("unknown_agents"))
+        "unknown_agents")
 
 
 def registration_number_check(columns: dict[str, DataFrame]) -> DataFrame:
