@@ -51,16 +51,20 @@ def init_fact_state(feeds: dict[str, DataFrame], state_dir: str, buckets: int =
 
 def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_dir: str,
                     scratch: str, buckets: int = 64) -> None:
-    """Upsert newly loaded raw rows into the stored fact state."""
-    incoming = _bucketed(_winners(m.conformed_union(new_feeds)), buckets)
-    incoming.write.mode("overwrite").parquet(f"{scratch}/incoming")
-    incoming = spark.read.parquet(f"{scratch}/incoming")
+    """Upsert newly loaded raw rows into the stored fact state.
+
+    The buckets the new rows fall in are listed first (a distinct over one
+    small column, at most ``buckets`` values); only those buckets of the stored
+    state are read, merged with the new rows by one keep-earliest pass, and
+    written back.
+    """
+    incoming = _bucketed(m.conformed_union(new_feeds), buckets).select(*STATE_COLUMNS, "bucket")
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
     current = read_state(spark, state_dir, incoming.schema)
     current = current.where(F.col("bucket").isin(touched))
-    merged = _winners(current.unionByName(incoming.select(*current.columns)))
+    merged = _winners(current.unionByName(incoming))
     merged.write.mode("overwrite").parquet(f"{scratch}/merged")
     (spark.read.parquet(f"{scratch}/merged").repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir))
