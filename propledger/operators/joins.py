@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from propledger.session import scratch_dir
 
 #: Largest dimension, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

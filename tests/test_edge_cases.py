@@ -236,3 +236,36 @@ def test_load_corrections_reports_changed_client(spark):
     got = r.load_corrections(f).collect()
     assert [(g.id, g.column_name, g.first_value, g.last_value) for g in got] == [
         ("1", "client", "A", "B")]
+
+
+def test_csv_lookup_reads_zero_padded_district_as_integer(spark, tmp_path):
+    from propledger.sources.lookups import read_districts
+    (tmp_path / "districts.csv").write_text(
+        "property_district_number,region,central_region_category\n01,A,X\n28,B,Y\n")
+    rows = sorted((r.property_district_number, r.region)
+                  for r in read_districts(spark, str(tmp_path), fmt="csv").collect())
+    assert rows == [(1, "A"), (28, "B")]
+
+
+def test_write_modes_replace_append_and_refuse(spark, tmp_path):
+    from propledger.sources.sinks import TableExistsError, write_table
+    df = spark.createDataFrame([("a",), ("b",)], "x string")
+    path = str(tmp_path / "t")
+    write_table(df, path, "replace")
+    write_table(df, path, "append")
+    assert spark.read.parquet(path).count() == 4
+    write_table(df, path, "replace")
+    assert spark.read.parquet(path).count() == 2
+    with pytest.raises(TableExistsError):
+        write_table(df, path, "fail")
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_build_refuses_to_publish_inside_the_raw_folder(spark, data_root):
+    import os
+
+    from propledger.plans.build import LayoutError, build_all
+    from propledger.plans.inputs import load_inputs
+    base = os.path.join(data_root, "sf0.001")
+    with pytest.raises(LayoutError):
+        build_all(spark, load_inputs(spark, base), os.path.join(base, "published"), raw_dir=base)
