@@ -19,7 +19,7 @@ from propledger.sources import pages as pg
 BATCH = "batch_id"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None,
+def _run(stream: DataFrame, handler, checkpoint: str,
          available_now: bool = True) -> None:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
@@ -134,8 +134,10 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
     request. A page is written out once every earlier page of its request is
     present and full, so the stop-at-first-short-page rule can no longer drop
     it; pages after a short page are never written. A log of written pages
-    keeps a page from being written twice. Each micro-batch reads and rewrites
-    only the buckets of the requests it touches.
+    keeps a page from being written twice, and a written page keeps only its
+    metadata in the state, so the state does not grow with the page bodies.
+    Each micro-batch reads and rewrites only the buckets of the requests it
+    touches.
     """
     stream = file_stream(spark, pages_path, LANDED_PAGES_SCHEMA, max_files)
     pages_state, emitted_log = f"{state_dir}/pages", f"{state_dir}/emitted"
@@ -170,11 +172,11 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
                 .join(full, ["feed", "request_key", "page"], "left_anti")
                 .groupBy("feed", "request_key").agg(F.min("page").alias("__gap")))
         ready = latest.join(gaps, ["feed", "request_key"]).where(F.col("page") <= F.col("__gap"))
+        page_key = ["feed", "request_key", "page"]
         done = _read_or_none(spark, emitted_log)
         if done is not None:
-            ready = ready.join(done.where(F.col(BATCH) != batch_id)
-                               .select("feed", "request_key", "page"),
-                               ["feed", "request_key", "page"], "left_anti")
+            done = done.where(F.col("bucket").isin(touched) & (F.col(BATCH) != batch_id))
+            ready = ready.join(done.select(*page_key), page_key, "left_anti")
         ready.write.mode("overwrite").parquet(f"{work}/ready")
         ready = spark.read.parquet(f"{work}/ready")
         records = pg.explode_records(
@@ -184,9 +186,19 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
             "feed", *[f for f in TRANSACTION_FIELDS if f != KEY],
             F.col("request_key").alias(KEY)))
         _append_partition(rows, raw_dir, batch_id, ("feed",))
-        _append_partition(ready.select("feed", "request_key", "page"), emitted_log, batch_id)
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("bucket").parquet(pages_state))
+        _append_partition(ready.select(*page_key, "bucket"), emitted_log, batch_id)
+        # Pages written by earlier batches keep only what the stop rule needs.
+        # Pages of this batch keep their bodies until the next batch, so a
+        # replay of this batch can write the same rows again.
+        slim = latest
+        if done is not None:
+            written = done.select(*page_key).distinct().withColumn("__written", F.lit(True))
+            slim = (latest.join(written, page_key, "left")
+                          .withColumn("body", F.when(F.col("__written"), F.lit(None))
+                                      .otherwise(F.col("body")))
+                          .drop("__written"))
+        (slim.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(pages_state))
 
     _run(stream, process, checkpoint)
     return spark.read.parquet(raw_dir).select("feed", *TRANSACTION_FIELDS, STAMP)

@@ -118,3 +118,20 @@ def test_contact_ingest_commits_every_thousand_lookups(spark, data_root, tmp_pat
     commits = spark.read.parquet(str(tmp_path / "c")).select("commit").distinct().count()
     assert commits == -(-answers.count() // 100)
     assert got.count() == pg.first_match(answers).count()
+
+
+def test_page_stream_over_many_micro_batches_keeps_state_slim(spark, data_root, tmp_path):
+    base = _base(data_root)
+    pages = read_landed_pages(spark, base)
+    src = str(tmp_path / "pages")
+    pages.repartitionByRange(5, "fetched_at").write.parquet(src)
+    state = str(tmp_path / "state")
+    got = sj.incremental_append(spark, src, str(tmp_path / "raw"), str(tmp_path / "q"), state,
+                                str(tmp_path / "ckpt"), buckets=4, max_files=1)
+    want = pg.tag_with_request(pg.page_flatten(pages))
+    got = got.drop("_accessed_at_utc")
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    batches = spark.read.parquet(str(tmp_path / "raw")).select("batch_id").distinct().count()
+    assert batches > 1
+    kept_bodies = spark.read.parquet(f"{state}/pages").where(F.col("body").isNotNull()).count()
+    assert kept_bodies < pages.count()
