@@ -135,3 +135,15 @@ def test_page_stream_over_many_micro_batches_keeps_state_slim(spark, data_root,
     assert batches > 1
     kept_bodies = spark.read.parquet(f"{state}/pages").where(F.col("body").isNotNull()).count()
     assert kept_bodies < pages.count()
+
+
+def test_model_build_twice_gives_the_same_tables(spark, data_root, tmp_path):
+    from propledger.plans.build import TABLES, build_all
+    base = os.path.join(data_root, "odd")
+    out = str(tmp_path / "published")
+    first = build_all(spark, load_inputs(spark, base), out, raw_dir=base)
+    before = {n: spark_rows(spark.read.parquet(first[n])) for n in TABLES}
+    second = build_all(spark, load_inputs(spark, base), out, raw_dir=base)
+    after = {n: spark_rows(spark.read.parquet(second[n])) for n in TABLES}
+    assert before == after
+    assert spark.table("stg_hdb_rental").count() > 0
