@@ -24,11 +24,13 @@ def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1-based place of each row in ascending ``order`` (NULL first)."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    ranged = (df.withColumn(_SPREAD, spread)
-                .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order],
-                                    F.col(_SPREAD))
+    keys = [*[F.col(c).asc_nulls_first() for c in order], F.col(_SPREAD)]
+    with_spread = df.withColumn(_SPREAD, spread)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges; merged ranges stay in key order, so the numbering still holds.
+    ranged = ((with_spread.repartitionByRange(partitions, *keys) if partitions
+               else with_spread.repartitionByRange(*keys))
                 .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order],
                                       F.col(_SPREAD))
                 .withColumn(_PID, F.spark_partition_id())
