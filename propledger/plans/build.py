@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from propledger.plans import models as m
 from propledger.plans.inputs import RawInputs
-from propledger.sources.lookups import lookup_rows
 
 STAGING_VIEWS = ["stg_agents", "stg_contacts", "stg_hdb_rental", "stg_hdb_resale",
                  "stg_private_rental", "stg_private_sale"]
@@ -95,8 +94,3 @@ def published_inventory(spark: SparkSession, paths: dict[str, str]) -> DataFrame
     return out
 
 
-def published_lookups(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    return lookup_rows(spark.read.parquet(f"{paths['lookups']}/districts"),
-                       spark.read.parquet(f"{paths['lookups']}/towns"))
-
-

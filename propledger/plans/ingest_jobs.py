@@ -7,13 +7,11 @@ and return what they wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propledger.plans import ingest as ing
 from propledger.schemas import FEEDS, TRANSACTION_FIELDS
 from propledger.session import scratch_dir
 from propledger.sources import pages as pg
-from propledger.sources.lookups import lookup_load_query
 from propledger.sources.raw import read_landed_pages, read_lookup_responses, read_raw, raw_scan
 from propledger.sources.sinks import TableExistsError, write_table
 

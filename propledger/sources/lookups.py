@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from propledger.functions.columns import strict_long
 from propledger.schemas import LOOKUP_SCHEMAS
-from propledger.sources.raw import table_path
 
 
 def read_lookup_text(spark: SparkSession, path: str, name: str,
@@ -60,9 +59,3 @@ def load_lookups(spark: SparkSession, base_dir: str, out_dir: str,
     read_towns(spark, base_dir, fmt).write.mode("overwrite").parquet(f"{out_dir}/towns")
     return lookup_rows(spark.read.parquet(f"{out_dir}/districts"),
                        spark.read.parquet(f"{out_dir}/towns"))
-
-
-def lookup_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookup_rows(read_districts(spark, base_dir), read_towns(spark, base_dir))
-
-

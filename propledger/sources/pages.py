@@ -156,10 +156,3 @@ def first_match(responses: DataFrame) -> DataFrame:
                      first.getField("id").alias("id"),
                      first.getField("registrationNumber").alias("registration_number"),
                      first.getField("name").alias("name")))
-
-
-def lookup_rejects(responses: DataFrame) -> DataFrame:
-    """Contact-lookup answers that are not JSON objects."""
-    c = classify(responses.select("lookup_key", "fetched_at", "body"), LOOKUP_FIELDS)
-    return (c.where(F.col("status") == "not_json")
-             .select("lookup_key", "fetched_at", F.col("status").alias("reason")))
