@@ -12,6 +12,7 @@ the same plan reads would destroy its own input.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +63,17 @@ def build_all(spark: SparkSession, raw: RawInputs, out_dir: str, raw_dir: str |
     m.fact_transactions(raw.feeds).write.mode("overwrite").parquet(paths["fact_transactions"])
     fact = spark.read.parquet(paths["fact_transactions"])
 
-    m.dim_agents(staged_agents, contacts).write.mode("overwrite").parquet(paths["dim_agents"])
-    m.dim_agencies(staged_agents).write.mode("overwrite").parquet(paths["dim_agencies"])
-    (m.dim_towns(fact, towns).orderBy("property_town")
-        .write.mode("overwrite").parquet(paths["dim_towns"]))
-    (m.dim_districts(fact, districts).orderBy("property_district_number")
-        .write.mode("overwrite").parquet(paths["dim_districts"]))
+    # The four dimensions are independent of each other: submit them together
+    # so that small jobs share the cluster instead of queueing one by one.
+    dims = {
+        "dim_agents": m.dim_agents(staged_agents, contacts),
+        "dim_agencies": m.dim_agencies(staged_agents),
+        "dim_towns": m.dim_towns(fact, towns).orderBy("property_town"),
+        "dim_districts": m.dim_districts(fact, districts).orderBy("property_district_number"),
+    }
+    run_concurrently([
+        (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
+        for name, df in dims.items()])
 
     mart = m.mart_transactions(fact, spark.read.parquet(paths["dim_agents"]),
                                spark.read.parquet(paths["dim_districts"]),
@@ -77,6 +83,13 @@ def build_all(spark: SparkSession, raw: RawInputs, out_dir: str, raw_dir: str |
     return paths
 
 
+def run_concurrently(actions, workers: int = 4) -> None:
+    """Run independent Spark actions from a few driver threads; re-raise the first error."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 def published_inventory(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per published model with its layer, kind and row count."""
     parts = []
