@@ -39,7 +39,7 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    return keep_earliest(rows, KEY, m.STAMP_OUT, m._TIEBREAK)
+    return keep_earliest(rows, KEY, m.STAMP_OUT, m.TIEBREAK)
 
 
 def init_fact_state(feeds: dict[str, DataFrame], state_dir: str, buckets: int = 64) -> None:

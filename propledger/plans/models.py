@@ -155,7 +155,7 @@ FACT_COLUMNS = ["transaction_id", "transaction_date", "transaction_type", "hdb_o
 
 #: Tie-break after the stamp: the staged columns in output order. Columns a feed
 #: lacks are NULL throughout that feed, so one order serves all four feeds.
-_TIEBREAK = ["transaction_date", "property_town", "property_district_number",
+TIEBREAK = ["transaction_date", "property_town", "property_district_number",
              "property_general_location", "property_type", "client", "transaction_type",
              "agent_registration_number"]
 
@@ -191,7 +191,7 @@ def conformed_union(feeds: dict[str, DataFrame]) -> DataFrame:
 def staged_union(feeds: dict[str, DataFrame]) -> DataFrame:
     """All four staged feeds with one dedup shuffle keyed by (feed, id)."""
     return keep_earliest(conformed_union(feeds),
-                         [*FEED_KEY, "transaction_id"], STAMP_OUT, _TIEBREAK)
+                         [*FEED_KEY, "transaction_id"], STAMP_OUT, TIEBREAK)
 
 
 def fact_transactions(feeds: dict[str, DataFrame]) -> DataFrame:
