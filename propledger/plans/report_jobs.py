@@ -520,3 +520,14 @@ SELECT hdb_or_private, rental_or_resale, CAST(date_trunc('month', loaded) AS DAT
   CAST(max(loaded - transaction_date) AS INTEGER) AS max_lag_days
 FROM lagged GROUP BY ALL
 """
+
+
+def agency_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return r.agency_flows(_staged_agents(spark, base_dir))
+
+
+AGENCY_FLOWS_SQL = ("WITH moves AS (" + AGENCY_MOVES_SQL + """)
+SELECT CAST(date_trunc('month', moved_at) AS DATE) AS month, from_license_number,
+  to_license_number, count(DISTINCT agent_registration_number) AS agents
+FROM moves GROUP BY ALL
+""")

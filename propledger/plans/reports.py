@@ -477,3 +477,11 @@ def reporting_lag(fact_with_stamp: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("transactions"),
                      F.avg("lag").alias("mean_lag_days"),
                      F.max("lag").cast("int").alias("max_lag_days")))
+
+
+def agency_flows(staged_agents: DataFrame) -> DataFrame:
+    """Agents moving between agencies per month: one row per (month, from, to)."""
+    moves = agency_moves(staged_agents)
+    return (moves.groupBy(F.trunc(F.to_date("moved_at"), "month").alias("month"),
+                          "from_license_number", "to_license_number")
+                 .agg(F.count_distinct(REG).alias("agents")))

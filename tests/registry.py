@@ -36,7 +36,7 @@ REPORTS = _pairs(rj, [
     "shared_contact_numbers", "client_mix_by_agent", "transaction_type_mix",
     "agent_monthly_rank", "agent_rolling_activity", "expiring_registrations",
     "feed_quality_report", "registration_number_check", "type_check", "approx_top_agents",
-    "agency_moves", "reporting_lag"])
+    "agency_moves", "reporting_lag", "agency_flows"])
 
 STREAMS = [("stream_feed_counts", sj.stream_feed_counts, sj.STREAM_FEED_COUNTS_SQL),
            ("stream_dedup_transactions", sj.stream_dedup_transactions,
