@@ -43,14 +43,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                               .groupBy(F.col("dst").alias("v"))
                               .agg(F.min("label").alias("nl")))
         step = (labels.join(via_neighbours, "v", "left")
-                      .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                      .select("v", F.col("label").alias("old"),
+                              F.least("label", F.coalesce("nl", "label")).alias("label")))
         parent = step.select(F.col("v").alias("p"), F.col("label").alias("pl"))
         jumped = (step.join(parent, step["label"] == parent["p"], "left")
-                      .select("v", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        new_labels = materialize(jumped, "cc-labels")
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "v")
-                             .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+                      .select("v", F.least("label", F.coalesce("pl", "label")).alias("label"),
+                              "old"))
+        stored = materialize(jumped.withColumn("changed", F.col("label") != F.col("old"))
+                                   .drop("old"), "cc-labels")
+        labels = stored.select("v", "label")
+        if stored.where(F.col("changed")).limit(1).count() == 0:
             break
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
