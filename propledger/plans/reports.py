@@ -357,11 +357,11 @@ def feed_load_summary(raw_feeds: DataFrame) -> DataFrame:
 def feed_quality_report(raw_feeds: DataFrame, agents: DataFrame) -> DataFrame:
     """Defect counts per raw feed; ``raw_feeds`` is the by-name union with ``feed``.
 
-    One scan: raw rows are flagged as unknown agents against the (counted,
-    broadcast) directory keys and grouped by every column, which gives each
-    distinct row with its number of copies; partial aggregation folds exact
-    copies inside each task. Every count follows from that table, and repeated
-    ids need one more, much smaller, aggregate by (feed, id).
+    One scan and one linear chain of aggregates: raw rows, flagged as unknown
+    agents against the (counted, broadcast) directory keys, are grouped by every
+    column (exact copies fold inside each task), then by (feed, id), then by
+    feed. Every count is a sum over the level before, so the raw feeds are
+    read once and no branch of the plan has to be computed twice.
     """
     known = broadcast_if_small(materialize(
         agents.select(F.col("registrationNumber").alias("__reg")).distinct()
@@ -372,23 +372,24 @@ def feed_quality_report(raw_feeds: DataFrame, agents: DataFrame) -> DataFrame:
     place_missing = F.when(F.col("feed").startswith("hdb"), F.col("town").isNull()).otherwise(
         F.col("district").isNull())
 
-    def total(cond=None):
-        return F.sum(F.col("__n") if cond is None else F.when(cond, F.col("__n")).otherwise(0))
-
-    base = copies.groupBy("feed").agg(
-        total().alias("rows"),
-        total(F.col("id").isNull()).alias("null_ids"),
-        total(F.col("_accessed_at_utc").isNull()).alias("null_stamps"),
-        (total() - F.count(F.lit(1))).alias("duplicate_rows"),
-        total(place_missing).alias("null_places"),
-        total(F.col("__unknown")).alias("unknown_agents"))
-    repeated = (copies.where(F.col("id").isNotNull()).groupBy("feed", "id")
-                      .agg(F.sum("__n").alias("__rows")).where(F.col("__rows") >= 2)
-                      .groupBy("feed").agg(_count("repeated_ids")))
-    return base.join(repeated, "feed", "left").select(
-        "feed", "rows", "null_ids", "null_stamps", "duplicate_rows",
-        F.coalesce("repeated_ids", F.lit(0)).alias("repeated_ids"), "null_places",
-        "unknown_agents")
+    def rows_where(cond, weight="__n"):
+        return F.sum(F.when(cond, F.col(weight)).otherwise(F.lit(0)))
+
+    per_id = copies.groupBy("feed", "id").agg(
+        F.sum("__n").alias("__rows"),
+        F.count(F.lit(1)).alias("__distinct"),
+        rows_where(F.col("_accessed_at_utc").isNull()).alias("__null_stamps"),
+        rows_where(place_missing).alias("__null_places"),
+        rows_where(F.col("__unknown")).alias("__unknown_rows"))
+    return per_id.groupBy("feed").agg(
+        F.sum("__rows").alias("rows"),
+        rows_where(F.col("id").isNull(), "__rows").alias("null_ids"),
+        F.sum("__null_stamps").alias("null_stamps"),
+        (F.sum("__rows") - F.sum("__distinct")).alias("duplicate_rows"),
+        F.count(F.when(F.col("id").isNotNull() & (F.col("__rows") >= 2), 1))
+         .alias("repeated_ids"),
+        F.sum("__null_places").alias("null_places"),
+        F.sum("__unknown_rows").alias("unknown_agents"))
 
 
 def registration_number_check(columns: dict[str, DataFrame]) -> DataFrame:
