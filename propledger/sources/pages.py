@@ -49,17 +49,21 @@ def classify(df: DataFrame, fields: Sequence[str], body: str = "body") -> DataFr
     Values of every field are read as text; a field that is absent or JSON
     ``null`` is NULL. A body without ``data`` has an empty ``records`` array.
     """
-    keys = F.json_object_keys(F.col(body))
     data = F.from_json(F.col(body), envelope_schema(fields)).getField("data")
-    has_data = F.array_contains(keys, "data")
-    status = (F.when(keys.isNull(), F.lit("not_json"))
-               .when(has_data & data.isNull(), F.lit("bad_data"))
+    # A parsed ``data`` array settles the status; only the other bodies (error
+    # pages, missing or null ``data``) are scanned again for their keys.
+    keys = F.json_object_keys(F.col(body))
+    status = (F.when(F.col("__data").isNotNull(), F.lit("ok"))
+               .when(keys.isNull(), F.lit("not_json"))
+               .when(F.array_contains(keys, "data"), F.lit("bad_data"))
                .otherwise(F.lit("ok")))
-    records = F.when(has_data, data).otherwise(F.array().cast(ArrayType(
-        envelope_schema(fields)["data"].dataType.elementType)))
-    return (df.withColumn("status", status)
-              .withColumn("records", F.when(F.col("status") == "ok", records))
-              .withColumn("n_records", F.size(F.col("records"))))
+    empty = F.array().cast(ArrayType(envelope_schema(fields)["data"].dataType.elementType))
+    return (df.withColumn("__data", data)
+              .withColumn("status", status)
+              .withColumn("records", F.when(F.col("__data").isNotNull(), F.col("__data"))
+                          .when(F.col("status") == "ok", empty))
+              .withColumn("n_records", F.size(F.col("records")))
+              .drop("__data"))
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -80,8 +84,10 @@ def select_pages(classified: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     latest = keep_one(readable, PAGE_KEY,
                       [F.col("fetched_at").desc_nulls_last(),
                        F.col("page_id").desc_nulls_last()])
+    # This branch needs only array sizes; Spark prunes its JSON parse to them,
+    # so it costs a tokenizing pass over the bodies, not a full decode.
     stops = (latest.groupBy(*REQUEST)
-                   .agg(F.min(F.when(F.col("n_records") < page_size, F.col("page")))
+                   .agg(F.min(F.when(F.size("records") < page_size, F.col("page")))
                         .alias("__stop")))
     return (latest.join(stops, list(REQUEST), "left")
                   .where(F.col("__stop").isNull() | (F.col("page") <= F.col("__stop")))
