@@ -14,8 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propledger.functions.columns import month_start
+from propledger.functions.columns import (month_start, registration_form_ok, valid_date_prefix,
+                                          valid_long_text)
 from propledger.operators.dedup import keep_latest
+from propledger.operators.graph import connected_components, star_edges
 from propledger.operators.joins import broadcast_if_small, materialize
 
 REG = "agent_registration_number"
@@ -394,7 +396,6 @@ def feed_quality_report(raw_feeds: DataFrame, agents: DataFrame) -> DataFrame:
 
 def registration_number_check(columns: dict[str, DataFrame]) -> DataFrame:
     """Values not of the register's form, per table; NULLs reported as one row."""
-    from propledger.functions.columns import registration_form_ok
     parts = []
     for table, df in columns.items():
         v = df.columns[0]
@@ -415,7 +416,6 @@ def cobroke_transactions(raw_feeds: DataFrame) -> DataFrame:
 
 def cobroke_components(raw_feeds: DataFrame) -> DataFrame:
     """Agents connected through shared transactions, followed transitively."""
-    from propledger.operators.graph import connected_components, star_edges
     linked = raw_feeds.where(F.col("id").isNotNull() & F.col("registrationNumber").isNotNull())
     edges = star_edges(linked, ["feed", "id"], "registrationNumber")
     comp = connected_components(edges)
@@ -426,7 +426,6 @@ def cobroke_components(raw_feeds: DataFrame) -> DataFrame:
 
 def type_check(raw_feeds: DataFrame) -> DataFrame:
     """Raw values the staging casts would reject: one row per row and column."""
-    from propledger.functions.columns import valid_date_prefix, valid_long_text
     checks = F.array(
         F.struct(F.lit("transactionDate").alias("column_name"),
                  F.col("transactionDate").alias("value"),
