@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from propledger.operators.dedup import keep_earliest
 from propledger.plans import models as m
+from propledger.session import fresh_path
 
 KEY = [*m.FEED_KEY, "transaction_id"]
 STATE_COLUMNS = ["hdb_or_private", "rental_or_resale", "transaction_id", "transaction_date",
@@ -65,8 +66,9 @@ def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_
     current = read_state(spark, state_dir, incoming.schema)
     current = current.where(F.col("bucket").isin(touched))
     merged = _winners(current.unionByName(incoming))
-    merged.write.mode("overwrite").parquet(f"{scratch}/merged")
-    (spark.read.parquet(f"{scratch}/merged").repartition("bucket").write.mode("overwrite")
+    merged_path = fresh_path(scratch, "merged")
+    merged.write.mode("errorifexists").parquet(merged_path)
+    (spark.read.parquet(merged_path).repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir))
 
 

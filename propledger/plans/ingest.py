@@ -26,6 +26,7 @@ from propledger.functions.columns import STAMP_FORMAT
 from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.operators.ranking import global_position
 from propledger.schemas import FEEDS, STAMP, TRANSACTION_FIELDS
+from propledger.session import fresh_path
 from propledger.sources import pages as pg
 
 KEY = "registrationNumber"
@@ -184,8 +185,8 @@ def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame
         F.col("request_key").alias(KEY)), stamp)
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("commit").parquet(quarantine_dir))
-    staged_path = f"{scratch}/staged"
-    rows.write.mode("overwrite").partitionBy("commit").parquet(staged_path)
+    staged_path = fresh_path(scratch, "staged")
+    rows.write.mode("errorifexists").partitionBy("commit").parquet(staged_path)
     _commit_writes(spark, spark.read.parquet(staged_path), "commit", raw_dir, ["feed"])
     return spark.read.parquet(raw_dir)
 
@@ -235,8 +236,8 @@ def ingest_contacts(spark: SparkSession, responses: DataFrame, stamp: str, conta
                     first.getField("registrationNumber").alias("registration_number"),
                     first.getField("name").alias("name")))
     rows = with_load_stamp(rows, stamp)
-    staged_path = f"{scratch}/staged"
-    rows.write.mode("overwrite").partitionBy("commit").parquet(staged_path)
+    staged_path = fresh_path(scratch, "staged")
+    rows.write.mode("errorifexists").partitionBy("commit").parquet(staged_path)
     _commit_writes(spark, spark.read.parquet(staged_path), "commit", contacts_dir, [])
     return spark.read.parquet(contacts_dir).select(*CONTACT_COLUMNS)
 

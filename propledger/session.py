@@ -80,6 +80,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return _join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def fresh_path(parent: str, name: str) -> str:
+    """A path under ``parent`` that no earlier run can have used."""
+    return _join(parent, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

@@ -15,6 +15,7 @@ from propledger.plans.ingest import CONTACT_COLUMNS, KEY, with_write_time_stamp
 from propledger.schemas import (FEEDS, LANDED_PAGES_SCHEMA, LOOKUP_FIELDS,
                                 LOOKUP_RESPONSES_SCHEMA, RAW_SCHEMAS, STAMP,
                                 TRANSACTION_FIELDS)
+from propledger.session import fresh_path
 from propledger.sources import pages as pg
 
 BATCH = "batch_id"
@@ -87,7 +88,8 @@ def stream_dedup_transactions(spark: SparkSession, feed_paths: dict[str, str], s
 
     def merge(df: DataFrame, batch_id: int) -> None:
         feeds = {f: df.where(F.col("feed") == f) for f in feed_paths}
-        inc.merge_into_fact(spark, feeds, state_dir, f"{scratch}/b{batch_id}", buckets)
+        inc.merge_into_fact(spark, feeds, state_dir, fresh_path(scratch, f"b{batch_id}"),
+                            buckets)
 
     _run(merged, merge, checkpoint)
     return inc.fact_from_state(spark, state_dir)
@@ -147,12 +149,12 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
                                               F.lit(buckets)).cast("int"))
 
     def process(df: DataFrame, batch_id: int) -> None:
-        work = f"{state_dir}/work/b{batch_id}"
+        work = fresh_path(f"{state_dir}/work", f"b{batch_id}")
         tx = df.where(F.col("feed").isin(list(FEEDS)))
         classified = pg.classify(tx, TRANSACTION_FIELDS)
         _append_partition(pg.rejects(classified), quarantine_dir, batch_id)
         fresh = bucket(classified.where(F.col("status") == "ok").select(*PAGE_STATE))
-        fresh.write.mode("overwrite").parquet(f"{work}/fresh")
+        fresh.write.mode("errorifexists").parquet(f"{work}/fresh")
         fresh = spark.read.parquet(f"{work}/fresh")
         touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
         if not touched:
@@ -163,7 +165,7 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
         latest = keep_one(candidates, ["feed", "request_key", "page"],
                           [F.col("fetched_at").desc_nulls_last(),
                            F.col("page_id").desc_nulls_last()])
-        latest.write.mode("overwrite").parquet(f"{work}/state")
+        latest.write.mode("errorifexists").parquet(f"{work}/state")
         latest = spark.read.parquet(f"{work}/state")
         full = latest.where(F.col("n_records") >= page_size).select(
             "feed", "request_key", "page")
@@ -177,7 +179,7 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
         if done is not None:
             done = done.where(F.col("bucket").isin(touched) & (F.col(BATCH) != batch_id))
             ready = ready.join(done.select(*page_key), page_key, "left_anti")
-        ready.write.mode("overwrite").parquet(f"{work}/ready")
+        ready.write.mode("errorifexists").parquet(f"{work}/ready")
         ready = spark.read.parquet(f"{work}/ready")
         records = pg.explode_records(
             pg.classify(ready.select("feed", "request_key", "page", "body"),
