@@ -41,6 +41,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def left_join_skipping_nulls(left: DataFrame, right: DataFrame, left_key: str,
+                             right_key: str) -> DataFrame:
+    """Left join in which rows with a NULL key bypass the shuffle.
+
+    A NULL key never matches, but a shuffle join would still send every such
+    row to the one partition that NULL hashes to. They are split off, given
+    NULL right-hand columns and unioned back.
+    """
+    missing = left.where(F.col(left_key).isNull()).select(
+        left["*"], *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    present = left.where(F.col(left_key).isNotNull())
+    joined = present.join(right, present[left_key] == right[right_key], "left")
+    return joined.unionByName(missing)
+
+
 def left_join_with_default(left: DataFrame, right: DataFrame, left_key: str,
                            right_key: str, default, keep: Sequence[Column]) -> DataFrame:
     """Left join on ``coalesce(left_key, default) = right_key``.

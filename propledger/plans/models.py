@@ -33,7 +33,8 @@ from propledger.functions.columns import date_prefix, parse_stamp, photo_url, st
 from propledger.operators.conform import conform
 from propledger.operators.dedup import keep_earliest, keep_latest
 from propledger.operators.joins import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
-                                       left_join_dimension, left_join_with_default)
+                                       left_join_dimension, left_join_skipping_nulls,
+                                       left_join_with_default)
 from propledger.schemas import FEEDS
 
 #: Default prefix of agent photo links; callers pass the register's profile URL.
@@ -210,7 +211,7 @@ DIM_AGENT_COLUMNS = ["agent_id", "agent_registration_number", "agent_name", "age
 def dim_agents(staged_agents: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each directory row with every contact row of its ``agent_id`` (or none)."""
     c = contacts.select(F.col("agent_id").alias("__cid"), "agent_mobile_number")
-    joined = staged_agents.join(c, staged_agents["agent_id"] == c["__cid"], "left")
+    joined = left_join_skipping_nulls(staged_agents, c, "agent_id", "__cid")
     return joined.select(*DIM_AGENT_COLUMNS)
 
 

@@ -61,3 +61,14 @@ def test_salted_join_keeps_every_row_with_a_third_of_rows_on_one_key(spark):
     norm = lambda df: sorted((r.k, r.i, r.v) for r in df.select("k", "i", "v").collect())
     assert norm(got) == norm(plain)
     assert got.where(F.col("k") == "HOT").count() == 2000
+
+
+def test_null_keys_bypass_the_join_and_keep_their_rows(spark):
+    from propledger.operators.joins import left_join_skipping_nulls
+    left = spark.createDataFrame([(None if i % 3 == 0 else f"K{i % 7}", i) for i in range(300)],
+                                 "k string, i long")
+    right = spark.createDataFrame([("K1", "a"), ("K1", "b"), ("K2", "c")], "rk string, v string")
+    got = left_join_skipping_nulls(left, right, "k", "rk")
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    norm = lambda df: sorted((r.k or "", r.i, r.v or "") for r in df.select("k", "i", "v").collect())
+    assert norm(got) == norm(plain)
