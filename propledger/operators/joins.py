@@ -79,7 +79,11 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
     every other key joins with salt 0. Each hot key is then spread over
     ``salts`` shuffle partitions instead of one, and no row is dropped or
     duplicated: each ``big`` row meets exactly the ``small`` rows of its key.
+    Rows with a NULL key are set aside before the shuffle and added back.
     """
+    missing = big.where(F.col(big_key).isNull()).select(
+        big["*"], *[F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema.fields])
+    big = big.where(F.col(big_key).isNotNull())
     counts = big.groupBy(F.col(big_key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n")).first()[0] or 0
     # At most 1 / hot_share keys can pass the threshold: a proven bound.
@@ -100,8 +104,10 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
                     .drop("__hot"))
     cond = ((salted_big[big_key] == salted_small[small_key])
             & (salted_big["__salt"] == salted_small["__salt"]))
-    return (salted_big.join(salted_small, cond, "left")
-                      .drop(salted_big["__salt"]).drop(salted_small["__salt"]))
+    joined = (salted_big.join(salted_small, cond, "left")
+                        .drop(salted_big["__salt"]).drop(salted_small["__salt"]))
+    # Rows with a NULL key never match; they skip the shuffle altogether.
+    return joined.unionByName(missing)
 
 
 def left_join_dimension(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str,

@@ -52,15 +52,17 @@ def test_connected_components_match_union_find(spark):
 
 def test_salted_join_keeps_every_row_with_a_third_of_rows_on_one_key(spark):
     big = spark.createDataFrame(
-        [("HOT" if i % 3 == 0 else f"K{i % 50}", i) for i in range(3000)], "k string, i long")
+        [("HOT" if i % 3 == 0 else None if i % 3 == 1 and i % 5 == 0 else f"K{i % 50}", i)
+         for i in range(3000)], "k string, i long")
     small = spark.createDataFrame(
         [("HOT", "h1"), ("HOT", "h2")] + [(f"K{i}", f"v{i}") for i in range(40)],
         "sk string, v string")
     got = salted_left_join(big, small, "k", "sk", salts=8)
     plain = big.join(small, big["k"] == small["sk"], "left")
-    norm = lambda df: sorted((r.k, r.i, r.v) for r in df.select("k", "i", "v").collect())
+    norm = lambda df: sorted((r.k or "", r.i, r.v or "") for r in df.select("k", "i", "v").collect())
     assert norm(got) == norm(plain)
     assert got.where(F.col("k") == "HOT").count() == 2000
+    assert got.where(F.col("k").isNull()).count() == 200
 
 
 def test_null_keys_bypass_the_join_and_keep_their_rows(spark):
