@@ -89,9 +89,16 @@ def select_pages(classified: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     stops = (latest.groupBy(*REQUEST)
                    .agg(F.min(F.when(F.size("records") < page_size, F.col("page")))
                         .alias("__stop")))
-    return (latest.join(stops, list(REQUEST), "left")
+    stops = stops.select(*[F.col(c).alias(f"__s_{c}") for c in REQUEST], "__stop")
+    # Null-safe keys: a plain equi-join would push "key is not null" into the
+    # stop branch only, and the two branches could no longer share one scan.
+    cond = None
+    for c in REQUEST:
+        part = latest[c].eqNullSafe(stops[f"__s_{c}"])
+        cond = part if cond is None else cond & part
+    return (latest.join(stops, cond, "left")
                   .where(F.col("__stop").isNull() | (F.col("page") <= F.col("__stop")))
-                  .drop("__stop"))
+                  .drop("__stop", *[f"__s_{c}" for c in REQUEST]))
 
 
 def explode_records(selected: DataFrame, fields: Sequence[str],
