@@ -12,7 +12,9 @@ those rows into records with Spark's own JSON reader:
 * a request ends at its first page with fewer than ``page_size`` records; a
   request with no such page (the crawl stopped early) keeps all its pages.
 
-Scale notes. The copy choice is a top-1 per page key (balanced, one shuffle).
+Scale notes. Bodies are decoded once and the parsed pages stored, so no
+branch of a plan decodes JSON a second time. The copy choice is a top-1 per
+page key (balanced, one shuffle).
 The stop page is an aggregate per request over page metadata only, joined back
 on the request key: a very active agent has many pages, so that join is left to
 adaptive execution, which broadcasts the stop table when its measured size is
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from propledger.operators.dedup import keep_one
+from propledger.operators.joins import materialize
 from propledger.schemas import DIRECTORY_FIELDS, FEEDS, LOOKUP_FIELDS, TRANSACTION_FIELDS
 
 #: Every field any record kind carries; used where only the shape of a body matters.
@@ -113,7 +116,10 @@ def flatten_pages(pages: DataFrame, feeds: Sequence[str], fields: Sequence[str],
                   page_size: int = PAGE_SIZE) -> DataFrame:
     """Records of the selected pages of ``feeds`` (the record's own fields)."""
     wanted = pages.where(F.col("feed").isin(list(feeds)))
-    return explode_records(select_pages(classify(wanted, fields), page_size), fields)
+    # Bodies are decoded once and stored parsed; both branches of the page
+    # selection then read columns instead of decoding JSON again.
+    parsed = materialize(classify(wanted, fields).drop("body"), "parsed-pages")
+    return explode_records(select_pages(parsed, page_size), fields)
 
 
 def page_flatten(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -147,10 +153,10 @@ def crawl_frontier(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     joined on unique page keys.
     """
     meta = classify(pages.select("feed", "request_key", "page", "body"), ALL_FIELDS)
-    requests = meta.select(*REQUEST).distinct()
-    readable = (meta.where(F.col("status") == "ok")
-                    .groupBy(*PAGE_KEY)
-                    .agg(F.min("n_records").alias("n_min")))
+    requests = pages.select(*REQUEST).distinct()
+    readable = materialize(meta.where(F.col("status") == "ok")
+                               .groupBy(*PAGE_KEY)
+                               .agg(F.min("n_records").alias("n_min")), "readable-pages")
     finished = readable.where(F.col("n_min") < page_size).select(*REQUEST).distinct()
     candidates = (requests.select(*REQUEST, F.lit(1).alias("page"))
                   .unionByName(readable.select(*REQUEST, (F.col("page") + 1).alias("page"))))
