@@ -269,3 +269,27 @@ def test_build_refuses_to_publish_inside_the_raw_folder(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     with pytest.raises(LayoutError):
         build_all(spark, load_inputs(spark, base), os.path.join(base, "published"), raw_dir=base)
+
+
+def test_next_cursor_is_null_when_nothing_loaded_is_in_the_directory(spark):
+    from propledger.plans.ingest import next_cursor
+    agents = raw(spark, "agents", [agent("R000001A", "1"), agent("R000002B", "2"),
+                                   agent("R000002B", "2")])
+    loaded = [raw(spark, "hdb_rental", [hdb("1", T1, reg="R999999Z")])]
+    row = next_cursor(agents, loaded).first()
+    assert (row.cursor, row.pending) == (None, 2)
+    loaded = [raw(spark, "hdb_rental", [hdb("1", T1, reg="R000001A")])]
+    row = next_cursor(agents, loaded).first()
+    assert (row.cursor, row.pending) == ("R000001A", 1)
+
+
+def test_cursor_batches_cut_every_hundred_keys(spark):
+    from propledger.plans.ingest import cursor_batches
+    keys = [f"R{i:06d}A" for i in range(250)]
+    agents = raw(spark, "agents", [agent(k, str(i)) for i, k in enumerate(keys)] +
+                 [agent(keys[7], "7")])
+    got = {r.registrationNumber: (r.batch, r.resume_after)
+           for r in cursor_batches(agents, None).collect()}
+    assert len(got) == 250
+    assert got[keys[0]] == (1, keys[99]) and got[keys[99]] == (1, keys[99])
+    assert got[keys[100]] == (2, keys[199]) and got[keys[249]] == (3, keys[249])
