@@ -293,3 +293,37 @@ def test_cursor_batches_cut_every_hundred_keys(spark):
     assert len(got) == 250
     assert got[keys[0]] == (1, keys[99]) and got[keys[99]] == (1, keys[99])
     assert got[keys[100]] == (2, keys[199]) and got[keys[249]] == (3, keys[249])
+
+
+def test_expiry_window_includes_both_ends(spark):
+    rows = []
+    for reg, end in (("R000001A", "2025-01-01"), ("R000002B", "2025-01-31"),
+                     ("R000003C", "2025-02-01"), ("R000004D", "2024-12-31")):
+        a = agent(reg, reg[-2:])
+        a["validityDateEnd"] = end + "T00:00:00"
+        rows.append(a)
+    got = {x.agent_registration_number: x.days_left for x in
+           r.expiring_registrations(m.stg_agents(raw(spark, "agents", rows)), "2025-01-01", 30)
+           .collect()}
+    assert got == {"R000001A": 0, "R000002B": 30}
+
+
+def test_trailing_twelve_months_skip_empty_months(spark):
+    dates = ["2023-01-05", "2023-01-20", "2023-06-01", "2024-01-10", "2024-02-01"]
+    f = feeds(spark, hdb_rental=[hdb(str(i), T1, date=d + "T00:00:00")
+                                 for i, d in enumerate(dates)])
+    got = {(x.month.isoformat(), x.transactions, x.trailing_12) for x in
+           r.agent_rolling_activity(m.fact_transactions(f)).collect()}
+    assert got == {("2023-01-01", 2, 2), ("2023-06-01", 1, 3), ("2024-01-01", 1, 2),
+                   ("2024-02-01", 1, 3)}
+
+
+def test_top_agents_keep_ties_at_the_boundary(spark):
+    rows, n = [], 0
+    for agent_no, deals in enumerate([5, 4, 3, 3, 3, 3, 3, 3, 3, 3, 3, 2]):
+        for _ in range(deals):
+            rows.append(hdb(str(n), T1, reg=f"R{agent_no:06d}A"))
+            n += 1
+    got = r.top_agents_per_town(m.fact_transactions(feeds(spark, hdb_rental=rows))).collect()
+    assert len(got) == 11
+    assert max(x.rank for x in got) == 3
