@@ -1,12 +1,13 @@
 """Connected components of a large undirected graph, as DataFrame iterations.
 
-Each vertex starts with its own label; every round, each vertex takes the
-smallest label among itself and its neighbours, then jumps to the label of its
-label (pointer jumping), which roughly halves the remaining distance per round.
-Rounds are joins and partial aggregates; after each round the labels are
-written to the shared checkpoint folder, which both cuts the lineage and tells
-whether anything changed. No round collects a component, so a giant component
-costs no more than many small ones.
+The edges are rewritten by two alternating steps until they stop changing. The large
+star links every larger neighbour of a vertex to the smallest one; the small star does so
+for the smaller neighbours. Components stay as they are, and each ends up as a star
+around its smallest vertex. A chain of n vertices needs about log n rounds.
+
+Every step is a partial aggregate and a join with one row per vertex, which is broadcast
+or salted; no task gets all edges of a hub. The edges are written to the shared
+checkpoint folder after each round, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propledger.operators.joins import materialize
+from propledger.operators.joins import left_join_dimension, materialize
 
 
 def star_edges(memberships: DataFrame, group_cols: list[str], vertex: str) -> DataFrame:
@@ -31,27 +32,39 @@ def star_edges(memberships: DataFrame, group_cols: list[str], vertex: str) -> Da
                    .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """``u, v, m`` with ``m`` the smallest of ``u`` and all its ``v``."""
+    smallest = materialize(pairs.groupBy(F.col("u").alias("__u")).agg(F.min("v").alias("m")),
+                           "cc-smallest")
+    joined = left_join_dimension(pairs, smallest, "u", "__u")
+    return joined.select("u", "v", F.least("u", "m").alias("m"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` where ``component`` is the smallest vertex of its group."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = materialize(both, "cc-edges")
-    labels = materialize(both.select(F.col("src").alias("v")).distinct()
-                         .withColumn("label", F.col("v")), "cc-labels")
-    for _ in range(max_rounds):
-        via_neighbours = (both.join(labels, both["src"] == labels["v"])
-                              .groupBy(F.col("dst").alias("v"))
-                              .agg(F.min("label").alias("nl")))
-        step = (labels.join(via_neighbours, "v", "left")
-                      .select("v", F.col("label").alias("old"),
-                              F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parent = step.select(F.col("v").alias("p"), F.col("label").alias("pl"))
-        jumped = (step.join(parent, step["label"] == parent["p"], "left")
-                      .select("v", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                              "old"))
-        stored = materialize(jumped.withColumn("changed", F.col("label") != F.col("old"))
-                                   .drop("old"), "cc-labels")
-        labels = stored.select("v", "label")
-        if stored.where(F.col("changed")).limit(1).count() == 0:
+    edges = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("u"),
+                                                             F.col("src").alias("v"))
+    stars = materialize(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(),
+        "cc-edges")
+    before = None
+    while True:
+        # Equal edge sets have equal sums of hashes; nothing moved if the sums agree.
+        now = tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
+                         .first())
+        if now == before or not now[0]:
             break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        before = now
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = materialize(
+            _with_smallest(both).where(F.col("v") > F.col("u"))
+                                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(),
+            "cc-large")
+        small = _with_smallest(large)
+        stars = materialize(
+            small.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(small.select("u", F.col("m").alias("v"))).distinct(), "cc-edges")
+    roots = stars.select(F.col("v").alias("u"), "v")
+    return (stars.unionByName(roots).unionByName(loops)
+                 .groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("component")))
