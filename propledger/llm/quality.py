@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propledger.llm.arrow_text import (ALNUM, LOWER, NOT_SPACE, add_text_columns, utf8, word_hashes,
+from propledger.llm.arrow_text import (NOT_SPACE, add_text_columns, distinct, utf8, word_hashes,
                                        word_spans)
 from propledger.operators.joins import left_join_dimension, materialize
 
@@ -55,17 +55,17 @@ def measures(texts: pa.Array) -> np.ndarray:
     line_start, line_end, first_line = word_spans(data, offsets, line)
     lines = np.maximum(np.diff(first_line), 1)
 
-    def distinct(start, end, first):
+    def different(start, end, first):
         owner = np.repeat(np.arange(len(first) - 1), np.diff(first)).astype(np.uint64)
         key = word_hashes(data, start, end) >> np.uint64(24) | owner << np.uint64(40)
-        return np.bincount((np.unique(key) >> np.uint64(40)).astype(np.int64),
+        return np.bincount((distinct(key) >> np.uint64(40)).astype(np.int64),
                            minlength=len(first) - 1)
 
     return np.column_stack([
         total(_UPPER) / np.maximum(total(_LETTER), 1), total(_DIGIT) / size * 5,
         total(_STOP) / words, total(_SYMBOL) / words, size / words / 10,
-        np.log1p(words / lines) / 4, distinct(start, end, first) / words,
-        distinct(line_start, line_end, first_line) / lines, np.log1p(words) / 8])
+        np.log1p(words / lines) / 4, different(start, end, first) / words,
+        different(line_start, line_end, first_line) / lines, np.log1p(words) / 8])
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:

@@ -10,6 +10,8 @@ but the code lengths, and all its checkpoints are decoded side by side with nump
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -19,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propledger.llm.arrow_text import NOT_SPACE, add_text_columns, utf8, word_spans
+from propledger.llm.arrow_text import (LOWER, NOT_SPACE, add_text_columns, utf8, word_hashes,
+                                       word_spans)
 from propledger.operators.joins import materialize
 
 #: Ids in a block, unless a single document has more.
@@ -29,10 +32,10 @@ BLOCK_IDS = 1 << 18
 CHECKPOINT_IDS = 256
 
 #: Bytes of text tokenized at once.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 4 << 20
 
-#: Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python process remembers, about 30 bytes each.
+CACHED_WORDS = 2_000_000
 
 _BLOCK = ("part int, block int, first_id long, ids long, doc_ids binary, doc_lengths binary, "
           "checkpoints binary, bits binary")
@@ -47,59 +50,104 @@ def bytes_per_id(tokenizer_file: str) -> int:
     return 2 if max(Tokenizer.from_file(tokenizer_file).get_vocab().values()) < 1 << 16 else 4
 
 
+class _WordEncoder:
+    """Ids of words, with a memory for the words that were met first."""
+
+    def __init__(self, definition: str, width: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.kind = Tokenizer.from_str(definition), np.dtype(f"<u{width}")
+        self.hashes = np.zeros(0, np.uint64)  # sorted, with the place of each word's ids
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, self.kind)
+
+    def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        hashes, first, which = np.unique(word_hashes(data, start, end), return_index=True,
+                                         return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        new = first[~known]
+        # Frequent words come early and so stay in memory; the others are forgotten again.
+        found = self.tokenizer.encode_batch_fast(
+            [data[a:b].tobytes().decode() for a, b in zip(start[new], end[new])],
+            add_special_tokens=False)
+        found = [e.ids for e in found]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(itertools.chain.from_iterable(found), self.kind, int(size.sum()))
+        all_ids = np.concatenate([self.ids, ids])
+        begin, sizes = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
+        begin[known], sizes[known] = self.begin[at[known]], self.size[at[known]]
+        begin[~known], sizes[~known] = len(self.ids) + np.cumsum(size) - size, size
+        if len(self.hashes) < CACHED_WORDS:
+            merged = np.concatenate([self.hashes, hashes[~known]])
+            order = np.argsort(merged)
+            self.hashes = merged[order]
+            self.begin = np.concatenate([self.begin, begin[~known]])[order]
+            self.size = np.concatenate([self.size, size])[order]
+            self.ids = all_ids
+        size = sizes[which]
+        before = np.cumsum(size) - size
+        source = np.repeat(begin[which] - before, size)
+        source += np.arange(len(source))
+        return all_ids[source], size
+
+
+#: One encoder per Python process; Spark reuses a process for many tasks.
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, width: int) -> _WordEncoder:
+    return _WordEncoder(definition, width)
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every piece to tokenize, and each text's first piece.
+
+    Besides white space, a piece ends between an ASCII letter and a mark that never joins
+    it in one token.
+    """
+    start, end, _ = word_spans(data, offsets, _WORD)
+    kind, cut = _KIND[data], np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = (kind[1:] ^ kind[:-1]) == 3  # a letter beside a mark
+    cut[offsets] = False
+    starts, ends = cut.copy(), cut
+    starts[start] = True
+    ends[end] = True
+    start = np.flatnonzero(starts)
+    return start, np.flatnonzero(ends), np.searchsorted(start, offsets)
+
+
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
               text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, tokens)``: each text's ids and then ``end_id``, in binary.
 
-    An id takes two bytes if the vocabulary allows it, else four (``bytes_per_id``).
-
-    The tokenizer must treat stretches between blanks, tabs and line ends independently
-    and drop that white space, as word-level BPE does. Then each distinct stretch is
-    tokenized once and its ids are reused.
+    An id takes two bytes if the vocabulary allows it, else four (``bytes_per_id``). The
+    tokenizer must ignore case, drop white space, and split words from punctuation before
+    it merges, as word-level BPE does. Then each distinct word is tokenized once and its
+    ids are reused.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     width = bytes_per_id(tokenizer_file)
 
     def setup():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        known: dict[str, int] = {}  # word -> its place in ids_of
-        ids_of: list[np.ndarray] = []
+        encoder = _encoder(definition, width)
 
         def encode(texts: pa.Array) -> list:
             data, offsets = utf8(texts)
-            start, end, first = word_spans(data, offsets, _WORD)
-            lengths = np.concatenate([[0], np.cumsum(end - start)])
-            words = pa.LargeStringArray.from_buffers(
-                len(start), pa.py_buffer(lengths), pa.py_buffer(data[_WORD[data]]))
-            words = words.dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                ids_of.clear()
-            new = [w for w in distinct if w not in known]
-            for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = len(ids_of)
-                ids_of.append(np.array(e.ids, f"<u{width}"))
-            # The ids of all distinct words in a row, and then those of each word.
-            parts = [ids_of[known[w]] for w in distinct]
-            flat = np.concatenate(parts) if parts else np.zeros(0, f"<u{width}")
-            sizes = np.array([len(p) for p in parts], np.int64)
-            begins = np.cumsum(sizes) - sizes
-            codes = words.indices.to_numpy()
-            size = sizes[codes] if len(codes) else np.zeros(0, np.int64)
+            if b"<|" not in data.tobytes():  # special tokens are spelled in one case
+                data = LOWER[data]
+            start, end, first = _pieces(data, offsets)
+            ids, size = encoder(data, start, end)
             so_far = np.concatenate([[0], np.cumsum(size)])
-            source = np.repeat(begins[codes] - so_far[:-1], size) if len(codes) else size
-            ids = flat[source + np.arange(so_far[-1])]
             ids = np.insert(ids, so_far[first[1:]], end_id)
             count = np.diff(so_far[first]) + 1
             ends = np.concatenate([[0], np.cumsum(count)])
-            return [count, pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(count), [None, pa.py_buffer(ends * width), pa.py_buffer(ids)]
-            ).cast(pa.binary())]
+            return [count, pa.Array.from_buffers(
+                pa.binary(), len(count),
+                [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(ids)])]
         return encode
 
     return add_text_columns(docs, "n_tokens long, tokens binary", setup, text_col, [id_col],
@@ -110,6 +158,11 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "
 _WORD = NOT_SPACE.copy()
 _WORD[[0x0B, 0x0C]] = True
 
+#: 1 for ASCII letters, 2 for marks that are tokens apart from a letter beside them.
+_KIND = np.zeros(256, np.uint8)
+_KIND[[*range(65, 91), *range(97, 123)]] = 1
+_KIND[[*b",.;:!?()%$&*#-"]] = 2
+
 
 # ---- the code -------------------------------------------------------------------------
 

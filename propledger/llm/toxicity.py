@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propledger.llm.arrow_text import ALNUM, LOWER, add_text_columns, mix, utf8, word_hashes, word_spans
+from propledger.llm.arrow_text import (ALNUM, LOWER, add_text_columns, distinct, mix, utf8,
+                                       word_hashes, word_spans)
 
 #: Features are hashed to this many bits.
 BITS = 22
@@ -96,7 +97,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             order = np.argsort(owner, kind="stable")
             ends = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
             x = x[order].astype(np.int64)
-            xs += [np.unique(np.append(x[a:b], 0)) for a, b in zip(ends[:-1], ends[1:])]
+            xs += [distinct(np.append(x[a:b], 0)) for a, b in zip(ends[:-1], ends[1:])]
         used, weights = train(xs, table["__label"].to_numpy())
         return pa.table({"feature": used, "weight": weights})
 
@@ -124,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: dict[int, float], text_col: str = "te
             x, owner = features(texts)
             x = x.astype(np.int64)
             telling = np.flatnonzero((weights[x] != 0) & (x != 0))
-            once = np.unique(owner[telling] << BITS | x[telling])
+            once = distinct(owner[telling] << BITS | x[telling])
             total = constant + np.bincount(once >> BITS, weights[once & ((1 << BITS) - 1)],
                                            len(texts))
             return [1 / (1 + np.exp(-np.clip(total, -30, 30)))]
