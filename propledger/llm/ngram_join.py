@@ -5,8 +5,10 @@ The n-grams have one global order, rare ones first. Two sets with a Jaccard simi
 do are compared:
 
 1. Documents with equal sets become one class, and only its representative goes on.
-2. Representatives that share an early n-gram, directly or over others, form a family.
-   A shared n-gram links its documents to one of them, not all pairs.
+2. Each document has an outline: how many of its n-grams lie in each of many equal
+   fragments of the hash range. The differences of two outlines add up to no more than the
+   n-grams in which the sets differ, so documents with one early n-gram in common, but too
+   different outlines, cannot be linked. The others form families.
 3. The sets of a family are compared in blocks of bounded size. The global order is cut
    into fragments; each fragment gives the partial overlaps of all pairs at once, as a
    matrix product, and the sum over the fragments is the overlap of a pair.
@@ -40,6 +42,12 @@ LENGTH = 4
 COUNTERS = 1 << 21
 _CHUNKS = 64
 
+#: Fragments of an outline.
+OUTLINE = 128
+
+#: Documents with one early n-gram in common that are looked at together.
+BUCKET_DOCS = 512
+
 #: Documents and n-grams that one side of a comparison holds at most (but one document).
 BLOCK_DOCS, BLOCK_NGRAMS = 1024, 2_000_000
 
@@ -108,6 +116,11 @@ def _early(docs: DataFrame, frequency: np.ndarray, id_col: str, text_col: str, l
             rank = frequency[(grams >> shift).astype(np.int64)].astype(np.uint64)
             rank = rank << np.uint64(58) | grams >> np.uint64(6)
             keys, early, sizes = [], [], np.diff(ends)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            outlines = np.bincount(owner * OUTLINE + (grams >> _FRAGMENT_BITS).astype(np.int64),
+                                   minlength=len(sizes) * OUTLINE)
+            # Cutting counts off at 255 can only bring outlines closer.
+            outlines = np.minimum(outlines, 255).astype(np.uint8).reshape(-1, OUTLINE)
             least = -(-sizes * similar // 100)  # a partner shares at least so many
             for a, b, n in zip(ends[:-1], ends[1:], np.where(sizes, sizes - least + 1, 0)):
                 own = grams[a:b]
@@ -119,13 +132,53 @@ def _early(docs: DataFrame, frequency: np.ndarray, id_col: str, text_col: str, l
             flat = np.concatenate(early) if early else np.zeros(0, np.int64)
             edges = np.concatenate([[0], np.cumsum([len(e) for e in early])]).astype(np.int32)
             return [sizes.astype(np.int64), pa.array(keys, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(edges), pa.array(flat))]
+                    pa.ListArray.from_arrays(pa.array(edges), pa.array(flat)),
+                    pa.array([o.tobytes() for o in outlines], pa.binary())]
         return find
 
-    return add_text_columns(docs, "n_shingles long, set_key binary, early array<long>", setup,
+    fields = "n_shingles long, set_key binary, early array<long>, outline binary"
+    return add_text_columns(docs, fields, setup,
                             text_col, [id_col])
 
 
+_FRAGMENT_BITS = np.uint64(64 - (OUTLINE.bit_length() - 1))
+
+
+def _near(sizes: np.ndarray, outlines: np.ndarray, a, b, similar: int) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` can be similar enough, by their sizes and outlines."""
+    total = sizes[a] + sizes[b]
+    apart = np.abs(outlines[a].astype(np.int16) - outlines[b]).sum(axis=-1, dtype=np.int64)
+    return ((100 * np.minimum(sizes[a], sizes[b]) >= similar * np.maximum(sizes[a], sizes[b]))
+            & ((100 + similar) * apart <= (100 - similar) * total))
+
+
+def _family_edges(table: pa.Table, similar: int) -> pa.Table:
+    """Links ``src, dst`` that connect what may be similar within each bucket of ``table``."""
+    table = table.sort_by([("bucket", "ascending"), ("id", "ascending")])
+    bucket, ids, sizes = (table[c].to_numpy() for c in ("bucket", "id", "n"))
+    outlines = np.frombuffer(b"".join(table["outline"].to_pylist()), np.uint8).reshape(-1, OUTLINE)
+    first = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+    count = np.diff(np.append(first, len(ids)))
+    pairs = first[count == 2]
+    pairs = pairs[_near(sizes, outlines, pairs, pairs + 1, similar)]
+    edges, done = {*zip(ids[pairs].tolist(), ids[pairs + 1].tolist())}, set()
+    for a, n in zip(first[count > 2], count[count > 2]):
+        if (members := ids[a:a + n].tobytes()) in done:
+            continue  # copies share many n-grams
+        done.add(members)
+        left = np.arange(a, a + n)
+        while len(left) > 1:
+            root, left = left[0], left[1:]
+            open_ends = [root]
+            while open_ends and len(left):
+                near = _near(sizes, outlines, open_ends.pop(), left, similar)
+                open_ends += left[near].tolist()
+                edges.update((int(ids[root]), i) for i in ids[left[near]].tolist())
+                left = left[~near]
+    src, dst = zip(*edges) if edges else ((), ())
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
 def _compare(left: list, right: list | None, similar: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (places in ``left`` and ``right``, or within ``left``) that are similar enough."""
     both = left + (right or [])
@@ -206,15 +259,8 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.first("n_shingles").alias("__n")), "ngram-classes")
 
     reps = broadcast_if_small(classes.where(F.col("__rep").isNotNull()).select("__rep"))
-    grams = (found.join(reps, F.col(id_col) == F.col("__rep"))
-                  .select("__rep", F.explode("early").alias("gram")))
-    hubs = materialize(grams.groupBy("gram").agg(F.min("__rep").alias("__hub"),
-                                                 F.count(F.lit(1)).alias("__docs"))
-                            .where(F.col("__docs") > 1).drop("__docs"), "ngram-hubs")
-    edges = (grams.join(broadcast_if_small(hubs), "gram").where(F.col("__rep") != F.col("__hub"))
-                  .select(F.col("__hub").alias("src"), F.col("__rep").alias("dst")))
-    families = materialize(connected_components(edges), "ngram-families")
-
+    found_reps = found.join(reps, F.col(id_col) == F.col("__rep"))
+    families = materialize(connected_components(_may_link(found_reps, similar)), "ngram-families")
     links = materialize(_family_links(docs, families, classes, id_col, text_col, length, similar),
                         "ngram-links")
     components = connected_components(
@@ -237,6 +283,29 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .select(*columns).unionByName(alone))
 
 
+def _may_link(reps: DataFrame, similar: int) -> DataFrame:
+    """Links that connect all representatives that may be similar."""
+    grams = reps.select("__rep", F.explode("early").alias("gram"))
+    shared = materialize(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"))
+                              .where(F.col("docs") > 1), "ngram-shared")
+    rows = shared.agg(F.sum("docs")).first()[0] or 0
+    # A frequent n-gram's documents are dealt to blocks, and every two blocks meet.
+    blocks = F.ceil(F.col("docs") / BUCKET_DOCS).cast("int")
+    block = F.pmod(F.xxhash64("__rep"), F.col("blocks")).cast("int")
+    placed = (grams.join(broadcast_if_small(shared.select("gram", blocks.alias("blocks"))), "gram")
+                   .withColumn("block", block)
+                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                   .where((F.col("blocks") == 1) | (F.col("block") != F.col("other")))
+                   .select("__rep", F.xxhash64("gram", F.least("block", "other"),
+                                               F.greatest("block", "other")).alias("bucket")))
+    outlines = reps.select(F.col("__rep").alias("id"), F.col("n_shingles").alias("n"), "outline")
+    return (placed.join(outlines, F.col("__rep") == F.col("id"))
+                  .select("bucket", "id", "n", "outline",
+                          F.pmod("bucket", F.lit(rows // 50_000 + 8)).alias("task"))
+                  .groupBy("task").applyInArrow(lambda table: _family_edges(table, similar),
+                                                "src long, dst long"))
+
+
 def _family_links(docs: DataFrame, families: DataFrame, classes: DataFrame, id_col: str,
                   text_col: str, length: int, similar: int) -> DataFrame:
     """``id, linked_to, n_links`` of the representatives that have links."""

@@ -77,6 +77,7 @@ def _expected_links(rows, length, similar):
 @pytest.mark.parametrize("length,similar", [(4, 85), (5, 80), (2, 60)])
 def test_similar_components_match_all_pairs(spark, monkeypatch, block_docs, length, similar):
     monkeypatch.setattr(ngram_join, "BLOCK_DOCS", block_docs)
+    monkeypatch.setattr(ngram_join, "BUCKET_DOCS", block_docs)
     found = ngram_join.similar_components(documents(spark), length=length, similar=similar).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in found
             } == _expected_links(document_rows(), length, similar)
