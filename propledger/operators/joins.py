@@ -19,6 +19,22 @@ from propledger.session import scratch_dir
 #: Largest dimension, in rows, that is shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+#: And in bytes.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df``, a stored table, is small enough in rows and in bytes."""
+    width = F.lit(0)
+    for field in df.schema.fields:  # text and binary by length, the rest as one word
+        kind = field.dataType.typeName()
+        column = F.col(f"`{field.name}`")
+        width = width + 8 + (F.coalesce(F.octet_length(column), F.lit(0))
+                             if kind in ("string", "binary") else 8)
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Store ``df`` as Parquet in the shared checkpoint folder and read it back.
@@ -35,8 +51,8 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its measured row count is at most ``max_rows``."""
-    if df.count() <= max_rows:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and is small in bytes."""
+    if fits_broadcast(df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -113,7 +129,7 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
 def left_join_dimension(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str,
                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``dim`` when its measured size allows, else a salted shuffle join."""
-    if dim.count() <= max_rows:
+    if fits_broadcast(dim, max_rows):
         b = F.broadcast(dim)
         return big.join(b, big[big_key] == b[dim_key], "left")
     return salted_left_join(big, dim, big_key, dim_key)

@@ -32,15 +32,15 @@ class LayoutError(ValueError):
 
 
 def _inside(child: str, parent: str) -> bool:
-    c, p = child.rstrip("/") + "/", parent.rstrip("/") + "/"
+    c, p = (x if "://" in x else os.path.abspath(x) for x in (child, parent))
+    c, p = c.rstrip("/") + "/", p.rstrip("/") + "/"
     return c.startswith(p) or p.startswith(c)
 
 
 def build_all(spark: SparkSession, raw: RawInputs, out_dir: str, raw_dir: str | None = None,
               photo_prefix: str = m.DEFAULT_PHOTO_PREFIX) -> dict[str, str]:
     """Build and publish all models; return the storage path of each table."""
-    if raw_dir is not None and _inside(os.path.abspath(out_dir) if "://" not in out_dir
-                                       else out_dir, raw_dir):
+    if raw_dir is not None and _inside(out_dir, raw_dir):
         raise LayoutError(f"published folder {out_dir!r} overlaps raw folder {raw_dir!r}")
     paths = {name: f"{out_dir}/{layer}/{name}" for name, layer in TABLES.items()}
     lookups_dir = f"{out_dir}/lookups"

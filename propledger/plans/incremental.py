@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from propledger.operators.dedup import keep_earliest
 from propledger.plans import models as m
 from propledger.session import fresh_path
+from propledger.sources.raw import read_or_empty
 
 KEY = [*m.FEED_KEY, "transaction_id"]
 STATE_COLUMNS = ["hdb_or_private", "rental_or_resale", "transaction_id", "transaction_date",
@@ -34,8 +36,14 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_buckets(spark: SparkSession, state_dir: str, default: int) -> int:
+    """The bucket count that the stored state was written with, or ``default`` before that."""
+    schema = StructType([StructField("buckets", IntegerType())])
+    return read_or_empty(spark, state_dir, schema).agg(F.max("buckets")).first()[0] or default
+
+
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in KEY]),
+    return df.withColumn("buckets", F.lit(buckets)).withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in KEY]),
                                           F.lit(buckets)).cast("int"))
 
 
@@ -46,8 +54,8 @@ def _winners(rows: DataFrame) -> DataFrame:
 def init_fact_state(feeds: dict[str, DataFrame], state_dir: str, buckets: int = 64) -> None:
     """Full build of the stored fact state from raw feeds."""
     state = _bucketed(_winners(m.conformed_union(feeds)), buckets)
-    (state.select(*STATE_COLUMNS, "bucket").repartition("bucket")
-          .write.mode("overwrite").partitionBy("bucket").parquet(state_dir))
+    (state.select(*STATE_COLUMNS, "buckets", "bucket").repartition("bucket")
+          .write.mode("overwrite").partitionBy("buckets", "bucket").parquet(state_dir))
 
 
 def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_dir: str,
@@ -59,27 +67,20 @@ def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_
     state are read, merged with the new rows by one keep-earliest pass, and
     written back.
     """
-    incoming = _bucketed(m.conformed_union(new_feeds), buckets).select(*STATE_COLUMNS, "bucket")
+    buckets = stored_buckets(spark, state_dir, buckets)
+    incoming = _bucketed(m.conformed_union(new_feeds), buckets).select(
+        *STATE_COLUMNS, "buckets", "bucket")
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    current = read_state(spark, state_dir, incoming.schema)
+    current = read_or_empty(spark, state_dir, incoming.schema)
     current = current.where(F.col("bucket").isin(touched))
     merged = _winners(current.unionByName(incoming))
     merged_path = fresh_path(scratch, "merged")
     merged.write.mode("errorifexists").parquet(merged_path)
     (spark.read.parquet(merged_path).repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir))
-
-
-def read_state(spark: SparkSession, state_dir: str, schema) -> DataFrame:
-    """The stored state, or an empty one of ``schema`` before the first write."""
-    try:
-        return spark.read.parquet(state_dir).select(*schema.fieldNames())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("buckets", "bucket").parquet(state_dir))
 
 
 def fact_from_state(spark: SparkSession, state_dir: str) -> DataFrame:

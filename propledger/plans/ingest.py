@@ -10,24 +10,33 @@ jobs over those landed rows:
 * flatten landed pages into records, tag each with the key it was requested
   for, stamp the write and append it to the raw table of its feed;
 * quarantine answers that cannot be read, with the reason;
-* commit in batches: every batch is written to its own partition with dynamic
-  partition overwrite, so a rerun rewrites a batch instead of repeating it,
-  and a progress marker records the last committed key.
+* commit in batches, each recorded once its rows are stored, and publish the run to
+  the raw tables when all are.
+
+A run is named by its load stamp. Its batches and its record of them lie under
+``<raw folder>/runs/<run>``, apart from the raw tables, so a later run appends all its
+rows, while the same run, started again after a crash, goes on after its last committed
+key. A raw table is a folder ``<table>.parquet`` with one sub-folder per run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from propledger.functions.columns import STAMP_FORMAT
 from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.operators.ranking import global_position
-from propledger.schemas import FEEDS, STAMP, TRANSACTION_FIELDS
+from propledger.schemas import FEED_COLUMNS, FEEDS, STAMP, TRANSACTION_FIELDS
 from propledger.session import fresh_path
 from propledger.sources import pages as pg
+from propledger.sources.raw import read_or_empty, read_raw, table_path
 
 KEY = "registrationNumber"
 TRANSACTION_PAYLOAD_SORT = "transactionDate"
@@ -68,7 +77,8 @@ def pending_keys(agents: DataFrame, cursor: str | None) -> DataFrame:
 
 def resume_keys(agents: DataFrame, cursor: str | None) -> DataFrame:
     """Keys after the cursor, repeats kept, with their 1-based place in key order."""
-    return global_position(keys_after(agents, cursor).select(KEY), [KEY], "position")
+    keys = global_position(keys_after(agents, cursor).select(KEY), [KEY], "position")
+    return keys.orderBy("position")
 
 
 def request_plan(agents: DataFrame, cursor: str | None, feeds=FEEDS,
@@ -122,79 +132,82 @@ def tagged_transaction_records(pages: DataFrame, page_size: int = pg.PAGE_SIZE)
     return pg.tag_with_request(pg.page_flatten(pages, page_size))
 
 
-def _commit_writes(spark: SparkSession, staged: DataFrame, commit_col: str,
-                   target_dir: str, partition_by: list[str]) -> None:
-    """Write ``staged`` one commit unit at a time, in ascending unit order.
+def run_name(stamp: str) -> str:
+    """Folder name of the run that writes rows with this load stamp."""
+    return re.sub("[^0-9A-Za-z]+", "-", stamp.strip())
+
+
+def last_committed(spark: SparkSession, run_dir: str) -> str | None:
+    """The last key that a run has committed."""
+    return read_or_empty(spark, f"{run_dir}/done", _DONE).agg(F.max("through")).first()[0]
 
-    Each unit overwrites only its own partition of ``target_dir`` (dynamic
-    partition overwrite, atomic per job), so a unit written twice is written
-    once. The committed partitions are themselves the progress record: a rerun
-    skips every unit up to the last one already present.
+
+def _commit_batches(spark: SparkSession, rows: DataFrame, batches: DataFrame, after: str | None,
+                    run_dir: str) -> DataFrame:
+    """Store ``rows`` batch by batch (column ``through``), in order; returns all of the run.
+
+    A batch is named by the key it starts after, and that is the last committed one. So
+    a batch that a crash left half written is replaced, also if it ends elsewhere now.
     """
-    done = last_committed(spark, target_dir, commit_col)
-    # One id per commit unit (a hundredth of the keys): the loop itself is the
-    # sequence of commits, so its ids are listed on the driver.
-    units = [r[0] for r in staged.select(commit_col).distinct().collect()]
-    for value in sorted(units):
-        if done is not None and value <= done:
-            continue
-        (staged.where(F.col(commit_col) == F.lit(value))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(commit_col, *partition_by).parquet(target_dir))
-
-
-def last_committed(spark: SparkSession, target_dir: str, commit_col: str):
-    """Greatest commit unit present in ``target_dir`` (partition listing only)."""
-    try:
-        table = spark.read.parquet(target_dir)
-    except Exception:
-        return None
-    return table.agg(F.max(F.col(commit_col).cast("string"))).first()[0]
+    staged_path = fresh_path(f"{run_dir}/staged", "rows")
+    # Whole batches in few files, with a large batch still spread over several tasks.
+    (rows.repartitionByRange("through", F.xxhash64(*[F.col(c) for c in rows.columns]))
+         .write.mode("errorifexists").partitionBy("through").parquet(staged_path))
+    staged = spark.read.schema(rows.schema).parquet(staged_path)
+    stored = rows.drop("through").schema
+    # One key per batch (one for a hundred agents): the loop is the sequence of commits.
+    for (through,) in batches.select("through").distinct().orderBy("through").collect():
+        name = "start" if after is None else "after-" + quote(after, safe="")
+        (staged.where(F.col("through") == F.lit(through)).drop("through")
+               .write.mode("overwrite").parquet(f"{run_dir}/rows/batch={name}"))
+        spark.createDataFrame([(through,)], _DONE).coalesce(1).write.mode("append").parquet(
+            f"{run_dir}/done")
+        after = through
+    return read_or_empty(spark, f"{run_dir}/rows", stored)
+
+
+_DONE = StructType([StructField("through", StringType())])
 
 
 def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame,
                         cursor: str | None, stamp: str, raw_dir: str, quarantine_dir: str,
-                        scratch: str, keys_per_commit: int = 100,
-                        page_size: int = pg.PAGE_SIZE) -> DataFrame:
-    """Landed pages of the pending agents -> stamped rows appended per feed.
-
-    One distributed pass flattens the pages of every pending key and stores the
-    rows by commit batch in ``scratch``; the commit loop then appends batch
-    after batch, each reading only its own partition. ``raw_dir`` is partitioned
-    by ``commit`` (the batch's last key) and ``feed``; a rerun on the same
-    folders resumes after the last committed key (``commit`` is ``through-<key>``).
+                        keys_per_commit: int = 100, page_size: int = pg.PAGE_SIZE) -> DataFrame:
+    """Landed pages of the pending agents -> stamped rows appended to the feeds' raw tables.
+
+    One distributed pass flattens the pages of every key that the run has not committed
+    yet; then each batch of keys is committed in turn. Returns the rows of all runs.
     """
-    batches = cursor_batches(agents, cursor, keys_per_commit).select(
-        F.col(KEY).alias("request_key"),
-        F.concat(F.lit("through-"), F.col("resume_after")).alias("commit"))
-    batches = broadcast_if_small(materialize(batches, "commit-batches"))
-    wanted = pages.where(F.col("feed").isin(list(FEEDS)))
-    if cursor is not None:
-        wanted = wanted.where(F.col("request_key") > F.lit(cursor))
-    wanted = wanted.join(batches, "request_key", "inner")
+    run = run_name(stamp)
+    run_dir = f"{raw_dir}/runs/transactions-{run}"
+    after = last_committed(spark, run_dir)
+    resume = cursor if after is None else after if cursor is None else max(cursor, after)
+    batches = materialize(cursor_batches(agents, resume, keys_per_commit).select(
+        F.col(KEY).alias("request_key"), F.col("resume_after").alias("through")), "commit-batches")
+    pending = broadcast_if_small(materialize(
+        pending_keys(agents, cursor).select(F.col(KEY).alias("request_key")), "pending-keys"))
+    wanted = pages.where(F.col("feed").isin(list(FEEDS))).join(pending, "request_key")
     # Parse every body once; rejects and records both read the parsed pages.
     classified = materialize(pg.classify(wanted, TRANSACTION_FIELDS).drop("body"),
                              "parsed-pages")
-    rejected = classified.where(F.col("status") != "ok").select(
-        "page_id", "feed", "request_key", "page", "fetched_at",
-        F.col("status").alias("reason"), "commit")
-    records = pg.explode_records(pg.select_pages(classified, page_size), TRANSACTION_FIELDS,
-                                 keep=("feed", "request_key", "page", "commit"))
+    pg.rejects(classified).write.mode("overwrite").parquet(f"{quarantine_dir}/run={run}")
+    todo = classified.join(broadcast_if_small(batches), "request_key")
+    records = pg.explode_records(pg.select_pages(todo, page_size), TRANSACTION_FIELDS,
+                                 keep=("feed", "request_key", "page", "through"))
     rows = with_load_stamp(records.select(
-        "commit", "feed", *[f for f in TRANSACTION_FIELDS if f != KEY],
+        "through", "feed", *[f for f in TRANSACTION_FIELDS if f != KEY],
         F.col("request_key").alias(KEY)), stamp)
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("commit").parquet(quarantine_dir))
-    staged_path = fresh_path(scratch, "staged")
-    rows.write.mode("errorifexists").partitionBy("commit").parquet(staged_path)
-    _commit_writes(spark, spark.read.parquet(staged_path), "commit", raw_dir, ["feed"])
-    return spark.read.parquet(raw_dir)
+    stored = _commit_batches(spark, rows, batches, after, run_dir)
+    for feed, columns in FEED_COLUMNS.items():
+        (stored.where(F.col("feed") == feed).select(*columns)
+               .write.mode("overwrite").parquet(f"{table_path(raw_dir, feed)}/run={run}"))
+    return read_feed_rows(spark, raw_dir)
 
 
 def read_feed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows appended by :func:`ingest_transactions`, in raw column order."""
-    return spark.read.parquet(raw_dir).select(
-        "feed", *[f for f in TRANSACTION_FIELDS], STAMP)
+    """All rows of the four raw feed tables with their ``feed``, in one column order."""
+    feeds = [read_raw(spark, raw_dir, feed).withColumn("feed", F.lit(feed)) for feed in FEEDS]
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+    return whole.select("feed", *TRANSACTION_FIELDS, STAMP)
 
 
 # ---------------------------------------------------------------- contacts
@@ -210,36 +223,32 @@ def contact_rows(responses: DataFrame, stamp: str | None) -> DataFrame:
     return with_load_stamp(rows, stamp) if stamp is not None else with_write_time_stamp(rows)
 
 
-def ingest_contacts(spark: SparkSession, responses: DataFrame, stamp: str, contacts_dir: str,
-                    quarantine_dir: str, scratch: str,
-                    lookups_per_commit: int = 1000) -> DataFrame:
-    """Contact-lookup answers -> stamped contact rows, committed per 1,000 lookups.
+def ingest_contacts(spark: SparkSession, responses: DataFrame, stamp: str, raw_dir: str,
+                    quarantine_dir: str, lookups_per_commit: int = 1000) -> DataFrame:
+    """Contact-lookup answers -> stamped rows appended to the contact table.
 
-    Lookups are numbered in answer order (fetch time, then number) without a
-    single-task window; batch ``k`` holds lookups ``1000(k-1)+1 .. 1000k``, and
-    the last, short batch is committed too.
+    Lookups are committed in the order of their answers (fetch time, then number); the
+    last, short batch is committed too. Returns the rows of all runs.
     """
-    numbered = global_position(responses.select("lookup_key", "body", "fetched_at"),
-                               ["fetched_at", "lookup_key", "body"], "__pos")
-    numbered = numbered.withColumn(
-        "commit", F.format_string("batch-%012d", F.floor((F.col("__pos") - 1) / lookups_per_commit)
-                                  .cast("long")))
-    classified = pg.classify(numbered, pg.LOOKUP_FIELDS)
-    (classified.where(F.col("status") == "not_json")
-        .select("lookup_key", "fetched_at", F.col("status").alias("reason"), "commit")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("commit").parquet(quarantine_dir))
-    first = F.get(F.col("records"), 0)
-    rows = (classified.where((F.col("status") == "ok") & (F.col("n_records") > 0))
-            .select("commit", F.col("lookup_key").alias("mobile_number"),
-                    first.getField("id").alias("id"),
-                    first.getField("registrationNumber").alias("registration_number"),
-                    first.getField("name").alias("name")))
-    rows = with_load_stamp(rows, stamp)
-    staged_path = fresh_path(scratch, "staged")
-    rows.write.mode("errorifexists").partitionBy("commit").parquet(staged_path)
-    _commit_writes(spark, spark.read.parquet(staged_path), "commit", contacts_dir, [])
-    return spark.read.parquet(contacts_dir).select(*CONTACT_COLUMNS)
+    run = run_name(stamp)
+    run_dir = f"{raw_dir}/runs/contacts-{run}"
+    after = last_committed(spark, run_dir)
+    place = F.concat(F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" "),
+                     F.col("lookup_key"))
+    (pg.classify(responses, pg.LOOKUP_FIELDS).where(F.col("status") == "not_json")
+       .select("lookup_key", "fetched_at", F.col("status").alias("reason"))
+       .write.mode("overwrite").parquet(f"{quarantine_dir}/run={run}"))
+    placed = responses.withColumn(KEY, place)
+    batches = materialize(cursor_batches(placed, after, lookups_per_commit).select(
+        KEY, F.col("resume_after").alias("through")), "commit-batches")
+    rows = contact_rows(responses, stamp).withColumn(KEY, F.concat(
+        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" "),
+        F.col("mobile_number")))
+    rows = rows.join(batches, KEY).select("through", *CONTACT_COLUMNS)
+    stored = _commit_batches(spark, rows, batches, after, run_dir)
+    stored.select(*CONTACT_COLUMNS).write.mode("overwrite").parquet(
+        f"{table_path(raw_dir, 'mobile_numbers')}/run={run}")
+    return read_raw(spark, raw_dir, "mobile_numbers")
 
 
 # --------------------------------------------------------------- directory

@@ -13,7 +13,8 @@ from propledger.schemas import FEEDS, TRANSACTION_FIELDS
 from propledger.session import scratch_dir
 from propledger.sources import pages as pg
 from propledger.sources.lookups import load_lookups
-from propledger.sources.raw import read_landed_pages, read_lookup_responses, read_raw, raw_scan
+from propledger.sources.raw import (raw_scan, read_landed_pages, read_lookup_responses, read_raw,
+                                    table_path)
 from propledger.sources.sinks import TableExistsError, write_table
 
 #: Parameters used when the jobs run from a folder.
@@ -56,6 +57,13 @@ def crawl_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
     return pg.crawl_frontier(read_landed_pages(spark, base_dir))
 
 
+def page_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests started, finished and stopped early, over both tables of landed pages."""
+    pages = read_landed_pages(spark, base_dir)
+    interrupted = spark.read.schema(pages.schema).parquet(table_path(base_dir, "interrupted_pages"))
+    return pg.page_coverage(pages.unionByName(interrupted))
+
+
 def resume_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return ing.resume_keys(read_raw(spark, base_dir, "agents"), RESUME_CURSOR)
 
@@ -75,17 +83,15 @@ def next_cursor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transaction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_dir(spark, "transaction-ingest")
-    ing.ingest_transactions(spark, read_landed_pages(spark, base_dir),
-                            read_raw(spark, base_dir, "agents"), RESUME_CURSOR, LOAD_STAMP,
-                            f"{work}/raw", f"{work}/quarantine", f"{work}/scratch")
-    return ing.read_feed_rows(spark, f"{work}/raw")
+    return ing.ingest_transactions(spark, read_landed_pages(spark, base_dir),
+                                   read_raw(spark, base_dir, "agents"), RESUME_CURSOR, LOAD_STAMP,
+                                   f"{work}/raw", f"{work}/quarantine")
 
 
 def contact_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_dir(spark, "contact-ingest")
     return ing.ingest_contacts(spark, read_lookup_responses(spark, base_dir), LOAD_STAMP,
-                               f"{work}/mobile_numbers", f"{work}/quarantine",
-                               f"{work}/scratch")
+                               f"{work}/raw", f"{work}/quarantine")
 
 
 def directory_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,6 +185,16 @@ SELECT page_id, feed, request_key, page, fetched_at, status AS reason
 FROM (SELECT *, {_STATUS} AS status FROM landed_pages) WHERE status <> 'ok'
 """
 
+PAGE_COVERAGE_SQL = f"""
+WITH pages AS (SELECT feed, request_key, fetched_at, body FROM landed_pages
+  UNION ALL SELECT feed, request_key, fetched_at, body FROM interrupted_pages),
+requests AS (SELECT feed, request_key, CAST(min(fetched_at) AS DATE) AS day,
+  bool_or({_STATUS} = 'ok' AND coalesce(json_array_length(body, '$.data'), 0) < 100) AS done
+  FROM pages GROUP BY ALL)
+SELECT feed, day, count(*) AS started, count(*) FILTER (done) AS finished,
+  count(*) FILTER (NOT done) AS stopped_early FROM requests GROUP BY ALL
+"""
+
 _FIRST = """
 SELECT lookup_key, fetched_at,
   json_extract_string(body, '$.data[0].id') AS id,

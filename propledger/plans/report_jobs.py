@@ -490,12 +490,13 @@ def reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 AGENCY_MOVES_SQL = MODEL_CTES + """,
-loads AS (SELECT DISTINCT agent_registration_number, last_updated_at_utc, agency_license_number
-  FROM stg_agents WHERE last_updated_at_utc IS NOT NULL),
+loads AS (SELECT agent_registration_number, last_updated_at_utc,
+    min(agency_license_number) AS agency_license_number
+  FROM stg_agents WHERE last_updated_at_utc IS NOT NULL GROUP BY ALL),
 seq AS (SELECT *, lag(agency_license_number) OVER w AS from_license_number,
   row_number() OVER w AS n FROM loads
   WINDOW w AS (PARTITION BY agent_registration_number
-               ORDER BY last_updated_at_utc, agency_license_number ASC NULLS FIRST))
+               ORDER BY last_updated_at_utc))
 SELECT agent_registration_number, from_license_number,
   agency_license_number AS to_license_number, last_updated_at_utc AS moved_at
 FROM seq WHERE n > 1 AND from_license_number IS DISTINCT FROM agency_license_number

@@ -19,6 +19,7 @@ from propledger.functions.columns import (month_start, registration_form_ok, val
 from propledger.operators.dedup import keep_latest
 from propledger.operators.graph import connected_components, star_edges
 from propledger.operators.joins import broadcast_if_small, materialize
+from propledger.schemas import FEEDS
 
 REG = "agent_registration_number"
 
@@ -277,10 +278,14 @@ def expiring_registrations(staged_agents: DataFrame, reference_date: str,
 
 # --------------------------------------------------------------- approximations
 
-def approx_agents_per_agency(agents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct agents per licence; mergeable partial sketches."""
+def approx_agents_per_agency(agents: DataFrame, bits: int = 14) -> DataFrame:
+    """Distinct agents per licence from mergeable HLL sketches of ``2 ** bits`` registers.
+
+    Small licences are counted exactly as long as their sketch is sparse.
+    """
     return (agents.groupBy(F.col("licenseNumber").alias("agency_license_number"))
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_agents")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(bits))), F.lit(0))
+                 .cast("double").alias("approx_agents")))
 
 
 def approx_activity_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -383,7 +388,7 @@ def feed_quality_report(raw_feeds: DataFrame, agents: DataFrame) -> DataFrame:
         rows_where(F.col("_accessed_at_utc").isNull()).alias("__null_stamps"),
         rows_where(place_missing).alias("__null_places"),
         rows_where(F.col("__unknown")).alias("__unknown_rows"))
-    return per_id.groupBy("feed").agg(
+    report = per_id.groupBy("feed").agg(
         F.sum("__rows").alias("rows"),
         rows_where(F.col("id").isNull(), "__rows").alias("null_ids"),
         F.sum("__null_stamps").alias("null_stamps"),
@@ -392,6 +397,8 @@ def feed_quality_report(raw_feeds: DataFrame, agents: DataFrame) -> DataFrame:
          .alias("repeated_ids"),
         F.sum("__null_places").alias("null_places"),
         F.sum("__unknown_rows").alias("unknown_agents"))
+    feeds = raw_feeds.sparkSession.createDataFrame([(f,) for f in FEEDS], "feed string")
+    return feeds.join(report, "feed", "left").fillna(0)  # a feed without rows has a row of zeros
 
 
 def registration_number_check(columns: dict[str, DataFrame]) -> DataFrame:
@@ -440,15 +447,15 @@ def type_check(raw_feeds: DataFrame) -> DataFrame:
 def agency_moves(staged_agents: DataFrame) -> DataFrame:
     """Agents seen under a different agency licence than in their previous load.
 
-    Directory records are reduced to distinct (agent, load, licence) rows and
-    ordered per agent by load time (then licence, NULL first); a move is a row
-    whose licence differs from the one before it, NULL counting as a value.
-    Windows are per agent, over that agent's few directory loads.
+    Each load counts with one licence per agent, its smallest if it lists several; NULL
+    only if it lists no other. A move is a load whose licence differs from that of the
+    agent's load before, NULL counting as a value. Windows are per agent, over that
+    agent's few directory loads.
     """
     loads = (staged_agents.where(F.col("last_updated_at_utc").isNotNull())
-             .select(REG, "last_updated_at_utc", "agency_license_number").distinct())
-    w = Window.partitionBy(REG).orderBy(F.col("last_updated_at_utc"),
-                                        F.col("agency_license_number").asc_nulls_first())
+             .groupBy(REG, "last_updated_at_utc")
+             .agg(F.min("agency_license_number").alias("agency_license_number")))
+    w = Window.partitionBy(REG).orderBy("last_updated_at_utc")
     prev = F.lag("agency_license_number").over(w)
     seq = F.row_number().over(w)
     return (loads.select(REG, prev.alias("from_license_number"),

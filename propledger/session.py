@@ -60,7 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     A cluster names it in ``spark.checkpoint.dir``; that setting wins. Only
     when it is unset (a local session, as in tests) does the library pick a
-    fresh folder of its own and register it as the checkpoint directory.
+    fresh folder of its own and register it as the checkpoint directory. On a
+    cluster a folder of one machine would be missing on the others, so there the
+    setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -68,6 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="propledger-ckpt-")
     sc.setCheckpointDir(configured)

@@ -52,12 +52,21 @@ def classify(df: DataFrame, fields: Sequence[str], body: str = "body") -> DataFr
     Values of every field are read as text; a field that is absent or JSON
     ``null`` is NULL. A body without ``data`` has an empty ``records`` array.
     """
-    data = F.from_json(F.col(body), envelope_schema(fields)).getField("data")
+    # The reader stops at the end of the first value and overlooks text after it. Inside
+    # an array that text is an error, or makes a second element.
+    whole = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    only = lambda kind: F.when(
+        F.size(F.from_json(whole, kind)) == 1, F.get(F.from_json(whole, kind), F.lit(0)))
+    record = envelope_schema(fields)["data"].dataType.elementType
+    data = only(ArrayType(envelope_schema(fields))).getField("data")
+    # One record of another kind voids the array above; then each is read on its own.
+    texts = only(ArrayType(StructType([StructField("data", ArrayType(StringType()))])))
+    data = F.coalesce(data, F.transform(texts.getField("data"), lambda x: F.from_json(x, record)))
     # A parsed ``data`` array settles the status; only the other bodies (error
     # pages, missing or null ``data``) are scanned again for their keys.
     keys = F.json_object_keys(F.col(body))
     status = (F.when(F.col("__data").isNotNull(), F.lit("ok"))
-               .when(keys.isNull(), F.lit("not_json"))
+               .when(keys.isNull() | only(ArrayType(StringType())).isNull(), F.lit("not_json"))
                .when(F.array_contains(keys, "data"), F.lit("bad_data"))
                .otherwise(F.lit("ok")))
     empty = F.array().cast(ArrayType(envelope_schema(fields)["data"].dataType.elementType))
@@ -166,6 +175,22 @@ def crawl_frontier(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
                 .agg(F.min("page").cast("int").alias("next_page")))
 
 
+def page_coverage(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per feed and day, the requests that started, finished and stopped early.
+
+    A request's day is the UTC date of its first fetch, readable or not. It is finished
+    once a readable page of it is short. Pages are reduced to one row per request before
+    anything is counted by day.
+    """
+    meta = classify(pages.select("feed", "request_key", "fetched_at", "body"), ALL_FIELDS)
+    short = F.coalesce((F.col("status") == "ok") & (F.col("n_records") < page_size), F.lit(False))
+    requests = meta.groupBy(*REQUEST).agg(F.to_date(F.min("fetched_at")).alias("day"),
+                                          F.max(short).alias("done"))
+    return requests.groupBy("feed", "day").agg(
+        F.count(F.lit(1)).alias("started"), F.count_if("done").alias("finished"),
+        F.count_if(~F.col("done")).alias("stopped_early"))
+
+
 def first_match(responses: DataFrame) -> DataFrame:
     """First directory record of every non-empty contact-lookup answer."""
     c = classify(responses, LOOKUP_FIELDS)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from propledger.schemas import (LANDED_PAGES_SCHEMA, LOOKUP_RESPONSES_SCHEMA,
                                 RAW_SCHEMAS, RAW_TABLES)
@@ -23,7 +25,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    schema = RAW_SCHEMAS[name]
+    table = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    return table.select(*schema.fieldNames())  # without the runs a table is stored by
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, or no rows if nothing has been written yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str,

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propledger.functions.columns import parse_stamp
 from propledger.operators.dedup import keep_one
+from propledger.operators.joins import materialize
 from propledger.operators.union import union_aligned
 from propledger.plans import incremental as inc
 from propledger.plans.ingest import CONTACT_COLUMNS, KEY, with_write_time_stamp
 from propledger.schemas import (FEEDS, LANDED_PAGES_SCHEMA, LOOKUP_FIELDS,
                                 LOOKUP_RESPONSES_SCHEMA, RAW_SCHEMAS, STAMP,
-                                TRANSACTION_FIELDS)
+                                TRANSACTION_FIELDS, text_schema)
 from propledger.session import fresh_path
 from propledger.sources import pages as pg
+from propledger.sources.raw import read_or_empty
 
 BATCH = "batch_id"
 
@@ -118,7 +121,7 @@ def contact_stream_append(spark: SparkSession, responses_path: str, contacts_dir
         classified.unpersist()
 
     _run(stream, write, checkpoint)
-    return spark.read.parquet(contacts_dir).select(*CONTACT_COLUMNS)
+    return read_or_empty(spark, contacts_dir, RAW_SCHEMAS["mobile_numbers"]).select(*CONTACT_COLUMNS)
 
 
 # -------------------------------------------------------- landed pages
@@ -129,7 +132,7 @@ PAGE_STATE = ["feed", "request_key", "page", "page_id", "fetched_at", "n_records
 def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
                        quarantine_dir: str, state_dir: str, checkpoint: str,
                        buckets: int = 64, page_size: int = pg.PAGE_SIZE,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, complete: bool = False) -> DataFrame:
     """Landed transaction pages arriving as files -> raw feed rows, exactly once.
 
     The page state keeps the latest readable copy of every page, bucketed by
@@ -139,7 +142,8 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
     keeps a page from being written twice, and a written page keeps only its
     metadata in the state, so the state does not grow with the page bodies.
     Each micro-batch reads and rewrites only the buckets of the requests it
-    touches.
+    touches. ``complete`` says that no earlier page can come any more: pages that still
+    wait for one are then written too.
     """
     stream = file_stream(spark, pages_path, LANDED_PAGES_SCHEMA, max_files)
     pages_state, emitted_log = f"{state_dir}/pages", f"{state_dir}/emitted"
@@ -181,13 +185,7 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
             ready = ready.join(done.select(*page_key), page_key, "left_anti")
         ready.write.mode("errorifexists").parquet(f"{work}/ready")
         ready = spark.read.parquet(f"{work}/ready")
-        records = pg.explode_records(
-            pg.classify(ready.select("feed", "request_key", "page", "body"),
-                        TRANSACTION_FIELDS), TRANSACTION_FIELDS)
-        rows = with_write_time_stamp(records.select(
-            "feed", *[f for f in TRANSACTION_FIELDS if f != KEY],
-            F.col("request_key").alias(KEY)))
-        _append_partition(rows, raw_dir, batch_id, ("feed",))
+        _append_partition(_feed_rows(ready), raw_dir, batch_id, ("feed",))
         _append_partition(ready.select(*page_key, "bucket"), emitted_log, batch_id)
         # Pages written by earlier batches keep only what the stop rule needs.
         # Pages of this batch keep their bodies until the next batch, so a
@@ -203,13 +201,52 @@ def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
              .partitionBy("bucket").parquet(pages_state))
 
     _run(stream, process, checkpoint)
-    return spark.read.parquet(raw_dir).select("feed", *TRANSACTION_FIELDS, STAMP)
+    if complete:
+        _release_held_pages(spark, pages_state, emitted_log, raw_dir, page_size)
+    return read_or_empty(spark, raw_dir, text_schema("feed", *TRANSACTION_FIELDS, STAMP))
 
 
-def _read_or_none(spark: SparkSession, path: str):
+def _release_held_pages(spark: SparkSession, pages_state: str, emitted_log: str, raw_dir: str,
+                        page_size: int) -> None:
+    """Write the pages that waited for an earlier page which never came.
+
+    By the batch rule they count, up to the first short page of their request. Each
+    closing has a negative batch number of its own, taken from the log that it ends with,
+    so one that was broken off is replaced when it is run again.
+    """
+    pages, log = _read_or_none(spark, pages_state), _read_or_none(spark, emitted_log)
+    if pages is None:
+        return
+    key = ["feed", "request_key", "page"]
+    number = -1
+    held = pages
+    if log is not None:
+        number = min(log.agg(F.min(BATCH)).first()[0] or 0, 0) - 1
+        held = pages.join(log.select(*key), key, "left_anti")
+    stops = (pages.where(F.col("n_records") < page_size).groupBy("feed", "request_key")
+                  .agg(F.min("page").alias("__stop")))
+    held = materialize(held.join(stops, ["feed", "request_key"], "left")
+                           .where(F.col("__stop").isNull() | (F.col("page") <= F.col("__stop")))
+                           .select(*key, "bucket", "body"), "held-pages")
+    if held.limit(1).count():
+        _append_partition(_feed_rows(held), raw_dir, number, ("feed",))
+        _append_partition(held.select(*key, "bucket"), emitted_log, number)
+
+
+def _feed_rows(pages: DataFrame) -> DataFrame:
+    """Stamped raw rows of all records of ``pages``."""
+    records = pg.explode_records(
+        pg.classify(pages.select("feed", "request_key", "page", "body"), TRANSACTION_FIELDS),
+        TRANSACTION_FIELDS)
+    return with_write_time_stamp(records.select(
+        "feed", *[f for f in TRANSACTION_FIELDS if f != KEY], F.col("request_key").alias(KEY)))
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if nothing has been written yet; other errors are raised."""
     try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None

@@ -39,7 +39,7 @@ def incremental_append(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_dir(spark, "stream-pages")
     return sj.incremental_append(spark, source_path(base_dir, "landed_pages"), f"{work}/raw",
                                  f"{work}/quarantine", f"{work}/state", f"{work}/checkpoint",
-                                 default_buckets(spark))
+                                 default_buckets(spark), complete=True)
 
 
 STREAM_FEED_COUNTS_SQL = """

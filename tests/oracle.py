@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["agents", "mobile_numbers", "hdb_rental", "hdb_resale", "private_rental",
-          "private_sale", "landed_pages", "lookup_responses", "districts", "towns"]
+          "private_sale", "landed_pages", "interrupted_pages", "lookup_responses", "districts", "towns"]
 
 
 def data_dir(scale: str = "sf0.001") -> str:

@@ -23,7 +23,7 @@ BUILDS = _pairs(bj, ["model_build", "publish_layers", "fact_incremental_merge"])
 INGEST = _pairs(ij, [
     "raw_scan_job", "lookup_load", "page_flatten", "page_rejects", "tag_and_route",
     "first_match", "crawl_frontier", "resume_keys", "request_plan", "cursor_batches",
-    "next_cursor", "transaction_ingest", "contact_ingest", "directory_snapshot", "audit_stamp",
+    "next_cursor", "page_coverage", "transaction_ingest", "contact_ingest", "directory_snapshot", "audit_stamp",
     "write_modes"])
 
 REPORTS = _pairs(rj, [

@@ -327,3 +327,32 @@ def test_top_agents_keep_ties_at_the_boundary(spark):
     got = r.top_agents_per_town(m.fact_transactions(feeds(spark, hdb_rental=rows))).collect()
     assert len(got) == 11
     assert max(x.rank for x in got) == 3
+
+
+def test_bodies_with_odd_records_or_trailing_text(spark):
+    bodies = {1: '{"data":[{"id":1}, 2]}', 2: '{"data":[]} trailing', 3: '{"data":[]}{"data":[]}',
+              4: '{} x', 5: "{}", 6: '{"data":null}', 7: "<html>", 8: "", 9: None,
+              10: '{"data":[{"id":"a"}], "more":1} ', 11: '{"data":{"id":1}}', 12: "[]"}
+    rows = pg.classify(spark.createDataFrame(list(bodies.items()), "n int, body string"), ("id",))
+    got = {r["n"]: (r["status"], r["n_records"] if r["status"] == "ok" else None)
+           for r in rows.collect()}
+    bad = ("not_json", None)
+    assert got == {1: ("ok", 2), 2: bad, 3: bad, 4: bad, 5: ("ok", 0), 6: ("bad_data", None),
+                   7: bad, 8: bad, 9: bad, 10: ("ok", 1), 11: ("bad_data", None), 12: bad}
+
+
+def test_chain_of_agents_is_one_component(spark):
+    from propledger.operators.graph import connected_components
+    chain = [0, *range(199, 0, -1)]
+    edges = spark.createDataFrame(list(zip(chain[:-1], chain[1:])), "src int, dst int")
+    found = connected_components(edges).collect()
+    assert len(found) == 200 and {r["component"] for r in found} == {0}
+
+
+def test_moves_compare_each_load_with_the_one_before(spark):
+    rows = [("A", "2024-01-01", "L1"), ("A", "2024-01-01", "L2"), ("A", "2024-02-01", "L1"),
+            ("B", "2024-01-01", "L1"), ("B", "2024-02-01", "L3")]
+    agents = spark.createDataFrame(rows, "agent_registration_number string, last_updated_at_utc "
+                                         "string, agency_license_number string")
+    moves = [tuple(x) for x in r.agency_moves(agents).collect()]
+    assert moves == [("B", "L1", "L3", "2024-02-01")]

@@ -1,13 +1,16 @@
 """Restart and rerun behaviour of the writing jobs: nothing lost, nothing repeated."""
 
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from propledger.plans import ingest as ing
 from propledger.plans import models as m
 from propledger.plans.inputs import load_inputs
-from propledger.schemas import FEEDS
+from propledger.schemas import FEEDS, LANDED_PAGES_SCHEMA, LOOKUP_RESPONSES_SCHEMA
 from propledger.sources import pages as pg
 from propledger.sources.raw import read_landed_pages, read_lookup_responses, read_raw
 from propledger.streaming import jobs as sj
@@ -96,28 +99,90 @@ def test_contact_stream_restarts_without_loss_or_repeats(spark, data_root, tmp_p
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_transaction_ingest_rerun_adds_nothing(spark, data_root, tmp_path):
-    base = _base(data_root)
-    pages, agents = read_landed_pages(spark, base), read_raw(spark, base, "agents")
+def _page(page_id, key, n, feed="hdb_rental", page=1):
+    body = json.dumps({"data": [{"id": f"{key}-{i}", "town": "T"} for i in range(n)]})
+    return page_id, feed, key, page, body, dt.datetime(2025, 1, 1, 0, 0, page_id)
+
+
+def _crawl(spark, keys, n=2):
+    pages = spark.createDataFrame([_page(i, k, n) for i, k in enumerate(keys)], LANDED_PAGES_SCHEMA)
+    agents = spark.createDataFrame([(k,) for k in keys], "registrationNumber string")
+    return pages, agents
+
+
+def _ids(rows):
+    return sorted(r["id"] for r in rows.collect())
+
+
+def test_transaction_ingest_appends_each_run_once(spark, tmp_path):
+    keys = [f"R{i:03d}" for i in range(7)]
     folders = [str(tmp_path / n) for n in ("raw", "q")]
-    first = ing.ingest_transactions(spark, pages, agents, None, "S ", *folders,
-                                    str(tmp_path / "s1"), keys_per_commit=7).count()
-    second = ing.ingest_transactions(spark, pages, agents, None, "S ", *folders,
-                                     str(tmp_path / "s2"), keys_per_commit=7).count()
-    assert first == second > 0
-    commits = spark.read.parquet(folders[0]).select("commit").distinct().count()
-    keys = ing.pending_keys(agents, None).count()
-    assert commits <= -(-keys // 7)
-
-
-def test_contact_ingest_commits_every_thousand_lookups(spark, data_root, tmp_path):
-    base = os.path.join(data_root, "sf0.01")
-    answers = read_lookup_responses(spark, base)
-    got = ing.ingest_contacts(spark, answers, "S ", str(tmp_path / "c"), str(tmp_path / "q"),
-                              str(tmp_path / "s"), lookups_per_commit=100)
-    commits = spark.read.parquet(str(tmp_path / "c")).select("commit").distinct().count()
-    assert commits == -(-answers.count() // 100)
-    assert got.count() == pg.first_match(answers).count()
+    run = lambda stamp: ing.ingest_transactions(
+        spark, *_crawl(spark, keys), None, stamp, *folders, keys_per_commit=3)
+    once = sorted(f"{k}-{i}" for k in keys for i in range(2))
+    assert _ids(run("2025-01-01 00:00:00 ")) == once
+    assert _ids(run("2025-01-01 00:00:00 ")) == once  # the same run again
+    assert _ids(run("2025-01-02 00:00:00 ")) == sorted(2 * once)  # a second crawl
+
+
+def test_transaction_ingest_resumes_after_a_crash_with_a_grown_directory(
+        spark, tmp_path, monkeypatch):
+    keys = [f"R{i:03d}" for i in range(0, 14, 2)]
+    folders = [str(tmp_path / n) for n in ("raw", "q")]
+    args = ["2025-01-01 00:00:00 ", *folders]
+    create, commits = spark.createDataFrame, []
+
+    def fail_at_the_second_record(rows, schema, *rest, **kw):
+        if schema is ing._DONE:
+            commits.append(rows)
+            if len(commits) == 2:  # the rows of this batch are stored, its record is not
+                raise RuntimeError("crash")
+        return create(rows, schema, *rest, **kw)
+
+    monkeypatch.setattr(spark, "createDataFrame", fail_at_the_second_record)
+    with pytest.raises(RuntimeError):
+        ing.ingest_transactions(spark, *_crawl(spark, keys), None, *args, keys_per_commit=3)
+    monkeypatch.undo()
+    grown = sorted([*keys, "R005", "R009"])
+    got = ing.ingest_transactions(spark, *_crawl(spark, grown), None, *args, keys_per_commit=3)
+    assert _ids(got) == sorted(f"{k}-{i}" for k in grown for i in range(2))
+
+
+def test_ingest_without_anything_to_write_gives_no_rows(spark, tmp_path):
+    folders = [str(tmp_path / n) for n in ("raw", "q")]
+    pages, agents = _crawl(spark, ["R001"], n=0)
+    assert ing.ingest_transactions(spark, pages, agents, "R9", "A ", *folders).count() == 0
+    assert ing.ingest_transactions(spark, pages, agents, None, "B ", *folders).count() == 0
+    answers = spark.createDataFrame([("1", '{"data":[]}', dt.datetime(2025, 1, 1))],
+                                    LOOKUP_RESPONSES_SCHEMA)
+    assert ing.ingest_contacts(spark, answers, "A ", *folders).count() == 0
+
+
+def test_contact_ingest_appends_each_run_once(spark, data_root, tmp_path):
+    answers = read_lookup_responses(spark, os.path.join(data_root, "sf0.01"))
+    folders = [str(tmp_path / n) for n in ("raw", "q")]
+    run = lambda stamp: ing.ingest_contacts(
+        spark, answers, stamp, *folders, lookups_per_commit=2000)
+    rows = pg.first_match(answers).count()
+    assert run("2025-01-01 ").count() == rows
+    assert run("2025-01-01 ").count() == rows
+    assert run("2025-01-02 ").count() == 2 * rows
+
+
+def test_models_can_be_built_on_what_ingest_wrote(spark, data_root, tmp_path):
+    from propledger.plans.build import build_all
+    base, raw = _base(data_root), str(tmp_path / "raw")
+    pages = read_landed_pages(spark, base)
+    ing.snapshot_directory(spark, pages, "2025-01-01 00:00:00 ", f"{raw}/agents.parquet",
+                           str(tmp_path / "q0"))
+    ing.ingest_transactions(spark, pages, read_raw(spark, raw, "agents"), None,
+                            "2025-01-01 00:00:00 ", raw, str(tmp_path / "q1"))
+    ing.ingest_contacts(spark, read_lookup_responses(spark, base), "2025-01-01 00:00:00 ", raw,
+                        str(tmp_path / "q2"))
+    for name in ("districts", "towns"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{raw}/{name}.parquet")
+    paths = build_all(spark, load_inputs(spark, raw), str(tmp_path / "out"), raw_dir=raw)
+    assert spark.read.parquet(paths["mart_transactions"]).count() > 0
 
 
 def test_page_stream_over_many_micro_batches_keeps_state_slim(spark, data_root, tmp_path):
