@@ -20,13 +20,13 @@ from propledger.llm.arrow_text import (ALNUM, LOWER, add_text_columns, distinct,
 BITS = 22
 
 #: Labelled documents the model is learned from, and how many one task learns from.
-LEARN_FROM, PER_TASK = 24_000, 6_000
+LEARN_FROM, PER_TASK = 24_000, 12_000
 
 #: Passes over the labelled documents.
-EPOCHS = 3
+EPOCHS = 4
 
 #: Step size, its offset, and the L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.5, 0.1
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 4.0, 0.1
 
 #: Words between the two of a pair.
 SKIPS = (0, 1, 2)
@@ -96,7 +96,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             x, owner = features(batch.column("__text"))
             order = np.argsort(owner, kind="stable")
             ends = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
-            x = x[order].astype(np.int64)
+            x = x[order].astype(np.int32)  # half the memory of what is indexed with
             xs += [distinct(np.append(x[a:b], 0)) for a, b in zip(ends[:-1], ends[1:])]
         used, weights = train(xs, table["__label"].to_numpy())
         return pa.table({"feature": used, "weight": weights})
