@@ -292,7 +292,7 @@ def _may_link(reps: DataFrame, similar: int) -> DataFrame:
     # A frequent n-gram's documents are dealt to blocks, and every two blocks meet.
     blocks = F.ceil(F.col("docs") / BUCKET_DOCS).cast("int")
     block = F.pmod(F.xxhash64("__rep"), F.col("blocks")).cast("int")
-    placed = (grams.join(broadcast_if_small(shared.select("gram", blocks.alias("blocks"))), "gram")
+    placed = (grams.join(shared.select("gram", blocks.alias("blocks")), "gram")
                    .withColumn("block", block)
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                    .where((F.col("blocks") == 1) | (F.col("block") != F.col("other")))
