@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; one longer document still goes through whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _TEXT = "__text"
 

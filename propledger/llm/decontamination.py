@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propledger.llm.arrow_text import (ALNUM, LOWER, SLICE_BYTES, add_text_columns, mix, utf8,
+from propledger.llm.arrow_text import (ALNUM, LOWER, add_text_columns, mix, utf8,
                                        word_hashes, word_spans)
 
 #: Consecutive benchmark words that count as a leak.
@@ -150,7 +150,7 @@ def _search(docs: DataFrame, rows: list, text_col: str, keep: list[str], window:
                              pa.list_(pa.string()))]
         return find
 
-    return add_text_columns(docs, _FOUND, setup, text_col, keep, SLICE_BYTES)
+    return add_text_columns(docs, _FOUND, setup, text_col, keep)
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,

@@ -31,11 +31,8 @@ BLOCK_IDS = 1 << 18
 #: Ids between two checkpoints.
 CHECKPOINT_IDS = 256
 
-#: Bytes of text tokenized at once.
-TEXT_BYTES = 4 << 20
-
 #: Words whose ids a Python process remembers, about 30 bytes each.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 
 _BLOCK = ("part int, block int, first_id long, ids long, doc_ids binary, doc_lengths binary, "
           "checkpoints binary, bits binary")
@@ -150,8 +147,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "
                 [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(ids)])]
         return encode
 
-    return add_text_columns(docs, "n_tokens long, tokens binary", setup, text_col, [id_col],
-                            TEXT_BYTES)
+    return add_text_columns(docs, "n_tokens long, tokens binary", setup, text_col, [id_col])
 
 
 #: All but blank, tab, line feed and carriage return.
