@@ -167,7 +167,10 @@ def _article(root: _Element) -> list[_Element]:
             parent.points += points
             if parent.parent:
                 parent.parent.points += points / 2
-    score = lambda x: x.points * (1 - x.linked / x.size) if x.size else 0.0
+
+    def score(x: _Element) -> float:
+        return x.points * (1 - x.linked / x.size) if x.size else 0.0
+
     best = max(elements, key=score)  # of equals, the first and so the outermost
     if not best.parent or not score(best):
         return [root]

@@ -45,8 +45,10 @@ MEASURES = ("upper case", "digits", "punctuation", "symbols", "word length", "wo
 def measures(texts: pa.Array) -> np.ndarray:
     """One row per text with :data:`MEASURES`, each of the order of 1."""
     data, offsets = utf8(texts)
-    total = lambda table: np.diff(
-        np.concatenate([[0], np.cumsum(table[data])])[offsets]).astype(float)
+
+    def total(table: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(table[data])])[offsets]).astype(float)
+
     size = np.maximum(np.diff(offsets), 1)
     start, end, first = word_spans(data, offsets, NOT_SPACE)
     words = np.maximum(np.diff(first), 1)
@@ -171,13 +173,16 @@ def site_posteriors(evidence: DataFrame, host: Column, path: Column) -> SitePost
     return SitePosteriors(sites.drop("__host", "__path"), mean, host_prior, path_prior)
 
 
+def _logit(p: Column) -> Column:
+    return F.ln(p / (1 - p))
+
+
 def combine(evidence: DataFrame, posteriors: SitePosteriors, host: Column, path: Column) -> DataFrame:
     """Add ``site_quality`` (the path's posterior without the document itself) and ``quality``."""
     p, m = F.col("text_quality"), posteriors
     at_host = ((F.col("__host_good") - p + m.host_prior * m.mean)
                / (F.col("__host_n") - 1 + m.host_prior))
     at_path = (F.col("__good") - p + m.path_prior * at_host) / (F.col("__n") - 1 + m.path_prior)
-    logit = lambda x: F.ln(x / (1 - x))
     bounded = F.least(F.greatest(at_path, F.lit(1e-3)), F.lit(1 - 1e-3))
     columns = [c for c in evidence.columns if c.lower() not in ("site_quality", "quality")]
     return (left_join_dimension(
@@ -185,7 +190,7 @@ def combine(evidence: DataFrame, posteriors: SitePosteriors, host: Column, path:
                 "__key", "__site")
             .withColumn("site_quality", bounded)
             .withColumn("quality", 1 / (1 + F.exp(-(
-                logit(p) + logit(F.col("site_quality")) - logit(F.lit(m.mean))))))
+                _logit(p) + _logit(F.col("site_quality")) - _logit(F.lit(m.mean))))))
             .select(*columns, "site_quality", "quality"))
 
 

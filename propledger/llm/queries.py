@@ -107,10 +107,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = list(secrets.KNOWN_FORMS)
     found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     known = F.filter("secrets", lambda s: s["kind"].isin(kinds))
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    count = lambda kind: F.size(F.filter(
-        "secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        found = F.filter("secrets", lambda s: s["kind"] == kind)
+        return F.size(found).cast("long").alias(f"n_{kind}")
+
     return found.select("doc_id", *[count(k) for k in kinds],
                         F.sha2(joined(known), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))

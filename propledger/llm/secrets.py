@@ -86,8 +86,12 @@ def window_entropy(text: Column, alphabet: str, window: int = WINDOW) -> Column:
     steps = F.arrays_zip(F.concat(places, none).alias("new"), F.concat(none, places).alias("old"))
 
     def step(state: Column, x: Column) -> Column:
-        count = lambda at: F.element_at(state["counts"], at + 1)
-        term = lambda c: F.element_at(terms, c + 1)
+        def count(at: Column) -> Column:
+            return F.element_at(state["counts"], at + 1)
+
+        def term(c: Column) -> Column:
+            return F.element_at(terms, c + 1)
+
         # The old character leaves first; if it equals the new one, nothing changes.
         change = (F.when(x["old"] >= 0, term(count(x["old"]) - 1) - term(count(x["old"])))
                   .otherwise(F.lit(0.0))
@@ -128,8 +132,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets")
     known = F.concat(*[_matches(text, kind, pattern, group, least, rank)
                        for rank, (kind, (pattern, group, least)) in enumerate(KNOWN_FORMS.items())])
     candidates = _matches(text, "random", _CANDIDATE, 0, WINDOW, len(KNOWN_FORMS))
-    overlaps = lambda x: F.exists("__known", lambda k: (k["start"] < x["end"])
-                                  & (x["start"] < k["end"]))
+
+    def overlaps(x: Column) -> Column:
+        return F.exists("__known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+
     spans = F.concat("__known", F.filter("__candidates", lambda x: ~overlaps(x)
                                          & _looks_random(x["found"])))
     return (docs.withColumn("__known", known).withColumn("__candidates", candidates)
