@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -55,8 +55,11 @@ def classify(df: DataFrame, fields: Sequence[str], body: str = "body") -> DataFr
     # The reader stops at the end of the first value and overlooks text after it. Inside
     # an array that text is an error, or makes a second element.
     whole = F.concat(F.lit("["), F.col(body), F.lit("]"))
-    only = lambda kind: F.when(
-        F.size(F.from_json(whole, kind)) == 1, F.get(F.from_json(whole, kind), F.lit(0)))
+
+    def only(kind: ArrayType) -> Column:
+        values = F.from_json(whole, kind)
+        return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
     record = envelope_schema(fields)["data"].dataType.elementType
     data = only(ArrayType(envelope_schema(fields))).getField("data")
     # One record of another kind voids the array above; then each is read on its own.

@@ -117,8 +117,11 @@ def _ids(rows):
 def test_transaction_ingest_appends_each_run_once(spark, tmp_path):
     keys = [f"R{i:03d}" for i in range(7)]
     folders = [str(tmp_path / n) for n in ("raw", "q")]
-    run = lambda stamp: ing.ingest_transactions(
-        spark, *_crawl(spark, keys), None, stamp, *folders, keys_per_commit=3)
+
+    def run(stamp):
+        return ing.ingest_transactions(
+            spark, *_crawl(spark, keys), None, stamp, *folders, keys_per_commit=3)
+
     once = sorted(f"{k}-{i}" for k in keys for i in range(2))
     assert _ids(run("2025-01-01 00:00:00 ")) == once
     assert _ids(run("2025-01-01 00:00:00 ")) == once  # the same run again
@@ -161,8 +164,10 @@ def test_ingest_without_anything_to_write_gives_no_rows(spark, tmp_path):
 def test_contact_ingest_appends_each_run_once(spark, data_root, tmp_path):
     answers = read_lookup_responses(spark, os.path.join(data_root, "sf0.01"))
     folders = [str(tmp_path / n) for n in ("raw", "q")]
-    run = lambda stamp: ing.ingest_contacts(
-        spark, answers, stamp, *folders, lookups_per_commit=2000)
+
+    def run(stamp):
+        return ing.ingest_contacts(spark, answers, stamp, *folders, lookups_per_commit=2000)
+
     rows = pg.first_match(answers).count()
     assert run("2025-01-01 ").count() == rows
     assert run("2025-01-01 ").count() == rows
