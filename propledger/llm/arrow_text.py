@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; one longer document still goes through whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+
+#: Bytes in one Arrow batch on its way to Python; one longer row still goes through whole.
+BATCH_BYTES = 4 << 20
 
 _TEXT = "__text"
 
@@ -36,6 +39,14 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Cut Arrow batches by bytes: 10,000 long texts at once would need a lot of memory.
+
+    This sets ``spark.sql.execution.arrow.maxBytesPerBatch`` for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def add_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable],
                      text_col: str = "text", keep: Sequence[str] | None = None,
                      slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -45,6 +56,7 @@ def add_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable]
     array per field of the DDL string ``fields``. NULL text arrives as ''. An
     existing column named like a new one (in any case) is replaced.
     """
+    limit_batches(docs.sparkSession)
     added = StructType.fromDDL(fields)
     names = {f.name.lower() for f in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
@@ -55,7 +67,7 @@ def add_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = setup()
         for batch in batches:
-            for piece in _pieces(batch, slice_bytes):
+            for piece in text_slices(batch, slice_bytes):
                 new = [x if isinstance(x, pa.Array) else pa.array(x)
                        for x in compute(piece.column(piece.num_columns - 1))]
                 yield pa.RecordBatch.from_arrays(piece.columns[:-1] + new, names=schema.names)
@@ -63,8 +75,8 @@ def add_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable]
     return source.mapInArrow(run, schema)
 
 
-def _pieces(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
-    """Row slices of ``batch`` whose text has at most ``most`` bytes, or one row."""
+def text_slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Row slices of ``batch`` whose last column has at most ``most`` bytes, or one row."""
     _, offsets = utf8(batch.column(batch.num_columns - 1))
     at = 0
     while at < batch.num_rows:

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propledger.llm.arrow_text import (LOWER, NOT_SPACE, add_text_columns, shingles, utf8,
-                                       word_hashes, word_spans)
+from propledger.llm.arrow_text import (LOWER, NOT_SPACE, add_text_columns, limit_batches,
+                                       shingles, text_slices, utf8, word_hashes, word_spans)
 from propledger.llm.hot_groups import join_groups
 from propledger.operators.graph import connected_components
 from propledger.operators.joins import broadcast_if_small, materialize
@@ -52,7 +52,7 @@ BUCKET_DOCS = 512
 BLOCK_DOCS, BLOCK_NGRAMS = 1024, 2_000_000
 
 #: N-grams in one fragment of a comparison.
-FRAGMENT = 4096
+FRAGMENT = 2048
 
 
 def _sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,15 +71,16 @@ def _sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def ngram_frequency(docs: DataFrame, text_col: str, length: int) -> np.ndarray:
     """For each counter, the power of two of the n-grams that hash to it, over all ``docs``."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")))
     shift = np.uint64(64 - (COUNTERS.bit_length() - 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                grams, _ = _sets(batch.column(0).slice(at, 1000), length)
-                total += np.bincount((grams >> shift).astype(np.int64), minlength=COUNTERS)
+            for piece in text_slices(batch):
+                grams, _ = _sets(piece.column(0), length)
+                np.add.at(total, (grams >> shift).astype(np.int64), 1)
         chunks = np.minimum(total, 0xFFFFFFFF).astype(np.uint32).reshape(_CHUNKS, -1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(_CHUNKS), pa.int32()),
@@ -184,13 +185,14 @@ def _compare(left: list, right: list | None, similar: int) -> tuple[np.ndarray,
     both = left + (right or [])
     sizes = np.array([len(s) for s in both])
     grams = np.concatenate(both)
-    owner = np.repeat(np.arange(len(both)), sizes)
+    owner = np.repeat(np.arange(len(both), dtype=np.int32), sizes)
     order = np.argsort(grams, kind="stable")
     grams, owner = grams[order], owner[order]
     new = np.concatenate([[True], grams[1:] != grams[:-1]])
-    place = np.cumsum(new) - 1
-    shared = np.bincount(place)[place] > 1  # an n-gram of one document overlaps with none
-    owner, place = owner[shared], np.cumsum(new[shared]) - 1
+    del order, grams  # a block has millions of n-grams
+    place = np.cumsum(new, dtype=np.int32) - 1
+    shared = (np.bincount(place) > 1)[place]  # an n-gram of one document overlaps with none
+    owner, place = owner[shared], np.cumsum(new[shared], dtype=np.int32) - 1
     n = len(left)
     overlap = np.zeros((n, len(both) - n if right else n), np.float32)
     cuts = np.searchsorted(place, np.arange(0, (place[-1] + 1 if len(place) else 0) + FRAGMENT,
@@ -213,7 +215,7 @@ def _links(table: pa.Table, similar: int) -> pa.Table:
     ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
     grams = table["grams"].combine_chunks()
     data, ends = utf8(grams)
-    data = np.frombuffer(data.tobytes(), np.uint64)
+    data = data.view(np.uint64)
     sets = [data[a:b] for a, b in zip(ends[:-1] // 8, ends[1:] // 8)]
     within = table["within"].to_numpy()
     order = np.lexsort((ids, side, family))

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propledger.llm.arrow_text import (LOWER, NOT_SPACE, add_text_columns, utf8, word_hashes,
-                                       word_spans)
+from propledger.llm.arrow_text import (LOWER, NOT_SPACE, add_text_columns, limit_batches, utf8,
+                                       word_hashes, word_spans)
 from propledger.operators.joins import materialize
 
 #: Ids in a block, unless a single document has more.
@@ -34,6 +34,9 @@ CHECKPOINT_IDS = 256
 #: Words whose ids a Python process remembers, about 30 bytes each.
 CACHED_WORDS = 1_000_000
 
+#: Bytes of text tokenized at once; each time, new words are sorted into the memory.
+TOKENIZE_BYTES = 2 << 20
+
 _BLOCK = ("part int, block int, first_id long, ids long, doc_ids binary, doc_lengths binary, "
           "checkpoints binary, bits binary")
 
@@ -147,7 +150,8 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "
                 [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(ids)])]
         return encode
 
-    return add_text_columns(docs, "n_tokens long, tokens binary", setup, text_col, [id_col])
+    return add_text_columns(docs, "n_tokens long, tokens binary", setup, text_col, [id_col],
+                            TOKENIZE_BYTES)
 
 
 #: All but blank, tab, line feed and carriage return.
@@ -324,6 +328,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``tokens`` are the ids as
     little-endian 32-bit integers, and ``crc32`` is their checksum.
     """
+    limit_batches(spark)
     rows = spark.read.parquet(f"{folder}/code").orderBy("id").collect()
     symbols = np.array([r["id"] for r in rows], np.int64)
     lengths = np.array([r["bits"] for r in rows], np.int64)
