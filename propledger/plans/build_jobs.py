@@ -29,9 +29,8 @@ def publish_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_dir(spark, "fact-merge")
     first, later = inc.split_at(load_inputs(spark, base_dir).feeds, MERGE_BOUNDARY)
-    buckets = inc.default_buckets(spark)
-    inc.init_fact_state(first, f"{work}/state", buckets)
-    inc.merge_into_fact(spark, later, f"{work}/state", f"{work}/m1", buckets)
+    for feeds in (first, later):
+        inc.merge_into_fact(spark, feeds, f"{work}/state")
     return inc.fact_from_state(spark, f"{work}/state")
 
 

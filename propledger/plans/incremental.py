@@ -6,22 +6,22 @@ the same rule, so the stored fact always equals a full rebuild over every row
 loaded so far, whatever the arrival order; merging the same rows twice changes
 nothing.
 
-Storage is Parquet split into hash buckets of the key (``bucket`` partition
-column). A merge reads and rewrites only the buckets that the new rows touch,
-with dynamic partition overwrite, instead of the whole fact; the rewritten
-buckets are computed into a scratch copy first, because a plan may not
-overwrite the files it is reading.
+A merge only appends: new transactions, and the rare rows that win over a stored
+one, which readers then pass over. Nothing stored is ever rewritten or removed, so a
+merge that was broken off loses nothing, and repeating it adds just what is missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from propledger.operators.dedup import keep_earliest
+from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.plans import models as m
-from propledger.session import fresh_path
 from propledger.sources.raw import read_or_empty
 
 KEY = [*m.FEED_KEY, "transaction_id"]
@@ -31,60 +31,34 @@ STATE_COLUMNS = ["hdb_or_private", "rental_or_resale", "transaction_id", "transa
                  m.STAMP_OUT]
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """One bucket per shuffle partition: the cluster's own sizing of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def stored_buckets(spark: SparkSession, state_dir: str, default: int) -> int:
-    """The bucket count that the stored state was written with, or ``default`` before that."""
-    schema = StructType([StructField("buckets", IntegerType())])
-    return read_or_empty(spark, state_dir, schema).agg(F.max("buckets")).first()[0] or default
-
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("buckets", F.lit(buckets)).withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in KEY]),
-                                          F.lit(buckets)).cast("int"))
-
-
 def _winners(rows: DataFrame) -> DataFrame:
     return keep_earliest(rows, KEY, m.STAMP_OUT, m.TIEBREAK)
 
 
-def init_fact_state(feeds: dict[str, DataFrame], state_dir: str, buckets: int = 64) -> None:
-    """Full build of the stored fact state from raw feeds."""
-    state = _bucketed(_winners(m.conformed_union(feeds)), buckets)
-    (state.select(*STATE_COLUMNS, "buckets", "bucket").repartition("bucket")
-          .write.mode("overwrite").partitionBy("buckets", "bucket").parquet(state_dir))
+def _precedence() -> Column:
+    """Structs compare field by field, NULL first, as the keep-earliest rule does."""
+    return F.struct(m.STAMP_OUT, *m.TIEBREAK)
 
 
-def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_dir: str,
-                    scratch: str, buckets: int = 64) -> None:
-    """Upsert newly loaded raw rows into the stored fact state.
+def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_dir: str) -> None:
+    """Upsert newly loaded raw rows into the stored fact, which may not exist yet.
 
-    The buckets the new rows fall in are listed first (a distinct over one
-    small column, at most ``buckets`` values); only those buckets of the stored
-    state are read, merged with the new rows by one keep-earliest pass, and
-    written back.
+    The stored fact is scanned but not shuffled while the new keys fit a broadcast.
     """
-    buckets = stored_buckets(spark, state_dir, buckets)
-    incoming = _bucketed(m.conformed_union(new_feeds), buckets).select(
-        *STATE_COLUMNS, "buckets", "bucket")
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_or_empty(spark, state_dir, incoming.schema)
-    current = current.where(F.col("bucket").isin(touched))
-    merged = _winners(current.unionByName(incoming))
-    merged_path = fresh_path(scratch, "merged")
-    merged.write.mode("errorifexists").parquet(merged_path)
-    (spark.read.parquet(merged_path).repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("buckets", "bucket").parquet(state_dir))
+    incoming = materialize(
+        _winners(m.conformed_union(new_feeds)).select(*STATE_COLUMNS), "fact-incoming")
+    keys = broadcast_if_small(materialize(
+        incoming.select(F.xxhash64(*KEY).alias("__hash")), "fact-keys"))
+    known = (read_or_empty(spark, state_dir, incoming.schema)
+             .join(keys, F.xxhash64(*KEY) == F.col("__hash"), "left_semi")
+             .select(*[F.col(k).alias(f"__{k}") for k in KEY], _precedence().alias("__known")))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in KEY])
+    (incoming.join(known, same_key & (F.col("__known") <= _precedence()), "left_anti")
+             .write.mode("append").parquet(state_dir))
 
 
 def fact_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(state_dir).select(*m.FACT_COLUMNS)
+    return _winners(spark.read.parquet(state_dir)).select(*m.FACT_COLUMNS)
 
 
 def split_at(feeds: dict[str, DataFrame], boundary: str):

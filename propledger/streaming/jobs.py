@@ -77,11 +77,10 @@ def stream_feed_counts(spark: SparkSession, feed_paths: dict[str, str], out_dir:
 # ------------------------------------------------------ deduplicated fact
 
 def stream_dedup_transactions(spark: SparkSession, feed_paths: dict[str, str], state_dir: str,
-                              scratch: str, checkpoint: str, buckets: int = 64,
-                              max_files: int | None = None) -> DataFrame:
+                              checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Keep the deduplicated fact current while raw rows arrive.
 
-    Every micro-batch is merged into the bucketed fact state by the
+    Every micro-batch is merged into the stored fact by the
     keep-earliest rule, so a late row with an earlier (or no) stamp still wins
     its transaction, and a replayed batch changes nothing.
     """
@@ -91,8 +90,7 @@ def stream_dedup_transactions(spark: SparkSession, feed_paths: dict[str, str], s
 
     def merge(df: DataFrame, batch_id: int) -> None:
         feeds = {f: df.where(F.col("feed") == f) for f in feed_paths}
-        inc.merge_into_fact(spark, feeds, state_dir, fresh_path(scratch, f"b{batch_id}"),
-                            buckets)
+        inc.merge_into_fact(spark, feeds, state_dir)
 
     _run(merged, merge, checkpoint)
     return inc.fact_from_state(spark, state_dir)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propledger.plans.incremental import default_buckets
 from propledger.schemas import FEEDS
 from propledger.session import scratch_dir
 from propledger.streaming import jobs as sj
@@ -24,8 +23,7 @@ def stream_feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dedup_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_dir(spark, "stream-fact")
     return sj.stream_dedup_transactions(spark, {f: source_path(base_dir, f) for f in FEEDS},
-                                        f"{work}/state", f"{work}/scratch",
-                                        f"{work}/checkpoint", default_buckets(spark))
+                                        f"{work}/state", f"{work}/checkpoint")
 
 
 def contact_stream_append(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,9 +35,10 @@ def contact_stream_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_append(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_dir(spark, "stream-pages")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return sj.incremental_append(spark, source_path(base_dir, "landed_pages"), f"{work}/raw",
                                  f"{work}/quarantine", f"{work}/state", f"{work}/checkpoint",
-                                 default_buckets(spark), complete=True)
+                                 buckets, complete=True)
 
 
 STREAM_FEED_COUNTS_SQL = """

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from propledger.plans import incremental as inc
 from propledger.plans import ingest as ing
 from propledger.plans import models as m
 from propledger.plans.inputs import load_inputs
@@ -40,8 +41,7 @@ def test_stream_fact_equals_batch_whatever_the_arrival_order(spark, data_root, t
     for path, first, _ in parts.values():
         first.write.parquet(path)
     sources = {f: p[0] for f, p in parts.items()}
-    args = (spark, sources, str(tmp_path / "state"), str(tmp_path / "scratch"),
-            str(tmp_path / "ckpt"))
+    args = (spark, sources, str(tmp_path / "state"), str(tmp_path / "ckpt"))
     sj.stream_dedup_transactions(*args)
     for path, _, second in parts.values():
         second.write.mode("append").parquet(path)
@@ -52,6 +52,18 @@ def test_stream_fact_equals_batch_whatever_the_arrival_order(spark, data_root, t
     assert spark_rows(again) == spark_rows(want)
 
 
+def test_fact_merge_can_be_broken_off_and_repeated(spark, data_root, tmp_path):
+    feeds, state = load_inputs(spark, _base(data_root)).feeds, str(tmp_path / "state")
+    # A merge that was broken off has stored some of its rows; here also some late ones.
+    some = {f: df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0) for f, df in feeds.items()}
+    inc.merge_into_fact(spark, some, state)
+    inc.merge_into_fact(spark, feeds, state)
+    stored = spark.read.parquet(state).count()
+    inc.merge_into_fact(spark, feeds, state)
+    assert spark.read.parquet(state).count() == stored
+    assert spark_rows(inc.fact_from_state(spark, state)) == spark_rows(m.fact_transactions(feeds))
+
+
 def test_stream_counts_survive_restart(spark, data_root, tmp_path):
     base = _base(data_root)
     parts = _split_feeds(spark, base, str(tmp_path / "src"), late_first=True)
