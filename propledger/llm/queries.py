@@ -19,6 +19,10 @@ from propledger.session import scratch_dir
 #: Texts scored at least this high count as toxic.
 TOXIC = 0.3
 
+#: A corpus keeps one of the documents that share this many per cent of their shingles, and
+#: the words per shingle. :func:`similar_documents` has its own, stricter pair of limits.
+CORPUS_SIMILAR, CORPUS_SHINGLE = 80, 5
+
 #: Ends each document in the token files.
 END_ID = 2
 
@@ -147,7 +151,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     Rows that repeat an id stay or go together; rows without an id stay.
     """
-    groups = ngram_join.similar_components(docs)
+    groups = ngram_join.similar_components(docs, length=CORPUS_SHINGLE, similar=CORPUS_SIMILAR)
     extra = materialize(groups.where(F.col("doc_id") != F.col("component_id"))
                               .select(F.col("doc_id").alias("__extra")), "similar-extra")
     return docs.join(broadcast_if_small(extra), F.col("doc_id") == F.col("__extra"), "left_anti")

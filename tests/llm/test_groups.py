@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from propledger.llm import exact_dedup, ngram_join
+from propledger.llm import exact_dedup, ngram_join, queries
 from tests.llm.rows import document_rows, documents
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -83,6 +83,19 @@ def test_similar_components_match_all_pairs(spark, monkeypatch, block_docs, leng
             } == _expected_links(document_rows(), length, similar)
 
 
+def test_corpus_keeps_one_of_documents_that_are_four_fifths_alike(spark):
+    def words(name, n):
+        return [f"{name}{i}" for i in range(n)]
+
+    longer, changed, other = words("a", 1000), words("b", 1000), words("c", 1000)
+    texts = {1: longer, 2: longer + words("more", 210),  # 0.826 alike
+             3: changed, 4: [f"new{i}" if i % 45 == 22 else w for i, w in enumerate(changed)],  # 0.801
+             5: other, 6: other + words("more", 260)}  # 0.793, too far apart
+    rows = [(i, " ".join(w), *[None] * 5) for i, w in texts.items()]
+    kept = queries.drop_similar(spark, documents(spark, rows), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 5, 6]
+
+
 def test_similar_components_of_an_empty_table(spark):
     assert ngram_join.similar_components(documents(spark, [])).count() == 0
 
