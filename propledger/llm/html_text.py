@@ -1,9 +1,9 @@
 """Extract the main text of web pages by scoring the element tree.
 
-Each paragraph earns points for its length and its commas. The points go to its parent
-and, halved, to the parent's parent, and are discounted by the share of text inside
-links. The element with the most points is the article; siblings that score well
-enough, or are long paragraphs with few links, belong to it.
+Each block of text earns points for its length and its commas, less the share of it inside
+links, and every element holds the points of all that is in it. The lowest element with
+nearly all points is the body of the text. The article is the <article> around that body,
+or else the page without its blocks of links. All that is in the article belongs to it.
 """
 
 from __future__ import annotations
@@ -49,8 +49,10 @@ _FURNITURE = re.compile(
     r"overlay|newsletter|subscribe|signup|share|sharing|social|related|recommended|pager|"
     r"pagination|search|login|widget|toolbar|skip)(?:$|[\s_-])", re.I)
 
-#: A sibling needs this share of the article's points to belong to it.
-SIBLING_SHARE = 0.2
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+#: The body of the text holds at least this share of the page's points.
+NEARLY_ALL = 0.9
 
 
 class _Element:
@@ -150,38 +152,42 @@ def _own_text(element: _Element) -> str:
     return "".join(out)
 
 
-def _article(root: _Element) -> list[_Element]:
-    """The elements that make up the article, in page order."""
-    elements = _elements(root)
-    for element in reversed(elements):  # children first
-        own = sum(len(x.strip()) for x in element.children if isinstance(x, str))
+def _score(root: _Element) -> None:
+    """Set the points, text size and linked text size of each element, all that is in it included."""
+    for element in reversed(_elements(root)):  # children first
         inner = [x for x in element.children if isinstance(x, _Element)]
-        element.size = own + sum(x.size for x in inner)
-        element.linked = element.size if element.tag == "a" else sum(x.linked for x in inner)
-        if element.tag in _INLINE or not element.parent:
+        element.size = (sum(len(x.strip()) for x in element.children if isinstance(x, str))
+                        + sum(x.size for x in inner))
+        if element.tag == "a":
+            element.linked, element.points = element.size, 0.0
             continue
-        text = _own_text(element).strip()
+        element.linked = sum(x.linked for x in inner)
+        element.points = sum(x.points for x in inner)
+        text = "" if element.tag in _INLINE else _own_text(element).strip()
         if text:
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            parent = element.parent
-            parent.points += points
-            if parent.parent:
-                parent.parent.points += points / 2
-
-    def score(x: _Element) -> float:
-        return x.points * (1 - x.linked / x.size) if x.size else 0.0
-
-    best = max(elements, key=score)  # of equals, the first and so the outermost
-    if not best.parent or not score(best):
-        return [root]
-    kept = []
-    for x in best.parent.children:
-        if isinstance(x, _Element) and (
-                x is best or score(x) >= SIBLING_SHARE * score(best)
-                or x.tag == "p" and x.size > 80 and x.linked < 0.25 * x.size
-                or x.tag in ("h1", "h2", "h3", "h4")):
-            kept.append(x)
-    return kept
+            element.points += ((1 + text.count(",") + min(len(text) / 100, 3))
+                               * (1 - element.linked / element.size))
+
+
+def _article(root: _Element) -> list[_Element]:
+    """The elements that make up the article, in page order."""
+    _score(root)
+    path = [root]  # down to the body of the text
+    while root.points:
+        inner = [x for x in path[-1].children
+                 if isinstance(x, _Element) and x.points >= NEARLY_ALL * root.points]
+        if not inner:
+            break
+        path.append(inner[0])
+    article = next((x for x in path if x.tag == "article"), None)
+    if article:  # with its title and long paragraphs, should they stand beside it
+        return [x for x in article.parent.children if isinstance(x, _Element) and (
+            x is article or x.tag in _HEADINGS
+            or x.tag == "p" and x.size > 80 and x.linked < 0.25 * x.size)]
+    for element, inner in zip(path, path[1:]):  # blocks of links around the body are menus
+        element.children = [x for x in element.children if x is inner or isinstance(x, str)
+                            or x.tag in _INLINE | _HEADINGS or 2 * x.linked <= x.size]
+    return [root]
 
 
 def main_text(page: str) -> str:
