@@ -41,13 +41,20 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 _LISTS = {"ul", "ol", "dl", "table", "select", "menu"}
 
-#: Words in class, id or role that mark page furniture.
-_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|nav(?:igation|bar)?|"
-    r"menu|breadcrumbs?|header|masthead|footer|side-?bar|complementary|contentinfo|comments?|"
-    r"comment-?list|disqus|replies|respond|notice|cookies?|consent|gdpr|alert|popup|modal|"
-    r"overlay|newsletter|subscribe|signup|share|sharing|social|related|recommended|pager|"
-    r"pagination|search|login|widget|toolbar|skip)(?:$|[\s_-])", re.I)
+_PLACES = (r"site|main|top|bottom|left|right|primary|secondary|global|mobile|desktop|inner|list|links?|"
+           r"box|bar|section|area|container|wrap|wrapper|block|items?|form|buttons?|icons?|text")
+_KINDS = (r"ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|nav(?:igation|bar)?|menu|"
+          r"breadcrumbs?|header|masthead|footer|side-?bar|complementary|contentinfo|comments?|disqus|"
+          r"replies|respond|notice|cookies?|consent|gdpr|alert|popup|modal|overlay|newsletter|"
+          r"subscribe|signup|share|sharing|social|related|recommended|pager|pagination|search|login|"
+          r"widget|toolbar|skip")
+
+#: Names in class, id or role that mark page furniture: a kind of it, and at most its place
+#: besides. Other words make it another name, as in has-sidebar or related-work.
+_FURNITURE = re.compile(rf"(?:^|\s)(?:(?:{_PLACES})[_-]+)*(?:{_KINDS})"
+                        rf"(?:[_-]+(?:{_KINDS}|{_PLACES}|posts?|articles?))*(?:$|\s)", re.I)
+
+_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -56,27 +63,37 @@ NEARLY_ALL = 0.9
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "out", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "children", "out", "named", "inside", "points", "size", "linked")
 
     def __init__(self, tag: str, parent: _Element | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
         self.children: list = []  # elements and strings, in page order
+        self.named = False  # as page furniture
+        self.inside: bool = tag == "article" or parent is not None and parent.inside
         self.points, self.size, self.linked = 0.0, 0, 0
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _is_left_out(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element is hidden or of a kind that no article has. ``inside``: of an article."""
     if tag in _LEFT_OUT:
-        return True
+        return not (inside and tag == "header")  # that holds the article's title
     if not attributes or tag in ("body", "html", "article", "main"):
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role") and _FURNITURE.search(value):
-            return True
         if name == "aria-hidden" and value.lower() == "true" or (
                 name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
             return True
-    return bool(re.search(r"(?:^|\s)hidden(?:\s|$)", attributes))
+    return bool(re.search(r"(?:^|\s)hidden(?:[\s/]|$)", _VALUE.sub(" ", attributes), re.I))
+
+
+def _is_named_furniture(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's names mark page furniture. In an article, ids name its topics."""
+    if not attributes or tag in _HEADINGS or tag in ("body", "html", "article", "main", "header"):
+        return False
+    names = ("class", "role") if inside else ("class", "role", "id")
+    return any(name.lower() in names and _FURNITURE.search("".join(values))
+               for name, *values in _ATTRIBUTE.findall(attributes))
 
 
 def _parse(page: str) -> _Element:
@@ -119,8 +136,9 @@ def _parse(page: str) -> _Element:
             if up.tag in _ENDS[tag]:
                 at = up.parent
             up = up.parent
-        new = _Element(tag, at, at.out or _is_furniture(tag, found[3]))
+        new = _Element(tag, at, at.out or _is_left_out(tag, found[3], at.inside))
         if not new.out:
+            new.named = _is_named_furniture(tag, found[3], at.inside)
             at.children.append(new)
         if tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, position)
@@ -169,9 +187,36 @@ def _score(root: _Element) -> None:
                                * (1 - element.linked / element.size))
 
 
+def _drop_furniture(root: _Element) -> None:
+    """Take out what is named as page furniture, but not what holds most of the page's points.
+
+    Long comments or adverts can hold those, too. So where an <article> or <main> with text
+    stands apart from all furniture, only elements in it are spared.
+    """
+    found, left = [], [root]
+    while left:
+        element = left.pop()
+        found.append(element)
+        left.extend(x for x in element.children if isinstance(x, _Element) and not x.named)
+    homes = next((x for tag in ("article", "main")
+                  if (x := [e for e in found if e.tag == tag and e.size])), [])
+    dropped, left = False, [(root, not homes)]
+    while left:
+        element, spared = left.pop()
+        spared = spared or element in homes
+        kept = [x for x in element.children if isinstance(x, str) or not x.named
+                or spared and 2 * x.points > root.points]
+        dropped = dropped or len(kept) < len(element.children)
+        element.children = kept
+        left.extend((x, spared) for x in kept if isinstance(x, _Element))
+    if dropped:
+        _score(root)
+
+
 def _article(root: _Element) -> list[_Element]:
     """The elements that make up the article, in page order."""
     _score(root)
+    _drop_furniture(root)
     path = [root]  # down to the body of the text
     while root.points:
         inner = [x for x in path[-1].children
