@@ -1,11 +1,11 @@
 """Find credentials in text: known forms, and strings that look random.
 
 Three patterns find secrets by form. The rest are candidate strings: long runs of key
-characters with at least one digit. A window slides over each candidate, and the
+characters with a digit or with letters of both cases. An allow list names parts that are
+no secrets; they are cut out, and what remains of a candidate is tested. A window slides over each candidate, and the
 Shannon entropy of the characters in it is kept up from running counts: a step adds one
 character and removes one, and changes only their two terms of the sum. A candidate is
-reported if its highest entropy reaches the limit of its character class. An allow list
-suppresses what is random but no secret.
+reported if its highest entropy reaches the limit of its character class.
 
 Everything is built from DataFrame functions; each text is worked on in its own row.
 """
@@ -39,11 +39,18 @@ CLASSES = {
     "base64": (r"", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-", 3.8),
 }
 
-#: Candidates that hold one of these are no secrets: placeholders, addresses of files and
-#: pages, alphabets written out.
-ALLOWED = (r"(?i)(example|placeholder|changeme|xxxx|0123456789|abcdefgh|/(www|usr|home|etc|bin)/"
-           r"|^[0-9-]+$|^[a-z]+([-_/][a-z]+)+[0-9]{0,4}$)")
+#: Parts of candidates that are no secrets: placeholders, common folders, alphabets and
+#: digits written out.
+ALLOWED_PARTS = (r"(?i:example|placeholder|changeme|x{4,}|0?1234567890?|abcdefgh(?:ijklmnopqrstuvwxyz)?"
+                 r"|/(?:(?:www|usr|home|etc|bin)/)+)")
 
+_WORD = r"(?:[A-Z]?[a-z]+|[A-Z]+)"
+
+#: What is no secret as a whole: numbers, and words in usual case that are joined by signs.
+ALLOWED = rf"^[0-9-]+$|^[-_/]*{_WORD}(?:[-_/]+{_WORD})+[0-9]{{0,4}}[-_/]*$"
+
+#: An allowed part, or else (as group 1) all up to the next one.
+_REMAINS = rf"{ALLOWED_PARTS}|((?:(?!{ALLOWED_PARTS}).)+)"
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
 
@@ -117,7 +124,17 @@ def _looks_random(found: Column) -> Column:
     for pattern, alphabet, least in reversed(CLASSES.values()):
         text = found if "A" in alphabet else F.lower(found)
         test = F.when(found.rlike(pattern), window_entropy(text, alphabet) >= least).otherwise(test)
-    return found.rlike("[0-9]") & ~found.rlike(ALLOWED) & test
+    mixed = found.rlike("[0-9]") | found.rlike("[a-z]") & found.rlike("[A-Z]")
+    return mixed & ~found.rlike(ALLOWED) & test
+
+
+def _remains(candidate: Column) -> Column:
+    """What is left of a candidate without its allowed parts, where it is long enough."""
+    pieces = _matches(candidate["found"], "random", _REMAINS, 1, WINDOW, len(KNOWN_FORMS))
+    return F.transform(pieces, lambda x: F.struct(
+        (candidate["start"] + x["start"]).alias("start"), x["rank"].alias("rank"),
+        (candidate["start"] + x["end"]).alias("end"), x["kind"].alias("kind"),
+        x["found"].alias("found")))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets") -> DataFrame:
@@ -131,7 +148,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets")
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.concat(*[_matches(text, kind, pattern, group, least, rank)
                        for rank, (kind, (pattern, group, least)) in enumerate(KNOWN_FORMS.items())])
-    candidates = _matches(text, "random", _CANDIDATE, 0, WINDOW, len(KNOWN_FORMS))
+    candidates = F.flatten(F.transform(
+        _matches(text, "random", _CANDIDATE, 0, WINDOW, len(KNOWN_FORMS)), _remains))
 
     def overlaps(x: Column) -> Column:
         return F.exists("__known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
