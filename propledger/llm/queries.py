@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propledger.llm import (decontamination, exact_dedup, html_text, language, mixing, ngram_join,
-                            quality, secrets, token_files, toxicity)
+from propledger.llm import (decontamination, exact_dedup, html_text, language, line_dedup, mixing,
+                            ngram_join, quality, secrets, token_files, toxicity)
 from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.session import scratch_dir
 
@@ -131,6 +131,14 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because many documents share them, and what stays."""
+    docs = _table(spark, folder, "documents")
+    index = line_dedup.add_documents(line_dedup.empty_index(spark), docs)
+    return line_dedup.drop_repeated_lines(docs, index, keep=["doc_id"]).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 # ---- stages of a corpus build: (spark, docs, folder) -> docs -----------------------------
 
 def _packed(docs: DataFrame) -> DataFrame:
