@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propledger.llm import (decontamination, exact_dedup, html_text, language, line_dedup, mixing,
-                            ngram_join, quality, secrets, token_files, toxicity)
+                            ngram_join, periodic_runs, quality, secrets, spelling_variants,
+                            token_files, toxicity)
 from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.session import scratch_dir
 
@@ -139,6 +140,32 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def repeated_patterns(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in each document: the longest, and digests of all and the rest.
+
+    Unlike the other functions here it takes the documents themselves.
+    """
+    found = periodic_runs.collapse_runs(docs, keep=["doc_id"])
+    # The greatest length; of these the smallest start, then period.
+    top = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(
+        ",", *[r[c].cast("string") for c in ("start", "length", "period")])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")
+    length, period = F.col("__top.length"), -F.col("__top.period")
+    return found.withColumn("__top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("__top.start")).alias("start"),
+        length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """Words of the documents with their spelling variants; takes the documents themselves."""
+    return spelling_variants.group_variants(spelling_variants.count_words(docs)).select(
+        "word", "form", "root", "n", "n_near", "form_n")
+
+
 # ---- stages of a corpus build: (spark, docs, folder) -> docs -----------------------------
 
 def _packed(docs: DataFrame) -> DataFrame:
