@@ -5,10 +5,12 @@ The n-grams have one global order, rare ones first. Two sets with a Jaccard simi
 do are compared:
 
 1. Documents with equal sets become one class, and only its representative goes on.
-2. Each document has an outline: how many of its n-grams lie in each of many equal
-   fragments of the hash range. The differences of two outlines add up to no more than the
-   n-grams in which the sets differ, so documents with one early n-gram in common, but too
-   different outlines, cannot be linked. The others form families.
+2. Large sets are cut by hash range into pieces of some 64 n-grams. Similar sets are as
+   similar in one of their pieces at least, and share an early n-gram of that piece. The
+   piece's outline says how many of its n-grams lie in each of 64 cells. The differences of
+   two outlines add up to no more than the n-grams in which the pieces differ, so pieces with
+   too different outlines aren't similar. Documents that may have a similar piece form
+   families.
 3. The sets of a family are compared in blocks of bounded size. The global order is cut
    into fragments; each fragment gives the partial overlaps of all pairs at once, as a
    matrix product, and the sum over the fragments is the overlap of a pair.
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propledger.llm.arrow_text import (LOWER, NOT_SPACE, add_text_columns, limit_batches,
+from propledger.llm.arrow_text import (LOWER, NOT_SPACE, add_text_columns, limit_batches, mix,
                                        shingles, text_slices, utf8, word_hashes, word_spans)
 from propledger.llm.hot_groups import join_groups
 from propledger.operators.graph import connected_components
@@ -42,8 +44,8 @@ LENGTH = 4
 COUNTERS = 1 << 21
 _CHUNKS = 64
 
-#: Fragments of an outline.
-OUTLINE = 128
+#: N-grams in a piece of a set, on average at least, and cells of its outline.
+PIECE, CELLS = 64, 64
 
 #: Documents with one early n-gram in common that are looked at together.
 BUCKET_DOCS = 512
@@ -106,43 +108,73 @@ def ngram_frequency(docs: DataFrame, text_col: str, length: int) -> np.ndarray:
     return np.frombuffer(b"".join(r["counts"] for r in rows), np.uint8)
 
 
-def _early(docs: DataFrame, frequency: np.ndarray, id_col: str, text_col: str, length: int,
-           similar: int) -> DataFrame:
-    """``id, n_shingles, set_key`` and the n-grams by which a document can be found."""
+def _pieces(grams: np.ndarray, ends: np.ndarray, rank: np.ndarray, similar: int) -> pa.Array:
+    """For each set, its pieces with their outlines and early n-grams.
+
+    Two sets meet in pieces for the size of the smaller one. So a set is cut for its own size
+    and, if that makes another number of pieces, for the least size of a similar one.
+    """
+    sizes = np.diff(ends)
+    most, least = (np.log2(np.maximum(n // PIECE, 1)).astype(np.int64)
+                   for n in (sizes, -(-sizes * similar // 100)))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    sets, rows = [np.zeros(0, np.int64)], [pa.array([], _PIECE)]
+    for back in range((most - least).max(initial=-1) + 1):
+        chosen = (most - back >= least)[owner]
+        own, g = owner[chosen], grams[chosen]
+        if not len(g):
+            continue
+        bits = (most - back)[own].astype(np.uint64)
+        part = np.uint64(1) << bits | g >> np.uint64(1) >> np.uint64(63) - bits
+        start = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(part, prepend=0) != 0))
+        n = np.diff(np.append(start, len(g)))
+        piece = np.repeat(np.arange(len(n)), n)
+        cell = (g << bits >> _CELL_BITS).astype(np.int64)
+        # Cutting counts off at 255 can only bring outlines closer.
+        outline = np.minimum(np.bincount(piece * CELLS + cell, minlength=len(n) * CELLS), 255)
+        order = np.lexsort((rank[chosen], piece))
+        early = n + (-n * similar // 100) + 1  # a similar piece shares more than the others
+        first = order[np.arange(len(g)) - start[piece] < early[piece]]
+        sets.append(own[start])
+        rows.append(pa.StructArray.from_arrays([
+            pa.array(part[start].astype(np.int64)), pa.array(n.astype(np.int32)),
+            pa.FixedSizeBinaryArray.from_buffers(pa.binary(CELLS), len(n), [
+                None, pa.py_buffer(outline.astype(np.uint8))]).cast(pa.binary()),
+            pa.ListArray.from_arrays(np.append(0, np.cumsum(early)).astype(np.int32),
+                                     pa.array(g[first].view(np.int64)))], fields=list(_PIECE)))
+    of = np.concatenate(sets)
+    order = np.argsort(of, kind="stable")
+    return pa.ListArray.from_arrays(
+        np.searchsorted(of[order], np.arange(len(sizes) + 1)).astype(np.int32),
+        pa.concat_arrays(rows).take(pa.array(order)))
+
+
+def _outlined(docs: DataFrame, frequency: np.ndarray, id_col: str, text_col: str, length: int,
+              similar: int) -> DataFrame:
+    """``id, n_shingles, set_key`` and the pieces by which a document can be found."""
     shift = np.uint64(64 - (COUNTERS.bit_length() - 1))
 
     def setup():
         def find(texts: pa.Array) -> list:
             grams, ends = _sets(texts, length)
             rank = frequency[(grams >> shift).astype(np.int64)].astype(np.uint64)
-            rank = rank << np.uint64(58) | grams >> np.uint64(6)
-            keys, early, sizes = [], [], np.diff(ends)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            outlines = np.bincount(owner * OUTLINE + (grams >> _FRAGMENT_BITS).astype(np.int64),
-                                   minlength=len(sizes) * OUTLINE)
-            # Cutting counts off at 255 can only bring outlines closer.
-            outlines = np.minimum(outlines, 255).astype(np.uint8).reshape(-1, OUTLINE)
-            least = -(-sizes * similar // 100)  # a partner shares at least so many
-            for a, b, n in zip(ends[:-1], ends[1:], np.where(sizes, sizes - least + 1, 0)):
-                own = grams[a:b]
-                first = own[np.argpartition(rank[a:b], n - 1)[:n]] if 0 < n < b - a else own[:n]
-                early.append(first.view(np.int64))
-                # Sums over a set: equal for equal sets, and else different in some bit.
-                keys.append(np.array([own.sum(), (own * own | np.uint64(1)).sum(), b - a],
-                                     np.uint64).tobytes() if n else None)
-            flat = np.concatenate(early) if early else np.zeros(0, np.int64)
-            edges = np.concatenate([[0], np.cumsum([len(e) for e in early])]).astype(np.int32)
-            return [sizes.astype(np.int64), pa.array(keys, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(edges), pa.array(flat)),
-                    pa.array([o.tobytes() for o in outlines], pa.binary())]
+            rank = rank << np.uint64(58) | mix(grams) >> np.uint64(6)
+            # Sums over a set: equal for equal sets, and else different in some bit.
+            keys = [np.array([own.sum(), (own * own | np.uint64(1)).sum(), len(own)],
+                             np.uint64).tobytes() if len(own) else None
+                    for own in (grams[a:b] for a, b in zip(ends[:-1], ends[1:]))]
+            return [np.diff(ends).astype(np.int64), pa.array(keys, pa.binary()),
+                    _pieces(grams, ends, rank, similar)]
         return find
 
-    fields = "n_shingles long, set_key binary, early array<long>, outline binary"
-    return add_text_columns(docs, fields, setup,
-                            text_col, [id_col])
+    fields = ("n_shingles long, set_key binary, "
+              "pieces array<struct<part: long, n: int, outline: binary, early: array<long>>>")
+    return add_text_columns(docs, fields, setup, text_col, [id_col])
 
 
-_FRAGMENT_BITS = np.uint64(64 - (OUTLINE.bit_length() - 1))
+_PIECE = pa.struct([("part", pa.int64()), ("n", pa.int32()), ("outline", pa.binary()),
+                    ("early", pa.list_(pa.int64()))])
+_CELL_BITS = np.uint64(64 - (CELLS.bit_length() - 1))
 
 
 def _near(sizes: np.ndarray, outlines: np.ndarray, a, b, similar: int) -> np.ndarray:
@@ -157,24 +189,34 @@ def _family_edges(table: pa.Table, similar: int) -> pa.Table:
     """Links ``src, dst`` that connect what may be similar within each bucket of ``table``."""
     table = table.sort_by([("bucket", "ascending"), ("id", "ascending")])
     bucket, ids, sizes = (table[c].to_numpy() for c in ("bucket", "id", "n"))
-    outlines = np.frombuffer(b"".join(table["outline"].to_pylist()), np.uint8).reshape(-1, OUTLINE)
+    outlines = np.frombuffer(b"".join(table["outline"].to_pylist()), np.uint8).reshape(-1, CELLS)
     first = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
     count = np.diff(np.append(first, len(ids)))
     pairs = first[count == 2]
     pairs = pairs[_near(sizes, outlines, pairs, pairs + 1, similar)]
-    edges, done = {*zip(ids[pairs].tolist(), ids[pairs + 1].tolist())}, set()
-    for a, n in zip(first[count > 2], count[count > 2]):
-        if (members := ids[a:a + n].tobytes()) in done:
+    edges, family = {*zip(ids[pairs].tolist(), ids[pairs + 1].tolist())}, {}
+
+    def root(i: int) -> int:
+        while (up := family.get(i, i)) != i:
+            family[i] = i = family.get(up, up)
+        return i
+
+    for a, b in edges:
+        family[root(b)] = root(a)
+    for a, n in zip(first[count > 2].tolist(), count[count > 2].tolist()):
+        if len({root(i) for i in ids[a:a + n].tolist()}) == 1:
             continue  # copies share many n-grams
-        done.add(members)
         left = np.arange(a, a + n)
         while len(left) > 1:
-            root, left = left[0], left[1:]
-            open_ends = [root]
+            start, left = left[0], left[1:]
+            open_ends = [start]
             while open_ends and len(left):
                 near = _near(sizes, outlines, open_ends.pop(), left, similar)
                 open_ends += left[near].tolist()
-                edges.update((int(ids[root]), i) for i in ids[left[near]].tolist())
+                for i in ids[left[near]].tolist():
+                    if root(i) != root(int(ids[start])):
+                        edges.add((int(ids[start]), i))
+                        family[root(i)] = root(int(ids[start]))
                 left = left[~near]
     src, dst = zip(*edges) if edges else ((), ())
     return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
@@ -255,7 +297,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     an id takes part only as a copy of a row with one. An empty table gives no rows.
     """
     frequency = ngram_frequency(docs, text_col, length)
-    found = materialize(_early(docs, frequency, id_col, text_col, length, similar), "ngram-sets")
+    found = materialize(_outlined(docs, frequency, id_col, text_col, length, similar), "ngram-sets")
     classes = materialize(found.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
         F.min(id_col).cast("long").alias("__rep"), F.count(F.lit(1)).alias("__copies"),
         F.first("n_shingles").alias("__n")), "ngram-classes")
@@ -287,7 +329,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def _may_link(reps: DataFrame, similar: int) -> DataFrame:
     """Links that connect all representatives that may be similar."""
-    grams = reps.select("__rep", F.explode("early").alias("gram"))
+    pieces = reps.select("__rep", F.inline("pieces"))
+    grams = (pieces.select("__rep", "part", F.explode("early").alias("gram"))
+                   .withColumn("gram", F.xxhash64("part", "gram")))
     shared = materialize(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"))
                               .where(F.col("docs") > 1), "ngram-shared")
     rows = shared.agg(F.sum("docs")).first()[0] or 0
@@ -298,11 +342,10 @@ def _may_link(reps: DataFrame, similar: int) -> DataFrame:
                    .withColumn("block", block)
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                    .where((F.col("blocks") == 1) | (F.col("block") != F.col("other")))
-                   .select("__rep", F.xxhash64("gram", F.least("block", "other"),
-                                               F.greatest("block", "other")).alias("bucket")))
-    outlines = reps.select(F.col("__rep").alias("id"), F.col("n_shingles").alias("n"), "outline")
-    return (placed.join(outlines, F.col("__rep") == F.col("id"))
-                  .select("bucket", "id", "n", "outline",
+                   .select("__rep", "part", F.xxhash64("gram", F.least("block", "other"),
+                                                       F.greatest("block", "other")).alias("bucket")))
+    return (placed.join(pieces.drop("early"), ["__rep", "part"])
+                  .select("bucket", F.col("__rep").alias("id"), "n", "outline",
                           F.pmod("bucket", F.lit(rows // 50_000 + 8)).alias("task"))
                   .groupBy("task").applyInArrow(lambda table: _family_edges(table, similar),
                                                 "src long, dst long"))
