@@ -8,6 +8,7 @@ hash words and word sequences with numpy, without a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ SLICE_BYTES = 1 << 19
 #: Bytes in one Arrow batch on its way to Python; one longer row still goes through whole.
 BATCH_BYTES = 4 << 20
 
+#: Bytes of the longest word that is hashed without its own pass.
+LONG_WORD = 64
+
 _TEXT = "__text"
 
 #: A-Z to a-z, every other byte unchanged.
@@ -133,7 +137,11 @@ _powers: list[np.ndarray] = []
 
 
 def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each word, from one running polynomial sum."""
+    """A 64-bit hash of the bytes of each word, from one running polynomial sum.
+
+    Modulo a power of two, such sums agree for some pairs of long, regular words; words of
+    more than :data:`LONG_WORD` bytes therefore get a cryptographic hash.
+    """
     n = len(data)
     if not _powers or len(_powers[0]) < n + 1:
         size = max(n + 1, SLICE_BYTES + 1)
@@ -141,7 +149,10 @@ def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
             [np.ones(1, np.uint64), np.full(size - 1, b, np.uint64)])) for b in (_BASE, _INVERSE)]
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[0][:n], out=total[1:])
-    return mix((total[end] - total[start]) * _powers[1][start])
+    out = mix((total[end] - total[start]) * _powers[1][start])
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        out[i] = int.from_bytes(blake2b(data[start[i]:end[i]], digest_size=8).digest(), "little")
+    return out
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:

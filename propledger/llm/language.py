@@ -26,12 +26,14 @@ LEARN_FROM = 4000
 
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams within words (as numbers) and their counts."""
-    words = " ".join(_LETTERS.findall(text.lower()))
+    words = " ".join(_WORDS.findall(text.lower()))
+    if not words.replace(" ", "").isalpha():  # "½" and "①" belong to words, but are no letters
+        words = " ".join("".join(c if c.isalpha() else " " for c in words).split())
     if not words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     c = np.frombuffer(f" {words} ".encode("utf-32-le"), "<u4").astype(np.int64)

@@ -28,13 +28,13 @@ def _labelled(seed, n):
 def test_language_of_unseen_texts(spark):
     profiles = language.learn_profiles(documents(spark, _labelled(1, 300)))
     assert sorted(profiles) == sorted(LANGUAGES)
-    odd = [(1000, None), (1001, ""), (1002, "123 !?"), (1003, "日本語")]
+    odd = [(1000, None), (1001, ""), (1002, "123 !?"), (1003, "日本語"), (1004, "½ ² ①")]
     unseen = _labelled(2, 200) + [(i, t, None, None, None, 0, "") for i, t in odd]
     found = {r["doc_id"]: r for r in
              language.identify_language(documents(spark, unseen), profiles).collect()}
     right = sum(found[r[0]]["lang_pred"] == r[2] for r in unseen[:200])
     assert right >= 195
-    assert [found[i]["lang_pred"] for i in (1000, 1001, 1002)] == ["und"] * 3
+    assert [found[i]["lang_pred"] for i in (1000, 1001, 1002, 1004)] == ["und"] * 4
     assert found[1003]["lang_pred"] in LANGUAGES
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
