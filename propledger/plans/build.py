@@ -17,8 +17,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propledger.plans import ingest as ing
 from propledger.plans import models as m
 from propledger.plans.inputs import RawInputs
+from propledger.schemas import FEEDS
+from propledger.sources.raw import read_raw, table_path
 
 STAGING_VIEWS = ["stg_agents", "stg_contacts", "stg_hdb_rental", "stg_hdb_resale",
                  "stg_private_rental", "stg_private_sale"]
@@ -107,3 +110,22 @@ def published_inventory(spark: SparkSession, paths: dict[str, str]) -> DataFrame
     return out
 
 
+def build_from_landed(spark: SparkSession, pages: DataFrame, responses: DataFrame,
+                      districts: DataFrame, towns: DataFrame, stamp: str, raw_dir: str,
+                      quarantine_dir: str, out_dir: str) -> dict[str, str]:
+    """Set up everything from landed API answers: fill the six raw tables, build all models.
+
+    Every agent that transactions were asked for counts, whether the directory lists it or
+    not. Returns the storage path of each model.
+    """
+    if _inside(out_dir, raw_dir):
+        raise LayoutError(f"published folder {out_dir!r} overlaps raw folder {raw_dir!r}")
+    ing.snapshot_directory(spark, pages, stamp, table_path(raw_dir, "agents"),
+                           f"{quarantine_dir}/directory")
+    ing.ingest_contacts(spark, responses, stamp, raw_dir, f"{quarantine_dir}/contacts")
+    asked = pages.where(F.col("feed").isin(list(FEEDS))).select(F.col("request_key").alias(ing.KEY))
+    ing.ingest_transactions(spark, pages, asked.distinct(), None, stamp, raw_dir,
+                            f"{quarantine_dir}/transactions")
+    raw = RawInputs(read_raw(spark, raw_dir, "agents"), read_raw(spark, raw_dir, "mobile_numbers"),
+                    {feed: read_raw(spark, raw_dir, feed) for feed in FEEDS}, districts, towns)
+    return build_all(spark, raw, out_dir, raw_dir=raw_dir)

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propledger.plans import build as b
 from propledger.plans import incremental as inc
+from propledger.plans.ingest_jobs import FIRST_LOAD_RAW, LOAD_STAMP
 from propledger.plans.inputs import load_inputs
+from propledger.plans.model_checks import KEYS, REFERENCES, SCOPE, check_models
 from propledger.plans.model_jobs import MART_TRANSACTIONS_SQL, MODEL_CTES
 from propledger.session import scratch_dir
+from propledger.sources.lookups import read_districts, read_towns
+from propledger.sources.raw import read_landed_pages, read_lookup_responses
 
 #: Stamp at which the incremental job splits the raw rows into two loads.
 MERGE_BOUNDARY = "2024-11-01 00:00:00"
@@ -34,6 +38,25 @@ def fact_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return inc.fact_from_state(spark, f"{work}/state")
 
 
+def first_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart, built from landed pages and answers alone; no raw table is read."""
+    work = scratch_dir(spark, "first-load")
+    paths = b.build_from_landed(
+        spark, read_landed_pages(spark, base_dir), read_lookup_responses(spark, base_dir),
+        read_districts(spark, base_dir), read_towns(spark, base_dir), LOAD_STAMP, f"{work}/raw",
+        f"{work}/quarantine", f"{work}/published")
+    return spark.read.parquet(paths["mart_transactions"])
+
+
+def model_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build all models and test their keys and references."""
+    work, raw = scratch_dir(spark, "model-tests"), load_inputs(spark, base_dir)
+    paths = b.build_all(spark, raw, f"{work}/published", raw_dir=base_dir)
+    tables = {name: spark.read.parquet(paths[name]) for name in b.TABLES}
+    return check_models(spark, {**tables, "districts": raw.districts, "towns": raw.towns},
+                        f"{work}/failures")
+
+
 MODEL_BUILD_SQL = MART_TRANSACTIONS_SQL
 
 FACT_INCREMENTAL_MERGE_SQL = MODEL_CTES + "SELECT * FROM fact"
@@ -61,3 +84,33 @@ counts AS (
     LEFT JOIN dim_towns t ON coalesce(f.property_town, ' ') = t.property_town)))
 SELECT * FROM counts
 """
+
+FIRST_LOAD_SQL = MART_TRANSACTIONS_SQL.replace("WITH ", f"WITH {FIRST_LOAD_RAW}, ", 1)
+
+
+def _unique(model: str, column: str, scope: str = "") -> str:
+    return f"""SELECT '{model}' AS model, '{column}' AS column_name, 'unique' AS test,
+  (SELECT count(*) FROM (SELECT {column} FROM {model} WHERE {column} IS NOT NULL
+    GROUP BY {column}{scope} HAVING count(*) > 1)) AS failures
+UNION ALL SELECT '{model}', '{column}', 'not_null',
+  (SELECT count(*) FROM {model} WHERE {column} IS NULL)"""
+
+
+def _reference(model: str, column: str, source: str) -> str:
+    return f"""SELECT '{model}', '{column}', 'relationships', (SELECT count(*) FROM {model}
+  WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {source}
+    WHERE {column} IS NOT NULL))"""
+
+
+_TESTED = {**{model: (column, "") for model, column in KEYS.items()},
+           **{model: (KEYS[model], ", hdb_or_private, rental_or_resale") for model in SCOPE}}
+_SOURCES = {"districts": "districts_typed"}
+
+MODEL_TESTS_SQL = (
+    MODEL_CTES + f""", dim_agencies AS (SELECT DISTINCT agency_license_number, agency_name
+  FROM stg_agents), fact_transactions AS (SELECT * FROM fact),
+mart_transactions AS ({MART_TRANSACTIONS_SQL}),
+tests AS (""" + "\nUNION ALL ".join(
+        [_unique(model, *rest) for model, rest in _TESTED.items()]
+        + [_reference(*key, _SOURCES.get(other, other)) for key, other in REFERENCES.items()])
+    + ") SELECT *, failures = 0 AS passed FROM tests")

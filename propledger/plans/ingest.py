@@ -33,7 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from propledger.functions.columns import STAMP_FORMAT
 from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.operators.ranking import global_position
-from propledger.schemas import FEED_COLUMNS, FEEDS, STAMP, TRANSACTION_FIELDS
+from propledger.schemas import FEED_COLUMNS, FEEDS, RAW_SCHEMAS, STAMP, TRANSACTION_FIELDS
 from propledger.session import fresh_path
 from propledger.sources import pages as pg
 from propledger.sources.raw import read_or_empty, read_raw, table_path
@@ -205,11 +205,58 @@ def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame
 
 def read_feed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All rows of the four raw feed tables with their ``feed``, in one column order."""
-    feeds = [read_raw(spark, raw_dir, feed).withColumn("feed", F.lit(feed)) for feed in FEEDS]
+    feeds = [read_or_empty(spark, table_path(raw_dir, feed), RAW_SCHEMAS[feed]).withColumn("feed", F.lit(feed)) for feed in FEEDS]
     whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
     return whole.select("feed", *TRANSACTION_FIELDS, STAMP)
 
 
+# ---------------------------------------------------------------- backfill
+
+_CRAWLS = "crawl string, pages long, rejected long, records long"
+
+
+def backfill_crawls(spark: SparkSession, pages: DataFrame, raw_dir: str, quarantine_dir: str,
+                    page_size: int = pg.PAGE_SIZE) -> DataFrame:
+    """Replay landed transaction pages as one crawl per UTC day, each appended to the raw tables.
+
+    A crawl knows only its own pages, so a page fetched again on a later day adds its records
+    again. ``<raw folder>/runs/crawls`` lists the finished crawls with their pages, rejected
+    pages and records. Those are passed over; all others are replayed side by side, and one
+    that was broken off replaces what it left. Returns the rows of all crawls.
+    """
+    log = f"{raw_dir}/runs/crawls"
+    finished = materialize(read_or_empty(spark, log, _CRAWLS).select("crawl"), "finished-crawls")
+    wanted = pages.where(F.col("feed").isin(list(FEEDS))).withColumn(
+        "crawl", F.date_format("fetched_at", "yyyy-MM-dd"))
+    wanted = wanted.join(broadcast_if_small(finished), "crawl", "left_anti")
+    parsed = materialize(pg.classify(wanted, TRANSACTION_FIELDS).drop("body"), "parsed-pages")
+    if parsed.isEmpty():
+        return read_feed_rows(spark, raw_dir)
+    run = F.concat(F.lit("crawl-"), "crawl").alias("run")
+    _replace_runs(parsed.where(F.col("status") != "ok").select(
+        "page_id", "feed", "request_key", "page", "fetched_at", F.col("status").alias("reason"), run),
+        quarantine_dir)
+    chosen = pg.select_pages(parsed, page_size, ("crawl", *pg.REQUEST))
+    records = pg.explode_records(chosen, TRANSACTION_FIELDS, ("crawl", "feed", "request_key"))
+    rows = records.drop(KEY).withColumnRenamed("request_key", KEY).withColumn(
+        STAMP, F.concat("crawl", F.lit(" 00:00:00 ")))
+    for feed, columns in FEED_COLUMNS.items():
+        _replace_runs(rows.where(F.col("feed") == feed).select(*columns, run), table_path(raw_dir, feed))
+    kept = chosen.groupBy("crawl").agg(F.sum("n_records").alias("records"))
+    (parsed.groupBy("crawl").agg(F.count(F.lit(1)).alias("pages"),
+                                 F.count_if(F.col("status") != "ok").alias("rejected"))
+           .join(kept, "crawl", "left")
+           .select("crawl", "pages", "rejected", F.coalesce("records", F.lit(0).cast("long")).alias("records"))
+           .coalesce(1).write.mode("append").parquet(log))
+    return read_feed_rows(spark, raw_dir)
+
+
+def _replace_runs(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` into one sub-folder per ``run``; other runs stay as they are."""
+    (rows.hint("rebalance", "run").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
+
+
 # ---------------------------------------------------------------- contacts
 
 CONTACT_COLUMNS = ["mobile_number", "id", "registration_number", "name", STAMP]

@@ -13,8 +13,8 @@ from propledger.schemas import FEEDS, TRANSACTION_FIELDS
 from propledger.session import scratch_dir
 from propledger.sources import pages as pg
 from propledger.sources.lookups import load_lookups
-from propledger.sources.raw import (raw_scan, read_landed_pages, read_lookup_responses, read_raw,
-                                    table_path)
+from propledger.sources.raw import (raw_scan, read_interrupted_pages, read_landed_pages,
+                                    read_lookup_responses, read_raw)
 from propledger.sources.sinks import TableExistsError, write_table
 
 #: Parameters used when the jobs run from a folder.
@@ -59,9 +59,30 @@ def crawl_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests started, finished and stopped early, over both tables of landed pages."""
+    return pg.page_coverage(_all_pages(spark, base_dir))
+
+
+def _all_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_landed_pages(spark, base_dir)
-    interrupted = spark.read.schema(pages.schema).parquet(table_path(base_dir, "interrupted_pages"))
-    return pg.page_coverage(pages.unionByName(interrupted))
+    return pages.unionByName(read_interrupted_pages(spark, base_dir).select(*pages.columns))
+
+
+def record_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pg.record_fields(read_landed_pages(spark, base_dir))
+
+
+def failed_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pg.failed_fetches(read_interrupted_pages(spark, base_dir))
+
+
+def recrawl_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pg.recrawl_order(_all_pages(spark, base_dir))
+
+
+def crawl_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "crawl-backfill")
+    return ing.backfill_crawls(spark, read_landed_pages(spark, base_dir), f"{work}/raw",
+                               f"{work}/quarantine")
 
 
 def resume_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,9 +157,13 @@ _STATUS = """CASE
   ELSE 'bad_data' END"""
 
 
-def _kept_pages(where: str) -> str:
+#: Records of a body, 0 if there are none to read.
+_LENGTH = "CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.data'), 0) ELSE 0 END"
+
+
+def _kept_pages(where: str, source: str = "landed_pages") -> str:
     return f"""
-classified AS (SELECT *, {_STATUS} AS status FROM landed_pages WHERE {where}),
+classified AS (SELECT *, {_STATUS} AS status FROM {source} WHERE {where}),
 latest AS (SELECT * EXCLUDE (rn), coalesce(json_array_length(body, '$.data'), 0) AS n FROM (
   SELECT *, row_number() OVER (PARTITION BY feed, request_key, page
     ORDER BY fetched_at DESC, page_id DESC) AS rn
@@ -189,12 +214,68 @@ PAGE_COVERAGE_SQL = f"""
 WITH pages AS (SELECT feed, request_key, fetched_at, body FROM landed_pages
   UNION ALL SELECT feed, request_key, fetched_at, body FROM interrupted_pages),
 requests AS (SELECT feed, request_key, CAST(min(fetched_at) AS DATE) AS day,
-  bool_or({_STATUS} = 'ok' AND coalesce(json_array_length(body, '$.data'), 0) < 100) AS done
+  bool_or({_STATUS} = 'ok' AND {_LENGTH} < 100) AS done
   FROM pages GROUP BY ALL)
 SELECT feed, day, count(*) AS started, count(*) FILTER (done) AS finished,
   count(*) FILTER (NOT done) AS stopped_early FROM requests GROUP BY ALL
 """
 
+_BOTH = """(SELECT page_id, feed, request_key, page, body, fetched_at FROM landed_pages
+  UNION ALL SELECT page_id, feed, request_key, page, body, fetched_at FROM interrupted_pages)"""
+
+RECORD_FIELDS_SQL = f"""
+WITH records AS (SELECT feed, fetched_at, unnest(json_extract(body, '$.data[*]')) AS rec
+  FROM (SELECT *, {_STATUS} AS status FROM landed_pages) WHERE status = 'ok'),
+fields AS (SELECT feed, fetched_at, rec, unnest(json_keys(rec)) AS field
+  FROM records WHERE json_type(rec) = 'OBJECT'),
+typed AS (SELECT *, json_type(rec, '$."' || field || '"') AS kind FROM fields)
+SELECT feed, field, CASE WHEN kind = 'VARCHAR' THEN 'string'
+    WHEN kind IN ('NULL', 'ARRAY', 'OBJECT', 'BOOLEAN') THEN lower(kind) ELSE 'number' END AS kind,
+  count(*) AS records, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM typed GROUP BY ALL
+"""
+
+FAILED_FETCHES_SQL = f"""
+WITH tried AS (SELECT * EXCLUDE (status), status AS http, {_STATUS} AS readable
+  FROM interrupted_pages),
+last AS (SELECT *, row_number() OVER (PARTITION BY feed, request_key, page
+    ORDER BY fetched_at DESC, page_id DESC) AS rn,
+  count(*) OVER (PARTITION BY feed, request_key, page) AS attempts,
+  bool_or(readable = 'ok') OVER (PARTITION BY feed, request_key, page) AS came FROM tried)
+SELECT feed, request_key, page, attempts, fetched_at AS last_fetched_at, http AS status, request,
+  http NOT BETWEEN 400 AND 499 OR http IN (408, 429) AS retry
+FROM last WHERE rn = 1 AND NOT came
+"""
+
+RECRAWL_ORDER_SQL = "WITH " + _kept_pages(f"feed IN {_TX_FEEDS}", _BOTH) + f""",
+requests AS (SELECT feed, request_key, max(fetched_at) AS last_fetched_at FROM classified
+  WHERE status = 'ok' GROUP BY ALL),
+dated AS (SELECT feed, request_key, json_extract_string(rec, '$.id') AS id,
+  TRY_CAST(left(json_extract_string(rec, '$.transactionDate'), 10) AS DATE) AS day FROM records),
+recent AS (SELECT r.feed, r.request_key, r.last_fetched_at, count(DISTINCT d.id) AS n
+  FROM requests r LEFT JOIN dated d ON d.feed = r.feed AND d.request_key = r.request_key
+    AND CAST(r.last_fetched_at AS DATE) - d.day BETWEEN 0 AND 364 GROUP BY ALL),
+aged AS (SELECT *, CAST(max(last_fetched_at) OVER () AS DATE) - CAST(last_fetched_at AS DATE) AS days
+  FROM recent)
+SELECT row_number() OVER (ORDER BY n * days DESC, feed, request_key) AS position, feed, request_key,
+  last_fetched_at, n AS recent_transactions, days AS days_since, n * days / 365 AS expected_new
+FROM aged
+"""
+
+CRAWL_BACKFILL_SQL = f"""
+WITH {_kept_pages(f"feed IN {_TX_FEEDS}", """(SELECT * REPLACE (request_key || '|' ||
+  strftime(fetched_at, '%Y-%m-%d') AS request_key) FROM landed_pages)""")}
+SELECT feed, {_fields(_TAGGED)}, split_part(request_key, '|', 1) AS registrationNumber,
+  split_part(request_key, '|', 2) || ' 00:00:00 ' AS _accessed_at_utc FROM records
+"""
+
+#: The six raw tables as landed answers alone give them.
+FIRST_LOAD_RAW = f"""
+agents AS ({DIRECTORY_SNAPSHOT_SQL}),
+landed AS ({TAG_AND_ROUTE_SQL}),
+""" + ",\n".join(f"{feed} AS (SELECT *, '{LOAD_STAMP}' AS _accessed_at_utc FROM landed WHERE feed = '{feed}')"
+                 for feed in FEEDS)
+
 _FIRST = """
 SELECT lookup_key, fetched_at,
   json_extract_string(body, '$.data[0].id') AS id,
@@ -211,6 +292,8 @@ SELECT lookup_key AS mobile_number, id, registration_number, name,
   '{LOAD_STAMP}' AS _accessed_at_utc FROM ({FIRST_MATCH_SQL})
 """
 
+FIRST_LOAD_RAW += f",\nmobile_numbers AS ({CONTACT_INGEST_SQL})"
+
 CRAWL_FRONTIER_SQL = f"""
 WITH classified AS (SELECT *, {_STATUS} AS status FROM landed_pages),
 readable AS (SELECT feed, request_key, page,

@@ -61,6 +61,13 @@ LANDED_PAGES_SCHEMA = StructType([
     StructField("fetched_at", TimestampType(), True),
 ])
 
+INTERRUPTED_PAGES_SCHEMA = StructType([
+    *LANDED_PAGES_SCHEMA.fields[:-2],
+    StructField("request", StringType(), True),
+    StructField("status", IntegerType(), True),
+    *LANDED_PAGES_SCHEMA.fields[-2:],
+])
+
 LOOKUP_RESPONSES_SCHEMA = StructType([
     StructField("lookup_key", StringType(), True),
     StructField("body", StringType(), True),

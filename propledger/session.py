@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # A record that repeats a field is read like any other; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -13,24 +13,26 @@ those rows into records with Spark's own JSON reader:
   request with no such page (the crawl stopped early) keeps all its pages.
 
 Scale notes. Bodies are decoded once and the parsed pages stored, so no
-branch of a plan decodes JSON a second time. The copy choice is a top-1 per
-page key (balanced, one shuffle).
-The stop page is an aggregate per request over page metadata only, joined back
-on the request key: a very active agent has many pages, so that join is left to
-adaptive execution, which broadcasts the stop table when its measured size is
-small and otherwise splits the hot request's partitions.
+branch of a plan decodes JSON a second time. Copies and stop pages are chosen
+on page metadata only: a top-1 per page key and an aggregate per request. A
+very active agent has many pages, so the join of the two is left to adaptive
+execution, which splits the partitions of a hot request.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from propledger.functions.columns import date_prefix, valid_date_prefix
 from propledger.operators.dedup import keep_one
-from propledger.operators.joins import materialize
+from propledger.operators.joins import broadcast_if_small, materialize
+from propledger.operators.ranking import global_position
 from propledger.schemas import DIRECTORY_FIELDS, FEEDS, LOOKUP_FIELDS, TRANSACTION_FIELDS
 
 #: Every field any record kind carries; used where only the shape of a body matters.
@@ -93,27 +95,33 @@ def page_rejects(pages: DataFrame) -> DataFrame:
                                          "fetched_at", "body"), ALL_FIELDS))
 
 
-def select_pages(classified: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Latest readable copy of each page, up to each request's first short page."""
-    readable = classified.where(F.col("status") == "ok")
-    latest = keep_one(readable, PAGE_KEY,
-                      [F.col("fetched_at").desc_nulls_last(),
-                       F.col("page_id").desc_nulls_last()])
-    # This branch needs only array sizes; Spark prunes its JSON parse to them,
-    # so it costs a tokenizing pass over the bodies, not a full decode.
-    stops = (latest.groupBy(*REQUEST)
-                   .agg(F.min(F.when(F.size("records") < page_size, F.col("page")))
-                        .alias("__stop")))
-    stops = stops.select(*[F.col(c).alias(f"__s_{c}") for c in REQUEST], "__stop")
-    # Null-safe keys: a plain equi-join would push "key is not null" into the
-    # stop branch only, and the two branches could no longer share one scan.
-    cond = None
-    for c in REQUEST:
-        part = latest[c].eqNullSafe(stops[f"__s_{c}"])
-        cond = part if cond is None else cond & part
-    return (latest.join(stops, cond, "left")
+def counting_pages(pages: DataFrame, page_size: int = PAGE_SIZE,
+                   request: Sequence[str] = REQUEST) -> DataFrame:
+    """Of readable ``pages`` (numbers and sizes are enough), those whose records count.
+
+    That is the latest copy of each page, up to the first short page of its request.
+    """
+    latest = keep_one(pages, [*request, "page"], [F.col("fetched_at").desc_nulls_last(),
+                                                  F.col("page_id").desc_nulls_last()])
+    stops = (latest.groupBy(*[F.col(c).alias(f"__s_{c}") for c in request])
+                   .agg(F.min(F.when(F.col("n_records") < page_size, F.col("page"))).alias("__stop")))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in request])
+    return (latest.join(stops, same)
                   .where(F.col("__stop").isNull() | (F.col("page") <= F.col("__stop")))
-                  .drop("__stop", *[f"__s_{c}" for c in REQUEST]))
+                  .select(*pages.columns))
+
+
+def select_pages(classified: DataFrame, page_size: int = PAGE_SIZE,
+                 request: Sequence[str] = REQUEST) -> DataFrame:
+    """The parsed pages whose records count; see :func:`counting_pages`.
+
+    They are picked by their id, which is unique, so that records stay where they are.
+    """
+    readable = classified.where(F.col("status") == "ok")
+    numbers = readable.select(*request, "page", "page_id", "fetched_at", "n_records")
+    chosen = materialize(counting_pages(numbers, page_size, request)
+                         .select(F.col("page_id").alias("__chosen")), "chosen-pages")
+    return readable.join(broadcast_if_small(chosen), F.col("page_id") == F.col("__chosen"), "left_semi")
 
 
 def explode_records(selected: DataFrame, fields: Sequence[str],
@@ -203,3 +211,73 @@ def first_match(responses: DataFrame) -> DataFrame:
                      first.getField("id").alias("id"),
                      first.getField("registrationNumber").alias("registration_number"),
                      first.getField("name").alias("name")))
+
+
+#: JSON kind of a value, by the first word of its type in Spark.
+_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array",
+          "OBJECT": "object", "BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number"}
+
+
+def record_fields(pages: DataFrame) -> DataFrame:
+    """Every field name that records carry, by feed and kind of value.
+
+    Bodies are read without a schema, so fields that no raw table knows are listed as well,
+    spelled as they are. Counts records, and tells when their pages were first and last seen.
+    """
+    readable = classify(pages.select("feed", "fetched_at", "body"), ALL_FIELDS).where(
+        F.col("status") == "ok")
+    data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+    records = readable.select("feed", "fetched_at", F.explode(data).alias("record"))
+    fields = records.select("feed", "fetched_at", F.explode(
+        F.try_variant_get("record", "$", "map<string,variant>")).alias("field", "value"))
+    kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    written = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    kind = F.when(F.col("value").isNull(), "null").otherwise(F.element_at(kinds, written))
+    return fields.groupBy("feed", "field", kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"))
+
+
+def failed_fetches(fetches: DataFrame) -> DataFrame:
+    """Pages of which no readable copy ever came, with the last request and its HTTP status.
+
+    ``retry`` is false where the same request would meet the same error: client errors other
+    than a timeout (408) or too many requests (429).
+    """
+    tried = classify(fetches.withColumnRenamed("status", "http_status"), ALL_FIELDS)
+    last = F.max(F.struct("fetched_at", "page_id", "http_status", "request"))
+    failed = tried.groupBy(*PAGE_KEY).agg(
+        F.count(F.lit(1)).alias("attempts"), last.alias("last"),
+        F.max(F.col("status") == "ok").alias("readable")).where(~F.col("readable"))
+    status = F.col("last.http_status")
+    lasting = status.between(400, 499) & ~status.isin(408, 429)
+    return failed.select(*PAGE_KEY, "attempts", F.col("last.fetched_at").alias("last_fetched_at"),
+                         status.alias("status"), "last.request", (~lasting).alias("retry"))
+
+
+def recrawl_order(pages: DataFrame, days: int = 365, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Requests in the order in which asking again is likely to bring new transactions.
+
+    A request is expected to bring new transactions at the rate of its last ``days`` days,
+    for the time since it was last fetched. All requests with a readable page are listed.
+    """
+    wanted = pages.where(F.col("feed").isin(list(FEEDS)))
+    parsed = materialize(classify(wanted, TRANSACTION_FIELDS).drop("body"), "parsed-pages")
+    requests = materialize(parsed.where(F.col("status") == "ok").groupBy(*REQUEST).agg(
+        F.max("fetched_at").alias("last_fetched_at")), "requests")
+    newest = requests.agg(F.max("last_fetched_at")).first()[0]
+    fetched = requests.select(*[F.col(c).alias(f"__{c}") for c in REQUEST],
+                              F.to_date("last_fetched_at").alias("__day"))
+    same = reduce(and_, [F.col(c) == F.col(f"__{c}") for c in REQUEST])
+    dated = explode_records(select_pages(parsed, page_size), ("id", "transactionDate")).where(
+        F.col("id").isNotNull() & valid_date_prefix("transactionDate"))
+    age = F.datediff("__day", date_prefix("transactionDate"))
+    recent = (dated.join(broadcast_if_small(fetched), same).where(age.between(0, days - 1))
+                   .select(*REQUEST, "id").distinct().groupBy(*REQUEST).agg(F.count(F.lit(1)).alias("__n")))
+    known = requests.join(recent, list(REQUEST), "left").select(
+        *REQUEST, "last_fetched_at", F.coalesce("__n", F.lit(0)).cast("long").alias("recent_transactions"),
+        F.datediff(F.to_date(F.lit(newest)), F.to_date("last_fetched_at")).alias("days_since"))
+    weight = F.col("recent_transactions") * F.col("days_since")
+    placed = global_position(known.withColumn("__least", -weight), ["__least", *REQUEST])
+    return placed.select("position", *REQUEST, "last_fetched_at", "recent_transactions", "days_since",
+                         (weight / days).alias("expected_new"))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from propledger.schemas import (LANDED_PAGES_SCHEMA, LOOKUP_RESPONSES_SCHEMA,
-                                RAW_SCHEMAS, RAW_TABLES)
+from propledger.schemas import (INTERRUPTED_PAGES_SCHEMA, LANDED_PAGES_SCHEMA,
+                                LOOKUP_RESPONSES_SCHEMA, RAW_SCHEMAS, RAW_TABLES)
+from propledger.session import apply_runtime_conf
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,13 +26,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One raw table with its declared schema."""
+    apply_runtime_conf(spark)
     schema = RAW_SCHEMAS[name]
     table = spark.read.schema(schema).parquet(table_path(base_dir, name))
     return table.select(*schema.fieldNames())  # without the runs a table is stored by
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table, or no rows if nothing has been written yet; other errors are raised."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as error:
@@ -46,10 +49,19 @@ def read_raw_tables(spark: SparkSession, base_dir: str,
 
 
 def read_landed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
     return spark.read.schema(LANDED_PAGES_SCHEMA).parquet(table_path(base_dir, "landed_pages"))
 
 
+def read_interrupted_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetches over a poor line: landed pages with the request sent and its HTTP status."""
+    apply_runtime_conf(spark)
+    return spark.read.schema(INTERRUPTED_PAGES_SCHEMA).parquet(
+        table_path(base_dir, "interrupted_pages"))
+
+
 def read_lookup_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
     return spark.read.schema(LOOKUP_RESPONSES_SCHEMA).parquet(
         table_path(base_dir, "lookup_responses"))
 

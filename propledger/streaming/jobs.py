@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propledger.functions.columns import parse_stamp
-from propledger.operators.dedup import keep_one
-from propledger.operators.joins import materialize
+from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.operators.union import union_aligned
 from propledger.plans import incremental as inc
 from propledger.plans.ingest import CONTACT_COLUMNS, KEY, with_write_time_stamp
 from propledger.schemas import (FEEDS, LANDED_PAGES_SCHEMA, LOOKUP_FIELDS,
                                 LOOKUP_RESPONSES_SCHEMA, RAW_SCHEMAS, STAMP,
-                                TRANSACTION_FIELDS, text_schema)
-from propledger.session import fresh_path
+                                TRANSACTION_FIELDS)
 from propledger.sources import pages as pg
 from propledger.sources.raw import read_or_empty
 
@@ -124,127 +121,51 @@ def contact_stream_append(spark: SparkSession, responses_path: str, contacts_dir
 
 # -------------------------------------------------------- landed pages
 
-PAGE_STATE = ["feed", "request_key", "page", "page_id", "fetched_at", "n_records", "body"]
+_PAGES = {"feed": "string", "request_key": "string", "page": "int", "page_id": "long",
+          "fetched_at": "timestamp", "n_records": "int", "copy": "long", BATCH: "long"}
+_ROWS = {c: "string" for c in ("feed", *TRANSACTION_FIELDS, STAMP)} | {"copy": "long", BATCH: "long"}
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 def incremental_append(spark: SparkSession, pages_path: str, raw_dir: str,
                        quarantine_dir: str, state_dir: str, checkpoint: str,
-                       buckets: int = 64, page_size: int = pg.PAGE_SIZE,
-                       max_files: int | None = None, complete: bool = False) -> DataFrame:
+                       page_size: int = pg.PAGE_SIZE, max_files: int | None = None) -> DataFrame:
     """Landed transaction pages arriving as files -> raw feed rows, exactly once.
 
-    The page state keeps the latest readable copy of every page, bucketed by
-    request. A page is written out once every earlier page of its request is
-    present and full, so the stop-at-first-short-page rule can no longer drop
-    it; pages after a short page are never written. A log of written pages
-    keeps a page from being written twice, and a written page keeps only its
-    metadata in the state, so the state does not grow with the page bodies.
-    Each micro-batch reads and rewrites only the buckets of the requests it
-    touches. ``complete`` says that no earlier page can come any more: pages that still
-    wait for one are then written too.
+    Each micro-batch appends the records of its readable pages and notes the pages' numbers
+    and sizes. A later page can change which records count: a good copy can follow a bad one,
+    and a short page can turn up late. So this is decided on reading, by the notes alone, and
+    nothing written is ever changed. A batch that is repeated after a crash replaces its own
+    folders; without its notes, none of its records counts.
     """
     stream = file_stream(spark, pages_path, LANDED_PAGES_SCHEMA, max_files)
-    pages_state, emitted_log = f"{state_dir}/pages", f"{state_dir}/emitted"
-
-    def bucket(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("feed", "request_key"),
-                                              F.lit(buckets)).cast("int"))
 
     def process(df: DataFrame, batch_id: int) -> None:
-        work = fresh_path(f"{state_dir}/work", f"b{batch_id}")
-        tx = df.where(F.col("feed").isin(list(FEEDS)))
-        classified = pg.classify(tx, TRANSACTION_FIELDS)
-        _append_partition(pg.rejects(classified), quarantine_dir, batch_id)
-        fresh = bucket(classified.where(F.col("status") == "ok").select(*PAGE_STATE))
-        fresh.write.mode("errorifexists").parquet(f"{work}/fresh")
-        fresh = spark.read.parquet(f"{work}/fresh")
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        previous = _read_or_none(spark, pages_state)
-        candidates = fresh if previous is None else fresh.unionByName(
-            previous.where(F.col("bucket").isin(touched)).select(*fresh.columns))
-        latest = keep_one(candidates, ["feed", "request_key", "page"],
-                          [F.col("fetched_at").desc_nulls_last(),
-                           F.col("page_id").desc_nulls_last()])
-        latest.write.mode("errorifexists").parquet(f"{work}/state")
-        latest = spark.read.parquet(f"{work}/state")
-        full = latest.where(F.col("n_records") >= page_size).select(
-            "feed", "request_key", "page")
-        starts = latest.select("feed", "request_key").distinct().withColumn("page", F.lit(1))
-        gaps = (starts.unionByName(full.withColumn("page", F.col("page") + 1))
-                .join(full, ["feed", "request_key", "page"], "left_anti")
-                .groupBy("feed", "request_key").agg(F.min("page").alias("__gap")))
-        ready = latest.join(gaps, ["feed", "request_key"]).where(F.col("page") <= F.col("__gap"))
-        page_key = ["feed", "request_key", "page"]
-        done = _read_or_none(spark, emitted_log)
-        if done is not None:
-            done = done.where(F.col("bucket").isin(touched) & (F.col(BATCH) != batch_id))
-            ready = ready.join(done.select(*page_key), page_key, "left_anti")
-        ready.write.mode("errorifexists").parquet(f"{work}/ready")
-        ready = spark.read.parquet(f"{work}/ready")
-        _append_partition(_feed_rows(ready), raw_dir, batch_id, ("feed",))
-        _append_partition(ready.select(*page_key, "bucket"), emitted_log, batch_id)
-        # Pages written by earlier batches keep only what the stop rule needs.
-        # Pages of this batch keep their bodies until the next batch, so a
-        # replay of this batch can write the same rows again.
-        slim = latest
-        if done is not None:
-            written = done.select(*page_key).distinct().withColumn("__written", F.lit(True))
-            slim = (latest.join(written, page_key, "left")
-                          .withColumn("body", F.when(F.col("__written"), F.lit(None))
-                                      .otherwise(F.col("body")))
-                          .drop("__written"))
-        (slim.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(pages_state))
+        wanted = df.where(F.col("feed").isin(list(FEEDS)))
+        parsed = materialize(pg.classify(wanted, TRANSACTION_FIELDS).drop("body").withColumn(
+            "copy", F.monotonically_increasing_id()), "parsed-pages")
+        _append_partition(pg.rejects(parsed), quarantine_dir, batch_id)
+        readable = parsed.where(F.col("status") == "ok")
+        records = pg.explode_records(readable, TRANSACTION_FIELDS, ("feed", "request_key", "copy"))
+        rows = with_write_time_stamp(records.select(
+            "feed", *[f for f in TRANSACTION_FIELDS if f != KEY], F.col("request_key").alias(KEY),
+            "copy"))
+        _append_partition(rows, raw_dir, batch_id, ("feed",))
+        _append_partition(readable.select(*[c for c in _PAGES if c != BATCH]), state_dir,
+                          batch_id)
 
     _run(stream, process, checkpoint)
-    if complete:
-        _release_held_pages(spark, pages_state, emitted_log, raw_dir, page_size)
-    return read_or_empty(spark, raw_dir, text_schema("feed", *TRANSACTION_FIELDS, STAMP))
+    return read_appended_rows(spark, raw_dir, state_dir, page_size)
 
 
-def _release_held_pages(spark: SparkSession, pages_state: str, emitted_log: str, raw_dir: str,
-                        page_size: int) -> None:
-    """Write the pages that waited for an earlier page which never came.
-
-    By the batch rule they count, up to the first short page of their request. Each
-    closing has a negative batch number of its own, taken from the log that it ends with,
-    so one that was broken off is replaced when it is run again.
-    """
-    pages, log = _read_or_none(spark, pages_state), _read_or_none(spark, emitted_log)
-    if pages is None:
-        return
-    key = ["feed", "request_key", "page"]
-    number = -1
-    held = pages
-    if log is not None:
-        number = min(log.agg(F.min(BATCH)).first()[0] or 0, 0) - 1
-        held = pages.join(log.select(*key), key, "left_anti")
-    stops = (pages.where(F.col("n_records") < page_size).groupBy("feed", "request_key")
-                  .agg(F.min("page").alias("__stop")))
-    held = materialize(held.join(stops, ["feed", "request_key"], "left")
-                           .where(F.col("__stop").isNull() | (F.col("page") <= F.col("__stop")))
-                           .select(*key, "bucket", "body"), "held-pages")
-    if held.limit(1).count():
-        _append_partition(_feed_rows(held), raw_dir, number, ("feed",))
-        _append_partition(held.select(*key, "bucket"), emitted_log, number)
-
-
-def _feed_rows(pages: DataFrame) -> DataFrame:
-    """Stamped raw rows of all records of ``pages``."""
-    records = pg.explode_records(
-        pg.classify(pages.select("feed", "request_key", "page", "body"), TRANSACTION_FIELDS),
-        TRANSACTION_FIELDS)
-    return with_write_time_stamp(records.select(
-        "feed", *[f for f in TRANSACTION_FIELDS if f != KEY], F.col("request_key").alias(KEY)))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None if nothing has been written yet; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+def read_appended_rows(spark: SparkSession, raw_dir: str, state_dir: str,
+                       page_size: int = pg.PAGE_SIZE) -> DataFrame:
+    """The raw feed rows that count, given all pages that have arrived so far."""
+    pages = read_or_empty(spark, state_dir, _ddl(_PAGES))
+    chosen = materialize(pg.counting_pages(pages, page_size).select("copy", BATCH), "chosen-pages")
+    return read_or_empty(spark, raw_dir, _ddl(_ROWS)).join(
+        broadcast_if_small(chosen), ["copy", BATCH], "left_semi").select(
+        "feed", *TRANSACTION_FIELDS, STAMP)

@@ -1,5 +1,6 @@
 """Jobs with reference SQL, as (name, job, sql) triples for the comparison tests."""
 
+from propledger.plans import activity_jobs as aj
 from propledger.plans import build_jobs as bj
 from propledger.plans import ingest_jobs as ij
 from propledger.plans import model_jobs as mj
@@ -18,13 +19,14 @@ MODELS = _pairs(mj, [
     "fact_transactions", "mart_transactions", "mart_latest_contact", "mart_unique_districts",
     "mart_both_options", "sentinel_join", "union_by_name", "union_distinct"])
 
-BUILDS = _pairs(bj, ["model_build", "publish_layers", "fact_incremental_merge"])
+BUILDS = _pairs(bj, ["model_build", "publish_layers", "fact_incremental_merge", "first_load",
+                     "model_tests"])
 
 INGEST = _pairs(ij, [
     "raw_scan_job", "lookup_load", "page_flatten", "page_rejects", "tag_and_route",
     "first_match", "crawl_frontier", "resume_keys", "request_plan", "cursor_batches",
-    "next_cursor", "page_coverage", "transaction_ingest", "contact_ingest", "directory_snapshot", "audit_stamp",
-    "write_modes"])
+    "next_cursor", "page_coverage", "transaction_ingest", "contact_ingest", "directory_snapshot",
+    "audit_stamp", "write_modes", "record_fields", "failed_fetches", "recrawl_order", "crawl_backfill"])
 
 REPORTS = _pairs(rj, [
     "agent_transaction_counts", "agency_transaction_counts", "region_month_counts",
@@ -38,8 +40,11 @@ REPORTS = _pairs(rj, [
     "feed_quality_report", "registration_number_check", "type_check", "approx_top_agents",
     "agency_moves", "reporting_lag", "agency_flows"])
 
+ACTIVITY = _pairs(aj, ["agent_versions", "agency_at_deal", "activity_cube", "agent_cohorts",
+                       "agent_profiles"])
+
 STREAMS = [("stream_feed_counts", sj.stream_feed_counts, sj.STREAM_FEED_COUNTS_SQL),
            ("stream_dedup_transactions", sj.stream_dedup_transactions,
             mj.FACT_TRANSACTIONS_SQL)]
 
-ALL = MODELS + BUILDS + INGEST + REPORTS + STREAMS
+ALL = MODELS + BUILDS + INGEST + REPORTS + ACTIVITY + STREAMS

@@ -202,21 +202,82 @@ def test_models_can_be_built_on_what_ingest_wrote(spark, data_root, tmp_path):
     assert spark.read.parquet(paths["mart_transactions"]).count() > 0
 
 
-def test_page_stream_over_many_micro_batches_keeps_state_slim(spark, data_root, tmp_path):
-    base = _base(data_root)
-    pages = read_landed_pages(spark, base)
-    src = str(tmp_path / "pages")
-    pages.repartitionByRange(5, "fetched_at").write.parquet(src)
-    state = str(tmp_path / "state")
-    got = sj.incremental_append(spark, src, str(tmp_path / "raw"), str(tmp_path / "q"), state,
-                                str(tmp_path / "ckpt"), buckets=4, max_files=1)
+def test_page_stream_gives_the_same_rows_for_any_split(spark, data_root, tmp_path):
+    pages = read_landed_pages(spark, _base(data_root))
     want = pg.tag_with_request(pg.page_flatten(pages))
+    src = str(tmp_path / "pages")
+    # Good copies, bad copies and neighbouring pages arrive in any order, some pages twice.
+    again = pages.where(F.col("page_id") % 7 == 0)
+    pages.unionByName(again).repartition(6, F.xxhash64("page_id", F.rand(3))).write.parquet(src)
+    got = sj.incremental_append(spark, src, str(tmp_path / "raw"), str(tmp_path / "q"),
+                                str(tmp_path / "state"), str(tmp_path / "ckpt"), max_files=1)
     got = got.drop("_accessed_at_utc")
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
-    batches = spark.read.parquet(str(tmp_path / "raw")).select("batch_id").distinct().count()
-    assert batches > 1
-    kept_bodies = spark.read.parquet(f"{state}/pages").where(F.col("body").isNotNull()).count()
-    assert kept_bodies < pages.count()
+    assert spark.read.parquet(str(tmp_path / "state")).select("batch_id").distinct().count() == 6
+
+
+def test_page_stream_takes_a_late_good_copy_and_a_late_short_page(spark, tmp_path):
+    src, work = str(tmp_path / "pages"), [str(tmp_path / x) for x in ("raw", "q", "state", "ckpt")]
+    empty = (1, "hdb_rental", "R1", 1, "{}", dt.datetime(2025, 1, 1))
+
+    def arrive(*pages):
+        spark.createDataFrame(pages, LANDED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        return sorted(r["id"] for r in sj.incremental_append(spark, src, *work, page_size=3).collect())
+
+    assert arrive(empty) == []
+    assert arrive(_page(2, "R1", 3)) == ["R1-0", "R1-1", "R1-2"]
+    assert arrive(_page(4, "R1", 1, page=3)) == ["R1-0", "R1-0", "R1-1", "R1-2"]
+    assert arrive(_page(3, "R1", 2, page=2)) == ["R1-0", "R1-0", "R1-1", "R1-1", "R1-2"]
+
+
+def test_page_stream_repeats_a_batch_that_crashed(spark, tmp_path, monkeypatch):
+    src, work = str(tmp_path / "pages"), [str(tmp_path / x) for x in ("raw", "q", "state", "ckpt")]
+    spark.createDataFrame([_page(i, f"R{i}", 2) for i in range(4)], LANDED_PAGES_SCHEMA).write.parquet(src)
+    write = sj._append_partition
+
+    def crash(df, path, *args):
+        if path == work[2]:
+            raise RuntimeError("crash before the pages are noted")
+        write(df, path, *args)
+
+    monkeypatch.setattr(sj, "_append_partition", crash)
+    with pytest.raises(Exception, match="crash before"):
+        sj.incremental_append(spark, src, *work)
+    assert sj.read_appended_rows(spark, work[0], work[2]).count() == 0
+    monkeypatch.setattr(sj, "_append_partition", write)
+    for _ in range(2):
+        assert sj.incremental_append(spark, src, *work).count() == 8
+
+
+def test_backfill_appends_each_day_once(spark, tmp_path, monkeypatch):
+    raw, bad = str(tmp_path / "raw"), str(tmp_path / "q")
+
+    def day(n, page):
+        return (*page[:5], dt.datetime(2025, 1, n, 12, page[0]))
+
+    pages = [day(1, _page(1, "R1", 2)), day(1, _page(2, "R1", 2)), day(1, _page(3, "R2", 1, "private_sale")),
+             day(2, _page(4, "R1", 2)), (5, "hdb_rental", "R3", 1, "<html>", dt.datetime(2025, 1, 3)),
+             (6, "directory", "A", 1, "{}", dt.datetime(2025, 1, 4))]
+    first, everything = (spark.createDataFrame(p, LANDED_PAGES_SCHEMA) for p in (pages[:3], pages))
+    stamps = ["2025-01-01 00:00:00 "] * 3
+    assert sorted(r[-1] for r in ing.backfill_crawls(spark, first, raw, bad).collect()) == stamps
+    replace = ing._replace_runs
+
+    def crash(rows, path):
+        if "private_sale" in path:
+            raise RuntimeError("crash between two tables")
+        replace(rows, path)
+
+    monkeypatch.setattr(ing, "_replace_runs", crash)
+    with pytest.raises(RuntimeError):
+        ing.backfill_crawls(spark, everything, raw, bad)
+    monkeypatch.setattr(ing, "_replace_runs", replace)
+    for _ in range(2):
+        rows = ing.backfill_crawls(spark, everything, raw, bad).collect()
+        assert sorted(r[-1] for r in rows) == stamps + ["2025-01-02 00:00:00 "] * 2
+    assert sorted(map(tuple, spark.read.parquet(f"{raw}/runs/crawls").collect())) == [
+        ("2025-01-01", 3, 0, 3), ("2025-01-02", 1, 0, 2), ("2025-01-03", 1, 1, 0)]
+    assert [r["reason"] for r in spark.read.parquet(bad).collect()] == ["not_json"]
 
 
 def test_model_build_twice_gives_the_same_tables(spark, data_root, tmp_path):
