@@ -2,10 +2,10 @@
 
 Three patterns find secrets by form. The rest are candidate strings: long runs of key
 characters with a digit or with letters of both cases. An allow list names parts that are
-no secrets; they are cut out, and what remains of a candidate is tested. A window slides over each candidate, and the
-Shannon entropy of the characters in it is kept up from running counts: a step adds one
-character and removes one, and changes only their two terms of the sum. A candidate is
-reported if its highest entropy reaches the limit of its character class.
+no secrets; they are cut out, and what remains of a candidate is tested. A window slides over
+each candidate, and the Shannon entropy of the characters in it is kept up from running
+counts: a step adds one character and removes one, and changes only their two terms of the
+sum. A candidate is reported if its highest entropy reaches the limit of its character class.
 
 Everything is built from DataFrame functions; each text is worked on in its own row.
 """
@@ -13,6 +13,7 @@ Everything is built from DataFrame functions; each text is worked on in its own
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,38 @@ _REMAINS = rf"{ALLOWED_PARTS}|((?:(?!{ALLOWED_PARTS}).)+)"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
 
 
+#: Array elements that are folded before their results are put away.
+_CHUNK = 256
+
+
+def _fold_spans(items: Column, start: Column, step: Callable[[Column, Column], tuple]) -> Column:
+    """Spans collected while going through ``items`` with a running state.
+
+    ``step(state, item)`` gives the next state, a span, and whether the span counts. Adding to
+    an array copies it. So spans are collected in chunks, and time grows with their number.
+    """
+    none = F.array().cast(_SPANS)
+
+    def one(so_far: Column, item: Column) -> Column:
+        state, span, counts = step(so_far["state"], item)
+        return F.struct(state.alias("state"), F.when(
+            counts, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"))
+
+    def fold(whole: Column) -> Column:
+        def chunk(parts: Column, i: Column) -> Column:
+            state = F.element_at(parts, -1)["state"]
+            return F.concat(parts, F.array(F.aggregate(
+                F.slice(whole, i * _CHUNK + 1, F.lit(_CHUNK)),
+                F.struct(state.alias("state"), none.alias("spans")), one)))
+
+        first = F.array(F.struct(start.alias("state"), none.alias("spans")))
+        chunks = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / _CHUNK).cast("int"))
+        return F.flatten(F.transform(F.aggregate(chunks, first, chunk), lambda part: part["spans"]))
+
+    # As the variable of a function, ``items`` is computed once, not once per chunk.
+    return F.get(F.transform(F.array(items), fold), F.lit(0))
+
+
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
     """Matches of ``pattern`` with their positions in characters, in text order."""
     regex = F.lit(pattern)
@@ -64,20 +97,38 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int, rank
         F.transform(F.regexp_extract_all(text, regex, F.lit(0)), lambda x: F.length(x)).alias("all"),
         F.regexp_extract_all(text, regex, F.lit(group)).alias("part"))
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
+    def step(at: Column, match: Column) -> tuple:
+        start = at + match["gap"]
         end = start + match["all"]  # NULL after the last match
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind).alias("kind"), match["part"].alias("found"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(F.length(match["part"]) >= least,
-                               F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        return F.coalesce(end, start), span, F.length(match["part"]) >= least
+
+    return F.when(text.rlike(pattern), _fold_spans(matches, F.lit(0), step)).otherwise(
+        F.array().cast(_SPANS))
 
-    none = F.array().cast(_SPANS)
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                        lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+
+def _apart_from_known(spans: Column) -> Column:
+    """The random strings among ``spans`` that no known form overlaps.
+
+    In order of their starts, a random string overlaps an earlier known form that ends after
+    its start, or else the very next span. The state keeps the string that waits for that one.
+    """
+    random = F.lit(len(KNOWN_FORMS))
+    nothing = F.lit(None).cast(_SPANS[len("array<"):-1])
+    last = F.struct(F.lit(2 ** 31 - 1).alias("start"), random.alias("rank"), F.lit(0).alias("end"),
+                    F.lit("").alias("kind"), F.lit("").alias("found"))
+
+    def step(state: Column, span: Column) -> tuple:
+        waits, known = state["waits"], span["rank"] < random
+        free = ~known & (span["start"] >= state["known_to"])
+        following = F.struct(
+            F.when(known, F.greatest(state["known_to"], span["end"])).otherwise(state["known_to"])
+             .alias("known_to"), F.when(free, span).otherwise(nothing).alias("waits"))
+        return following, waits, waits.isNotNull() & (span["start"] >= waits["end"])
+
+    start = F.struct(F.lit(0).alias("known_to"), nothing.alias("waits"))
+    return _fold_spans(F.concat(F.array_sort(spans), F.array(last)), start, step)
 
 
 def window_entropy(text: Column, alphabet: str, window: int = WINDOW) -> Column:
@@ -151,11 +202,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets")
     candidates = F.flatten(F.transform(
         _matches(text, "random", _CANDIDATE, 0, WINDOW, len(KNOWN_FORMS)), _remains))
 
-    def overlaps(x: Column) -> Column:
-        return F.exists("__known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-
-    spans = F.concat("__known", F.filter("__candidates", lambda x: ~overlaps(x)
-                                         & _looks_random(x["found"])))
+    random = F.filter(_apart_from_known(F.concat("__known", "__candidates")),
+                      lambda x: _looks_random(x["found"]))
+    spans = F.concat("__known", random)
     return (docs.withColumn("__known", known).withColumn("__candidates", candidates)
                 .withColumn(name, F.transform(F.array_sort(spans), lambda x: F.struct(
                     x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
