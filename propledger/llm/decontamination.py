@@ -7,25 +7,29 @@ positions are skipped; a shift of 0 leads to the bucket of the patterns that end
 this block, and the words are then compared directly. Many stretches of text are
 searched side by side with numpy.
 
-The benchmark is read in blocks of bounded size. Each is broadcast in turn and
-searched in all documents, so a benchmark of any size works.
+The benchmark is read in blocks of bounded size. Each is broadcast in turn and searched in
+all documents before the next one is read, so a benchmark of any size works. The patterns of a
+block are places in its text; nothing is stored per window but a few numbers.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propledger.llm.arrow_text import (ALNUM, LOWER, add_text_columns, mix, utf8,
                                        word_hashes, word_spans)
+from propledger.operators.joins import broadcast_if_small, materialize
 
 #: Consecutive benchmark words that count as a leak.
 WINDOW = 10
 
 #: Characters of benchmark text that one broadcast holds.
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 
 #: Words per stretch that is searched on its own.
 STRETCH = 512
@@ -33,34 +37,70 @@ STRETCH = 512
 _FOUND = "n_words long, hits array<int>, items array<string>"
 
 
+class _Text:
+    """Words of the benchmark rows ``(item, text)`` of one block, A-Z in lower case."""
+
+    def __init__(self, rows: list):
+        self.items = [item for item, _ in rows]
+        data, offsets = utf8(pa.array([text for _, text in rows], pa.string()))
+        self.data = LOWER[data]
+        self.start, self.end, self.first = word_spans(self.data, offsets, ALNUM)
+        self.words = word_hashes(self.data, self.start, self.end)
+
+    def patterns(self, window: int) -> list[_Patterns]:
+        """Search tables over all windows, by length: an item of fewer words is one window."""
+        sizes = np.diff(self.first)
+        lengths, out = np.minimum(sizes, window), []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            rows = np.flatnonzero(lengths == length)
+            count = sizes[rows] - length + 1
+            row = np.repeat(rows, count)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            out.append(_Patterns(self, length, self.first[row] + place, row))
+        return out
+
+
 class _Patterns:
-    """Shift table, suffix buckets and words of all patterns of one length."""
-
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str]]):
-        self.length, self.texts = length, list(patterns)
-        self.items = [sorted(patterns[p]) for p in self.texts]
-        flat = b" ".join(w for p in self.texts for w in p)
-        data = np.frombuffer(flat, np.uint8)
-        start, end, _ = word_spans(data, np.array([0, len(data)]), ALNUM)
-        words = word_hashes(data, start, end).reshape(-1, length)
+    """Shift table and suffix buckets of all distinct windows of one length."""
+
+    def __init__(self, text: _Text, length: int, at: np.ndarray, row: np.ndarray):
+        self.text, self.length, self.words = text, length, text.words
+        one, two = np.zeros(len(at), np.uint64), np.ones(len(at), np.uint64)
+        for i in range(length):  # 128 bits tell windows apart
+            one = mix(one * np.uint64(3) + self.words[at + i])
+            two = mix(two * np.uint64(5) ^ self.words[at + i])
+        order = np.lexsort((two, one))
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+        self.at, self.row = at[order][new], row[order]  # a window's rows stand together
+        self.rows_from = np.append(np.flatnonzero(new), len(at))
         self.block = min(2, length)
-        bits = max(12, int(words.size).bit_length() + 3)
+        bits = max(12, int(length * len(self.at)).bit_length() + 3)
         self.drop = np.uint64(64 - bits)
         self.shift = np.full(1 << bits, length - self.block + 1, np.uint8)
         for last in range(self.block - 1, length):  # later blocks give smaller shifts
-            key = self.keys(words, last)
-            self.shift[(key >> self.drop).astype(np.int64)] = length - 1 - last
-        suffix = self.keys(words, length - 1)
-        order = np.argsort(suffix, kind="stable")
-        self.order = order
+            self.shift[(self.keys(last) >> self.drop).astype(np.int64)] = length - 1 - last
+        suffix = self.keys(length - 1)
+        self.order = np.argsort(suffix, kind="stable")
         self.suffixes, self.begin, self.count = np.unique(
-            suffix[order], return_index=True, return_counts=True)
-        self.words = words
+            suffix[self.order], return_index=True, return_counts=True)
 
-    def keys(self, words: np.ndarray, last: int) -> np.ndarray:
-        if self.block == 1:
-            return mix(words[:, last])
-        return mix(words[:, last - 1] * np.uint64(3) + words[:, last])
+    def items(self, pattern: int) -> set[str]:
+        """Ids of the items that hold a window."""
+        rows = self.row[self.rows_from[pattern]:self.rows_from[pattern + 1]].tolist()
+        return {self.text.items[r] for r in rows} - {None}
+
+    def is_at(self, pattern: int, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bool:
+        """Whether the words of ``data`` at ``start`` to ``end`` are those of the window."""
+        own = range(self.at[pattern], self.at[pattern] + self.length)
+        return all(data[a:b].tobytes() == self.text.data[self.text.start[i]:self.text.end[i]].tobytes()
+                   for i, a, b in zip(own, start, end))
+
+    def keys(self, last: int) -> np.ndarray:
+        """Hash of the block of words that ends at place ``last`` of each window."""
+        words = self.words[self.at + last]
+        return mix(words if self.block == 1
+                   else self.words[self.at + last - 1] * np.uint64(3) + words)
 
     def search(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word and pattern of every occurrence within one of the texts."""
@@ -98,29 +138,14 @@ class _Patterns:
         pattern = self.order[np.repeat(self.begin[bucket], count) + nth]
         begin = at - self.length + 1
         for i in range(self.length):
-            same = words[begin + i] == self.words[pattern, i]
+            same = words[begin + i] == self.words[self.at[pattern] + i]
             begin, pattern = begin[same], pattern[same]
         return begin, pattern
 
 
-def _windows(rows: list, window: int) -> list[_Patterns]:
-    """Search tables over the distinct windows of ``(item, text)`` rows, by length."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    for item, text in rows:
-        data = LOWER[np.frombuffer(text.encode(), np.uint8)]
-        start, end, _ = word_spans(data, np.array([0, len(data)]), ALNUM)
-        words = [data[a:b].tobytes() for a, b in zip(start, end)]
-        length = min(window, len(words))
-        for i in range(len(words) - length + 1 if length else 0):
-            same = by_length.setdefault(length, {}).setdefault(tuple(words[i:i + length]), set())
-            if item is not None:
-                same.add(item)
-    return [_Patterns(n, patterns) for n, patterns in sorted(by_length.items())]
-
-
 def _search(docs: DataFrame, rows: list, text_col: str, keep: list[str], window: int) -> DataFrame:
     def setup():
-        tables = _windows(rows, window)
+        tables = _Text(rows).patterns(window)
 
         def find(texts: pa.Array) -> list:
             data, offsets = utf8(texts)
@@ -133,12 +158,11 @@ def _search(docs: DataFrame, rows: list, text_col: str, keep: list[str], window:
                 begin, pattern = table.search(words, first)
                 text = np.searchsorted(first, begin, "right") - 1
                 for b, p, t in zip(begin.tolist(), pattern.tolist(), text.tolist()):
-                    exact = table.texts[p]  # equal hashes: now the bytes themselves
-                    if all(data[start[b + i]:end[b + i]].tobytes() == w
-                           for i, w in enumerate(exact)):
+                    till = b + table.length
+                    if table.is_at(p, data, start[b:till], end[b:till]):  # not the hashes alone
                         edge[b] += 1
-                        edge[b + table.length] -= 1
-                        items.setdefault(t, set()).update(table.items[p])
+                        edge[till] -= 1
+                        items.setdefault(t, set()).update(table.items(p))
             hit = np.cumsum(edge[:-1]) > 0
             size = np.diff(first)
             touched = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(hit)])[first]))
@@ -180,20 +204,20 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 
     # Long items are not cut; a block holds about ``block_chars`` whatever their number.
     block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    parts = []
-    for b in range(blocks):
-        rows = [tuple(r) for r in items.where(block == b).collect()]
-        part = _search(docs.withColumn("__text_key", F.xxhash64(text_col)), rows, text_col,
-                       [*keep, "__text_key"], window)
-        parts.append(part.withColumn("__block", F.lit(b)))
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    merged = whole.groupBy(*keep, "__text_key").agg(
-        F.first("n_words").alias("n_words"), F.size(
-            F.array_distinct(F.flatten(F.collect_set("hits")))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        F.sum((F.col("__block") == 0).cast("int")).alias("__rows"))
-    return (merged.withColumn("__row", F.explode(F.sequence(F.lit(1), F.col("__rows").cast("int"))))
-                  .select(*keep, "n_words", "items", "n_hit"))
-
+    key = F.sha2(F.col(f"`{text_col}`").cast("string"), 256)
+    found = [materialize(
+        _search(docs.select(key.alias("__of"), F.col(f"`{text_col}`").alias("__text")),
+                [tuple(r) for r in items.where(block == b).collect()], "__text", ["__of"], window)
+        .where(F.size("hits") > 0).drop("n_words").distinct(), "benchmark-hits") for b in range(blocks)]
+
+    def merged(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(name)))
+
+    by_text = materialize(reduce(DataFrame.unionByName, found).groupBy("__of").agg(
+        F.size(merged("hits")).cast("long").alias("__hits"), F.array_sort(merged("items")).alias("__items")),
+        "benchmark-texts")
+    counted = _search(docs.withColumn("__key", key), [], text_col, [*keep, "__key"], window)
+    return counted.join(broadcast_if_small(by_text), F.col("__key") == F.col("__of"), "left").select(
+        *[F.col(f"`{c}`") for c in keep], "n_words",
+        F.coalesce("__items", "items").alias("items"),
+        F.coalesce("__hits", F.lit(0)).cast("long").alias("n_hit"))
