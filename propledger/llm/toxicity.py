@@ -23,10 +23,10 @@ BITS = 22
 LEARN_FROM, PER_TASK = 24_000, 12_000
 
 #: Passes over the labelled documents.
-EPOCHS = 4
+EPOCHS = 2
 
 #: Step size, its offset, and the L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 2.0, 1.0, 4.0, 0.1
+ALPHA, BETA, L1, L2 = 4.0, 1.0, 4.0, 0.1
 
 #: Words between the two of a pair.
 SKIPS = (0, 1, 2)
@@ -87,18 +87,28 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     # ``chosen`` has about ``learn_from`` rows at most, whatever the number of labels.
     examples = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(
         F.pmod(F.xxhash64("__id", F.lit(1)), F.lit(tasks)).cast("int").alias("__task"),
-        "__id", "__label", F.coalesce(text_col, F.lit("")).alias("__text"))
+        "__id", "__label", F.col(text_col).alias("__text"))
 
-    def learn(table: pa.Table) -> pa.Table:
-        table = table.sort_by("__id")  # the same order in every run
-        xs = []
-        for batch in table.to_batches(max_chunksize=200):
-            x, owner = features(batch.column("__text"))
+    def setup():
+        def distinct_features(texts: pa.Array) -> list:
+            x, owner = features(texts)
             order = np.argsort(owner, kind="stable")
-            ends = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
-            x = x[order].astype(np.int32)  # half the memory of what is indexed with
-            xs += [distinct(np.append(x[a:b], 0)) for a, b in zip(ends[:-1], ends[1:])]
-        used, weights = train(xs, table["__label"].to_numpy())
+            x, ends = x[order].astype(np.int32), np.searchsorted(owner[order], np.arange(len(texts) + 1))
+            each = [distinct(np.append(x[a:b], 0)) for a, b in zip(ends[:-1], ends[1:])]
+            return [pa.ListArray.from_arrays(
+                np.cumsum([0, *map(len, each)]).astype(np.int32),
+                np.concatenate(each).astype(np.int32) if each else np.zeros(0, np.int32))]
+        return distinct_features
+
+    examples = add_text_columns(examples, "__features array<int>", setup, "__text",
+                                ["__task", "__id", "__label"])
+
+    def learn(table: pa.Table) -> pa.Table:
+        table = table.sort_by("__id").combine_chunks()  # the same order in every run
+        xs = table["__features"].combine_chunks()
+        values, ends = xs.values.to_numpy(), xs.offsets.to_numpy()
+        used, weights = train([values[a:b] for a, b in zip(ends[:-1], ends[1:])],
+                              table["__label"].to_numpy())
         return pa.table({"feature": used, "weight": weights})
 
     rows = (examples.groupBy("__task").applyInArrow(learn, "feature long, weight double")
