@@ -8,6 +8,7 @@ from propledger.plans import build as b
 from propledger.plans import incremental as inc
 from propledger.plans.ingest_jobs import FIRST_LOAD_RAW, LOAD_STAMP
 from propledger.plans.inputs import load_inputs
+from propledger.plans.mart_changes import mart_changes as changes_of_mart
 from propledger.plans.model_checks import KEYS, REFERENCES, SCOPE, check_models
 from propledger.plans.model_jobs import MART_TRANSACTIONS_SQL, MODEL_CTES
 from propledger.session import scratch_dir
@@ -57,6 +58,10 @@ def model_tests(spark: SparkSession, base_dir: str) -> DataFrame:
                         f"{work}/failures")
 
 
+def mart_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes_of_mart(load_inputs(spark, base_dir))
+
+
 MODEL_BUILD_SQL = MART_TRANSACTIONS_SQL
 
 FACT_INCREMENTAL_MERGE_SQL = MODEL_CTES + "SELECT * FROM fact"

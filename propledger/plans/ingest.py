@@ -13,7 +13,7 @@ jobs over those landed rows:
 * commit in batches, each recorded once its rows are stored, and publish the run to
   the raw tables when all are.
 
-A run is named by its load stamp. Its batches and its record of them lie under
+A run is named by its load stamp, unless it is given a name. Its batches and its record of them lie under
 ``<raw folder>/runs/<run>``, apart from the raw tables, so a later run appends all its
 rows, while the same run, started again after a crash, goes on after its last committed
 key. A raw table is a folder ``<table>.parquet`` with one sub-folder per run.
@@ -34,7 +34,6 @@ from propledger.functions.columns import STAMP_FORMAT
 from propledger.operators.joins import broadcast_if_small, materialize
 from propledger.operators.ranking import global_position
 from propledger.schemas import FEED_COLUMNS, FEEDS, RAW_SCHEMAS, STAMP, TRANSACTION_FIELDS
-from propledger.session import fresh_path
 from propledger.sources import pages as pg
 from propledger.sources.raw import read_or_empty, read_raw, table_path
 
@@ -132,9 +131,9 @@ def tagged_transaction_records(pages: DataFrame, page_size: int = pg.PAGE_SIZE)
     return pg.tag_with_request(pg.page_flatten(pages, page_size))
 
 
-def run_name(stamp: str) -> str:
-    """Folder name of the run that writes rows with this load stamp."""
-    return re.sub("[^0-9A-Za-z]+", "-", stamp.strip())
+def run_name(name: str) -> str:
+    """Folder name of a run, from its load stamp or the name it was given."""
+    return re.sub("[^0-9A-Za-z]+", "-", name.strip())
 
 
 def last_committed(spark: SparkSession, run_dir: str) -> str | None:
@@ -146,38 +145,41 @@ def _commit_batches(spark: SparkSession, rows: DataFrame, batches: DataFrame, af
                     run_dir: str) -> DataFrame:
     """Store ``rows`` batch by batch (column ``through``), in order; returns all of the run.
 
-    A batch is named by the key it starts after, and that is the last committed one. So
-    a batch that a crash left half written is replaced, also if it ends elsewhere now.
+    One job stores up to :data:`BATCHES_PER_JOB` batches in a folder, which is named by the key
+    it starts after, and that is the last committed one. So a folder that a crash left half
+    written is replaced, also if it ends elsewhere now.
     """
-    staged_path = fresh_path(f"{run_dir}/staged", "rows")
-    # Whole batches in few files, with a large batch still spread over several tasks.
-    (rows.repartitionByRange("through", F.xxhash64(*[F.col(c) for c in rows.columns]))
-         .write.mode("errorifexists").partitionBy("through").parquet(staged_path))
-    staged = spark.read.schema(rows.schema).parquet(staged_path)
     stored = rows.drop("through").schema
-    # One key per batch (one for a hundred agents): the loop is the sequence of commits.
-    for (through,) in batches.select("through").distinct().orderBy("through").collect():
+    # One key per batch (one for a hundred agents).
+    ends = [r[0] for r in batches.select("through").distinct().orderBy("through").collect()]
+    for i in range(0, len(ends), BATCHES_PER_JOB):
+        group = ends[i:i + BATCHES_PER_JOB]
         name = "start" if after is None else "after-" + quote(after, safe="")
-        (staged.where(F.col("through") == F.lit(through)).drop("through")
-               .write.mode("overwrite").parquet(f"{run_dir}/rows/batch={name}"))
-        spark.createDataFrame([(through,)], _DONE).coalesce(1).write.mode("append").parquet(
-            f"{run_dir}/done")
-        after = through
+        (rows.where(F.col("through").between(group[0], group[-1])).drop("through")
+             .write.mode("overwrite").parquet(f"{run_dir}/rows/batch={name}"))
+        spark.createDataFrame([(through,) for through in group], _DONE).coalesce(1).write.mode(
+            "append").parquet(f"{run_dir}/done")
+        after = group[-1]
     return read_or_empty(spark, f"{run_dir}/rows", stored)
 
 
+#: Batches that one job stores. A crash costs at most the work of one job.
+BATCHES_PER_JOB = 1000
+
 _DONE = StructType([StructField("through", StringType())])
 
 
 def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame,
                         cursor: str | None, stamp: str, raw_dir: str, quarantine_dir: str,
-                        keys_per_commit: int = 100, page_size: int = pg.PAGE_SIZE) -> DataFrame:
+                        keys_per_commit: int = 100, page_size: int = pg.PAGE_SIZE,
+                        run: str | None = None) -> DataFrame:
     """Landed pages of the pending agents -> stamped rows appended to the feeds' raw tables.
 
     One distributed pass flattens the pages of every key that the run has not committed
-    yet; then each batch of keys is committed in turn. Returns the rows of all runs.
+    yet; then the batches of keys are committed in order. ``run`` tells runs with the same
+    stamp apart. Returns the rows of all runs.
     """
-    run = run_name(stamp)
+    run = run_name(run or stamp)
     run_dir = f"{raw_dir}/runs/transactions-{run}"
     after = last_committed(spark, run_dir)
     resume = cursor if after is None else after if cursor is None else max(cursor, after)
@@ -271,13 +273,15 @@ def contact_rows(responses: DataFrame, stamp: str | None) -> DataFrame:
 
 
 def ingest_contacts(spark: SparkSession, responses: DataFrame, stamp: str, raw_dir: str,
-                    quarantine_dir: str, lookups_per_commit: int = 1000) -> DataFrame:
+                    quarantine_dir: str, lookups_per_commit: int = 1000,
+                    run: str | None = None) -> DataFrame:
     """Contact-lookup answers -> stamped rows appended to the contact table.
 
     Lookups are committed in the order of their answers (fetch time, then number); the
-    last, short batch is committed too. Returns the rows of all runs.
+    last, short batch is committed too. ``run`` tells runs with the same stamp apart. Returns
+    the rows of all runs.
     """
-    run = run_name(stamp)
+    run = run_name(run or stamp)
     run_dir = f"{raw_dir}/runs/contacts-{run}"
     after = last_committed(spark, run_dir)
     place = F.concat(F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" "),

@@ -138,6 +138,9 @@ def test_transaction_ingest_appends_each_run_once(spark, tmp_path):
     assert _ids(run("2025-01-01 00:00:00 ")) == once
     assert _ids(run("2025-01-01 00:00:00 ")) == once  # the same run again
     assert _ids(run("2025-01-02 00:00:00 ")) == sorted(2 * once)  # a second crawl
+    third = ing.ingest_transactions(spark, *_crawl(spark, keys), None, "2025-01-02 00:00:00 ", *folders,
+                                    run="another crawl in the same second")
+    assert _ids(third) == sorted(3 * once)
 
 
 def test_transaction_ingest_resumes_after_a_crash_with_a_grown_directory(
@@ -155,6 +158,7 @@ def test_transaction_ingest_resumes_after_a_crash_with_a_grown_directory(
         return create(rows, schema, *rest, **kw)
 
     monkeypatch.setattr(spark, "createDataFrame", fail_at_the_second_record)
+    monkeypatch.setattr(ing, "BATCHES_PER_JOB", 1)
     with pytest.raises(RuntimeError):
         ing.ingest_transactions(spark, *_crawl(spark, keys), None, *args, keys_per_commit=3)
     monkeypatch.undo()
