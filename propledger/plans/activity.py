@@ -45,7 +45,8 @@ def agent_cohorts(latest_agents: DataFrame, fact: DataFrame) -> DataFrame:
     agents = latest_agents.select(F.col(AGENT).alias("__agent"), F.year(
         "agent_registration_validity_from").alias("cohort")).where(F.col("cohort").isNotNull())
     deals = materialize(fact.where(F.col("transaction_date").isNotNull()).groupBy(
-        AGENT, F.year("transaction_date").alias("year")).agg(F.count(F.lit(1)).alias("n")), "agent-years")
+        AGENT, F.year("transaction_date").alias("year")).agg(F.count(F.lit(1)).alias("n")),
+        "agent-years")
     first, last = deals.agg(F.min("year"), F.max("year")).first()
     start = F.greatest("cohort", F.lit(first))
     calendar = (agents.groupBy("cohort").agg(F.count(F.lit(1)).alias("agents"))
@@ -88,8 +89,9 @@ def agent_profiles(latest_agents: DataFrame, latest_contacts: DataFrame, fact: D
         Window.unboundedPreceding, -1)
     ranks = (profiles.where(F.col(licence).isNotNull()).groupBy(licence, "transactions")
                      .agg(F.count(F.lit(1)).alias("__n"))
-                     .select(licence, "transactions", (1 + F.coalesce(F.sum("__n").over(more), F.lit(0)))
-                             .cast("long").alias("agency_rank")))
+                     .select(licence, "transactions",
+                             (1 + F.coalesce(F.sum("__n").over(more), F.lit(0))).cast("long")
+                             .alias("agency_rank")))
     return profiles.join(ranks, [licence, "transactions"], "left").select(
         AGENT, "agent_name", licence, "agency_name", "agent_mobile_number", "transactions",
         "last_transaction_date", "main_region", "agency_rank")

@@ -13,10 +13,10 @@ jobs over those landed rows:
 * commit in batches, each recorded once its rows are stored, and publish the run to
   the raw tables when all are.
 
-A run is named by its load stamp, unless it is given a name. Its batches and its record of them lie under
-``<raw folder>/runs/<run>``, apart from the raw tables, so a later run appends all its
-rows, while the same run, started again after a crash, goes on after its last committed
-key. A raw table is a folder ``<table>.parquet`` with one sub-folder per run.
+A run is named by its load stamp, unless it is given a name. Its batches and its record of
+them lie under ``<raw folder>/runs/<run>``, apart from the raw tables, so a later run appends
+all its rows, while the same run, started again after a crash, goes on after its last
+committed key. A raw table is a folder ``<table>.parquet`` with one sub-folder per run.
 """
 
 from __future__ import annotations
@@ -207,7 +207,8 @@ def ingest_transactions(spark: SparkSession, pages: DataFrame, agents: DataFrame
 
 def read_feed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All rows of the four raw feed tables with their ``feed``, in one column order."""
-    feeds = [read_or_empty(spark, table_path(raw_dir, feed), RAW_SCHEMAS[feed]).withColumn("feed", F.lit(feed)) for feed in FEEDS]
+    feeds = [read_or_empty(spark, table_path(raw_dir, feed), RAW_SCHEMAS[feed])
+             .withColumn("feed", F.lit(feed)) for feed in FEEDS]
     whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
     return whole.select("feed", *TRANSACTION_FIELDS, STAMP)
 
@@ -243,12 +244,14 @@ def backfill_crawls(spark: SparkSession, pages: DataFrame, raw_dir: str, quarant
     rows = records.drop(KEY).withColumnRenamed("request_key", KEY).withColumn(
         STAMP, F.concat("crawl", F.lit(" 00:00:00 ")))
     for feed, columns in FEED_COLUMNS.items():
-        _replace_runs(rows.where(F.col("feed") == feed).select(*columns, run), table_path(raw_dir, feed))
+        _replace_runs(rows.where(F.col("feed") == feed).select(*columns, run),
+                      table_path(raw_dir, feed))
     kept = chosen.groupBy("crawl").agg(F.sum("n_records").alias("records"))
     (parsed.groupBy("crawl").agg(F.count(F.lit(1)).alias("pages"),
                                  F.count_if(F.col("status") != "ok").alias("rejected"))
            .join(kept, "crawl", "left")
-           .select("crawl", "pages", "rejected", F.coalesce("records", F.lit(0).cast("long")).alias("records"))
+           .select("crawl", "pages", "rejected",
+                   F.coalesce("records", F.lit(0).cast("long")).alias("records"))
            .coalesce(1).write.mode("append").parquet(log))
     return read_feed_rows(spark, raw_dir)
 

@@ -269,13 +269,6 @@ SELECT feed, {_fields(_TAGGED)}, split_part(request_key, '|', 1) AS registration
   split_part(request_key, '|', 2) || ' 00:00:00 ' AS _accessed_at_utc FROM records
 """
 
-#: The six raw tables as landed answers alone give them.
-FIRST_LOAD_RAW = f"""
-agents AS ({DIRECTORY_SNAPSHOT_SQL}),
-landed AS ({TAG_AND_ROUTE_SQL}),
-""" + ",\n".join(f"{feed} AS (SELECT *, '{LOAD_STAMP}' AS _accessed_at_utc FROM landed WHERE feed = '{feed}')"
-                 for feed in FEEDS)
-
 _FIRST = """
 SELECT lookup_key, fetched_at,
   json_extract_string(body, '$.data[0].id') AS id,
@@ -292,7 +285,12 @@ SELECT lookup_key AS mobile_number, id, registration_number, name,
   '{LOAD_STAMP}' AS _accessed_at_utc FROM ({FIRST_MATCH_SQL})
 """
 
-FIRST_LOAD_RAW += f",\nmobile_numbers AS ({CONTACT_INGEST_SQL})"
+#: The six raw tables as landed answers alone give them.
+FIRST_LOAD_RAW = ",\n".join([
+    f"agents AS ({DIRECTORY_SNAPSHOT_SQL})", f"mobile_numbers AS ({CONTACT_INGEST_SQL})",
+    f"landed AS ({TAG_AND_ROUTE_SQL})",
+    *[f"{feed} AS (SELECT *, '{LOAD_STAMP}' AS _accessed_at_utc FROM landed WHERE feed = '{feed}')"
+      for feed in FEEDS]])
 
 CRAWL_FRONTIER_SQL = f"""
 WITH classified AS (SELECT *, {_STATUS} AS status FROM landed_pages),

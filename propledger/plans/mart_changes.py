@@ -25,7 +25,8 @@ def _day(stamp: str) -> Column:
     return F.coalesce(F.substring(F.col(stamp).cast("string"), 1, 10), F.lit(FIRST)).alias(_FROM)
 
 
-def _left_join_in_time(left: DataFrame, right: DataFrame, left_key: Column, right_key: str) -> DataFrame:
+def _left_join_in_time(left: DataFrame, right: DataFrame, left_key: Column,
+                       right_key: str) -> DataFrame:
     """Left join of rows that exist from one day to before another.
 
     A match exists while both of its rows do. A row of ``left`` stands alone until the first
@@ -54,7 +55,8 @@ def mart_changes(raw: RawInputs, after: str | None = None) -> DataFrame:
     leave the changes of earlier days as they are.
     """
     never = F.lit(NEVER).alias(_TO)
-    staged = materialize(m.staged_union(raw.feeds).select(*m.FACT_COLUMNS, _day(m.STAMP_OUT)), "dated-fact")
+    staged = materialize(m.staged_union(raw.feeds).select(*m.FACT_COLUMNS, _day(m.STAMP_OUT)),
+                         "dated-fact")
     contacts = m.stg_contacts(raw.mobile_numbers).select(
         F.col("agent_id").alias("__contact"), "agent_mobile_number",
         _day("mobile_number_last_updated_at"), never)
@@ -75,7 +77,8 @@ def mart_changes(raw: RawInputs, after: str | None = None) -> DataFrame:
     rows = _left_join_in_time(staged.withColumn(_TO, never), agents, F.col("agent_registration_number"),
                               "__agent")
     rows = _left_join_in_time(
-        rows, places("private", raw.districts, ["property_district_number", "property_general_location"], "d"),
+        rows, places("private", raw.districts,
+                     ["property_district_number", "property_general_location"], "d"),
         F.coalesce("property_district_number", F.lit(m.DISTRICT_SENTINEL)), "__d")
     rows = _left_join_in_time(rows, places("hdb", raw.towns, ["property_town"], "t"),
                               F.coalesce("property_town", F.lit(m.TOWN_SENTINEL)), "__t")

@@ -51,9 +51,10 @@ def check_models(spark: SparkSession, tables: dict[str, DataFrame], failures_dir
         missing = counted.join(tables[other].select(column).distinct(), column, "left_anti")
         found.append(_failing(model, column, "relationships", missing))
         tests.append((model, column, "relationships"))
-    reduce(DataFrame.unionByName, found).write.mode("overwrite").partitionBy("test").parquet(failures_dir)
-    stored = spark.read.schema("model string, column_name string, value string, rows long, test string"
-                               ).parquet(failures_dir)
+    (reduce(DataFrame.unionByName, found)
+     .write.mode("overwrite").partitionBy("test").parquet(failures_dir))
+    stored = spark.read.schema("model string, column_name string, value string, rows long, "
+                               "test string").parquet(failures_dir)
     failures = stored.groupBy(*_TEST).agg(F.sum(
         F.when(F.col("test") == "unique", 1).otherwise(F.col("rows"))).alias("__n"))
     every = spark.createDataFrame(tests, ", ".join(f"{c} string" for c in _TEST))

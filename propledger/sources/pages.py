@@ -273,9 +273,11 @@ def recrawl_order(pages: DataFrame, days: int = 365, page_size: int = PAGE_SIZE)
         F.col("id").isNotNull() & valid_date_prefix("transactionDate"))
     age = F.datediff("__day", date_prefix("transactionDate"))
     recent = (dated.join(broadcast_if_small(fetched), same).where(age.between(0, days - 1))
-                   .select(*REQUEST, "id").distinct().groupBy(*REQUEST).agg(F.count(F.lit(1)).alias("__n")))
+                   .select(*REQUEST, "id").distinct()
+                   .groupBy(*REQUEST).agg(F.count(F.lit(1)).alias("__n")))
     known = requests.join(recent, list(REQUEST), "left").select(
-        *REQUEST, "last_fetched_at", F.coalesce("__n", F.lit(0)).cast("long").alias("recent_transactions"),
+        *REQUEST, "last_fetched_at",
+        F.coalesce("__n", F.lit(0)).cast("long").alias("recent_transactions"),
         F.datediff(F.to_date(F.lit(newest)), F.to_date("last_fetched_at")).alias("days_since"))
     weight = F.col("recent_transactions") * F.col("days_since")
     placed = global_position(known.withColumn("__least", -weight), ["__least", *REQUEST])
