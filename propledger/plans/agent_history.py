@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propledger.operators.dedup import asc_first, keep_one
-from propledger.operators.joins import left_join_dimension, materialize
+from propledger.operators.joins import broadcast_if_small, left_join_dimension, materialize
 from propledger.plans.models import STAMP_OUT
 from propledger.sources.raw import read_or_empty
 
@@ -90,7 +90,7 @@ def add_load(spark: SparkSession, staged_agents: DataFrame, history: str) -> Non
     number, last = known.agg(F.coalesce(F.max("number"), F.lit(0)), F.max("stamp")).first()
     if first is not None and last is not None and first < last:
         raise LoadOrderError(f"a load of {first} comes after one of {last}")
-    new = staged_agents.join(F.broadcast(stamps), F.col(STAMP_OUT).eqNullSafe(F.col("stamp")),
+    new = staged_agents.join(broadcast_if_small(stamps), F.col(STAMP_OUT).eqNullSafe(F.col("stamp")),
                              "left_semi")
     new = materialize(_sightings(new), "sightings")
     stored = _read_opened(spark, history)
