@@ -13,13 +13,13 @@ import argparse
 import sys
 
 from propledger.plans import build as b
-from propledger.plans import build_jobs, ingest_jobs, model_jobs, report_jobs
+from propledger.plans import activity_jobs, build_jobs, ingest_jobs, model_jobs, report_jobs
 from propledger.plans.inputs import load_inputs
 from propledger.plans.models import DEFAULT_PHOTO_PREFIX
 from propledger.session import build_session
 from propledger.streaming import stream_jobs
 
-JOB_MODULES = (model_jobs, report_jobs, ingest_jobs, build_jobs, stream_jobs)
+JOB_MODULES = (model_jobs, report_jobs, ingest_jobs, build_jobs, activity_jobs, stream_jobs)
 
 
 def runnable_jobs() -> dict:

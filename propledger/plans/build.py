@@ -34,7 +34,8 @@ class LayoutError(ValueError):
     """Published folders would overlap the raw folder."""
 
 
-def _inside(child: str, parent: str) -> bool:
+def overlaps(child: str, parent: str) -> bool:
+    """Whether one folder is the other or lies inside it."""
     c, p = (x if "://" in x else os.path.abspath(x) for x in (child, parent))
     c, p = c.rstrip("/") + "/", p.rstrip("/") + "/"
     return c.startswith(p) or p.startswith(c)
@@ -43,7 +44,7 @@ def _inside(child: str, parent: str) -> bool:
 def build_all(spark: SparkSession, raw: RawInputs, out_dir: str, raw_dir: str | None = None,
               photo_prefix: str = m.DEFAULT_PHOTO_PREFIX) -> dict[str, str]:
     """Build and publish all models; return the storage path of each table."""
-    if raw_dir is not None and _inside(out_dir, raw_dir):
+    if raw_dir is not None and overlaps(out_dir, raw_dir):
         raise LayoutError(f"published folder {out_dir!r} overlaps raw folder {raw_dir!r}")
     paths = {name: f"{out_dir}/{layer}/{name}" for name, layer in TABLES.items()}
     lookups_dir = f"{out_dir}/lookups"
@@ -118,7 +119,7 @@ def build_from_landed(spark: SparkSession, pages: DataFrame, responses: DataFram
     Every agent that transactions were asked for counts, whether the directory lists it or
     not. Returns the storage path of each model.
     """
-    if _inside(out_dir, raw_dir):
+    if overlaps(out_dir, raw_dir):
         raise LayoutError(f"published folder {out_dir!r} overlaps raw folder {raw_dir!r}")
     ing.snapshot_directory(spark, pages, stamp, table_path(raw_dir, "agents"),
                            f"{quarantine_dir}/directory")

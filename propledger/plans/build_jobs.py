@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propledger.plans import build as b
 from propledger.plans import incremental as inc
-from propledger.plans.ingest_jobs import FIRST_LOAD_RAW, LOAD_STAMP
+from propledger.plans.erasure import NAMED_BY
+from propledger.plans.erasure import erase_agents as erase
+from propledger.plans.ingest_jobs import ANSWER_STATUS, FIRST_LOAD_RAW, LOAD_STAMP
 from propledger.plans.inputs import load_inputs
 from propledger.plans.mart_changes import mart_changes as changes_of_mart
 from propledger.plans.model_checks import KEYS, REFERENCES, SCOPE, check_models
-from propledger.plans.model_jobs import MART_TRANSACTIONS_SQL, MODEL_CTES
+from propledger.plans.model_jobs import AGENTS_LATEST_SQL, MART_TRANSACTIONS_SQL, MODEL_CTES
 from propledger.session import scratch_dir
 from propledger.sources.lookups import read_districts, read_towns
 from propledger.sources.raw import read_landed_pages, read_lookup_responses
@@ -62,6 +64,11 @@ def mart_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes_of_mart(load_inputs(spark, base_dir))
 
 
+def erase_agents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Erase the agents whose registration has lapsed; the receipt of where they were named."""
+    return erase(spark, base_dir, scratch_dir(spark, "erased"))
+
+
 MODEL_BUILD_SQL = MART_TRANSACTIONS_SQL
 
 FACT_INCREMENTAL_MERGE_SQL = MODEL_CTES + "SELECT * FROM fact"
@@ -119,3 +126,23 @@ tests AS (""" + "\nUNION ALL ".join(
         [_unique(model, *rest) for model, rest in _TESTED.items()]
         + [_reference(*key, _SOURCES.get(other, other)) for key, other in REFERENCES.items()])
     + ") SELECT *, failures = 0 AS passed FROM tests")
+
+_RECORD_NUMBERS = f"""CASE WHEN {ANSWER_STATUS} = 'ok' THEN coalesce(
+  json_extract_string(body, '$.data[*].registrationNumber'), []) ELSE [] END"""
+_ANSWER_NUMBERS = {
+    "landed_pages": f"list_append({_RECORD_NUMBERS}, request_key)",
+    "interrupted_pages": f"""list_append(list_append({_RECORD_NUMBERS}, request_key),
+  json_extract_string(request, '$.registrationNumber'))""",
+    "lookup_responses": _RECORD_NUMBERS}
+
+ERASE_AGENTS_SQL = f"""WITH latest AS ({AGENTS_LATEST_SQL}),
+lapsed AS (SELECT agent_registration_number FROM latest WHERE agent_registration_validity_to
+  < (SELECT CAST(max(last_updated_at_utc) AS DATE) FROM latest)),
+named AS (""" + "\nUNION ALL ".join(
+    [f"SELECT '{table}' AS table_name, {column} AS agent_registration_number FROM {table}"
+     for table, column in NAMED_BY.items()]
+    + [f"SELECT '{table}', unnest(list_distinct({numbers})) FROM {table}"
+       for table, numbers in _ANSWER_NUMBERS.items()]) + """)
+SELECT agent_registration_number, table_name, count(*) AS rows_found
+FROM named JOIN lapsed USING (agent_registration_number) GROUP BY ALL
+"""

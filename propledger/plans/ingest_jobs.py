@@ -149,7 +149,7 @@ def write_modes(spark: SparkSession, base_dir: str) -> DataFrame:
 _TX_FEEDS = "('hdb_rental', 'hdb_resale', 'private_rental', 'private_sale')"
 
 #: Status of a landed body, as the page reader decides it.
-_STATUS = """CASE
+ANSWER_STATUS = """CASE
   WHEN NOT json_valid(body) THEN 'not_json'
   WHEN json_type(body) <> 'OBJECT' THEN 'not_json'
   WHEN json_type(body, '$.data') IS NULL THEN 'ok'
@@ -163,7 +163,7 @@ _LENGTH = "CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.d
 
 def _kept_pages(where: str, source: str = "landed_pages") -> str:
     return f"""
-classified AS (SELECT *, {_STATUS} AS status FROM {source} WHERE {where}),
+classified AS (SELECT *, {ANSWER_STATUS} AS status FROM {source} WHERE {where}),
 latest AS (SELECT * EXCLUDE (rn), coalesce(json_array_length(body, '$.data'), 0) AS n FROM (
   SELECT *, row_number() OVER (PARTITION BY feed, request_key, page
     ORDER BY fetched_at DESC, page_id DESC) AS rn
@@ -203,18 +203,19 @@ SELECT feed, {_fields(_TAGGED)}, request_key AS registrationNumber,
 
 DIRECTORY_SNAPSHOT_SQL = "WITH " + _kept_pages("feed = 'directory'") + f"""
 SELECT {_fields(ing.DIRECTORY_COLUMNS[:-1])}, '{LOAD_STAMP}' AS _accessed_at_utc FROM records
+WHERE json_type(rec) <> 'NULL'
 """
 
 PAGE_REJECTS_SQL = f"""
 SELECT page_id, feed, request_key, page, fetched_at, status AS reason
-FROM (SELECT *, {_STATUS} AS status FROM landed_pages) WHERE status <> 'ok'
+FROM (SELECT *, {ANSWER_STATUS} AS status FROM landed_pages) WHERE status <> 'ok'
 """
 
 PAGE_COVERAGE_SQL = f"""
 WITH pages AS (SELECT feed, request_key, fetched_at, body FROM landed_pages
   UNION ALL SELECT feed, request_key, fetched_at, body FROM interrupted_pages),
 requests AS (SELECT feed, request_key, CAST(min(fetched_at) AS DATE) AS day,
-  bool_or({_STATUS} = 'ok' AND {_LENGTH} < 100) AS done
+  bool_or({ANSWER_STATUS} = 'ok' AND {_LENGTH} < 100) AS done
   FROM pages GROUP BY ALL)
 SELECT feed, day, count(*) AS started, count(*) FILTER (done) AS finished,
   count(*) FILTER (NOT done) AS stopped_early FROM requests GROUP BY ALL
@@ -225,7 +226,7 @@ _BOTH = """(SELECT page_id, feed, request_key, page, body, fetched_at FROM lande
 
 RECORD_FIELDS_SQL = f"""
 WITH records AS (SELECT feed, fetched_at, unnest(json_extract(body, '$.data[*]')) AS rec
-  FROM (SELECT *, {_STATUS} AS status FROM landed_pages) WHERE status = 'ok'),
+  FROM (SELECT *, {ANSWER_STATUS} AS status FROM landed_pages) WHERE status = 'ok'),
 fields AS (SELECT feed, fetched_at, rec, unnest(json_keys(rec)) AS field
   FROM records WHERE json_type(rec) = 'OBJECT'),
 typed AS (SELECT *, json_type(rec, '$."' || field || '"') AS kind FROM fields)
@@ -236,7 +237,7 @@ FROM typed GROUP BY ALL
 """
 
 FAILED_FETCHES_SQL = f"""
-WITH tried AS (SELECT * EXCLUDE (status), status AS http, {_STATUS} AS readable
+WITH tried AS (SELECT * EXCLUDE (status), status AS http, {ANSWER_STATUS} AS readable
   FROM interrupted_pages),
 last AS (SELECT *, row_number() OVER (PARTITION BY feed, request_key, page
     ORDER BY fetched_at DESC, page_id DESC) AS rn,
@@ -278,7 +279,7 @@ FROM (SELECT *, {status} AS status FROM lookup_responses)
 WHERE status = 'ok' AND coalesce(json_array_length(body, '$.data'), 0) > 0
 """
 
-FIRST_MATCH_SQL = _FIRST.format(status=_STATUS)
+FIRST_MATCH_SQL = _FIRST.format(status=ANSWER_STATUS)
 
 CONTACT_INGEST_SQL = f"""
 SELECT lookup_key AS mobile_number, id, registration_number, name,
@@ -293,7 +294,7 @@ FIRST_LOAD_RAW = ",\n".join([
       for feed in FEEDS]])
 
 CRAWL_FRONTIER_SQL = f"""
-WITH classified AS (SELECT *, {_STATUS} AS status FROM landed_pages),
+WITH classified AS (SELECT *, {ANSWER_STATUS} AS status FROM landed_pages),
 readable AS (SELECT feed, request_key, page,
   min(coalesce(json_array_length(body, '$.data'), 0)) AS n_min
   FROM classified WHERE status = 'ok' GROUP BY feed, request_key, page),

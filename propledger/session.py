@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -86,6 +88,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return _join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder for data that must not outlive a job; removed when the block ends."""
+    path = scratch_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fresh_path(parent: str, name: str) -> str:
     """A path under ``parent`` that no earlier run can have used."""
     return _join(parent, f"{name}-{uuid.uuid4().hex[:12]}")

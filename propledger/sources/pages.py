@@ -132,19 +132,19 @@ def explode_records(selected: DataFrame, fields: Sequence[str],
                            *[F.col("rec").getField(f).alias(f) for f in fields])
 
 
-def flatten_pages(pages: DataFrame, feeds: Sequence[str], fields: Sequence[str],
-                  page_size: int = PAGE_SIZE) -> DataFrame:
-    """Records of the selected pages of ``feeds`` (the record's own fields)."""
+def parsed_pages(pages: DataFrame, feeds: Sequence[str], fields: Sequence[str],
+                 page_size: int = PAGE_SIZE) -> DataFrame:
+    """The selected pages of ``feeds`` with their ``records`` (the record's own fields)."""
     wanted = pages.where(F.col("feed").isin(list(feeds)))
     # Bodies are decoded once and stored parsed; both branches of the page
     # selection then read columns instead of decoding JSON again.
     parsed = materialize(classify(wanted, fields).drop("body"), "parsed-pages")
-    return explode_records(select_pages(parsed, page_size), fields)
+    return select_pages(parsed, page_size)
 
 
 def page_flatten(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Transaction records of the landed pages, as the crawl returned them."""
-    return flatten_pages(pages, FEEDS, TRANSACTION_FIELDS, page_size)
+    return explode_records(parsed_pages(pages, FEEDS, TRANSACTION_FIELDS, page_size), TRANSACTION_FIELDS)
 
 
 def tag_with_request(flat: DataFrame) -> DataFrame:
@@ -158,9 +158,14 @@ def tag_with_request(flat: DataFrame) -> DataFrame:
 
 
 def directory_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Agent-directory records of the selected ``directory`` pages."""
-    return flatten_pages(pages, ("directory",), DIRECTORY_FIELDS, page_size).select(
-        *DIRECTORY_FIELDS)
+    """Agent-directory records of the selected ``directory`` pages.
+
+    ``null`` takes the place of an erased record. It counts for the size of its page, but gives
+    no row.
+    """
+    chosen = parsed_pages(pages, ("directory",), DIRECTORY_FIELDS, page_size)
+    filled = chosen.withColumn("records", F.filter("records", lambda x: x.isNotNull()))
+    return explode_records(filled, DIRECTORY_FIELDS).select(*DIRECTORY_FIELDS)
 
 
 def crawl_frontier(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

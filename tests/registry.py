@@ -20,7 +20,7 @@ MODELS = _pairs(mj, [
     "mart_both_options", "sentinel_join", "union_by_name", "union_distinct"])
 
 BUILDS = _pairs(bj, ["model_build", "publish_layers", "fact_incremental_merge", "first_load",
-                     "model_tests"])
+                     "model_tests", "erase_agents"])
 
 INGEST = _pairs(ij, [
     "raw_scan_job", "lookup_load", "page_flatten", "page_rejects", "tag_and_route",
