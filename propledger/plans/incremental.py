@@ -58,7 +58,10 @@ def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_
 
 
 def fact_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _winners(spark.read.parquet(state_dir)).select(*m.FACT_COLUMNS)
+    """The fact as merged so far; empty before the first merge."""
+    kinds = {"transaction_date": "date", "property_district_number": "long"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in STATE_COLUMNS)
+    return _winners(read_or_empty(spark, state_dir, schema)).select(*m.FACT_COLUMNS)
 
 
 def split_at(feeds: dict[str, DataFrame], boundary: str):

@@ -68,7 +68,7 @@ def stream_feed_counts(spark: SparkSession, feed_paths: dict[str, str], out_dir:
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out_dir)
+    return read_or_empty(spark, out_dir, "feed string, load_date date, rows long")
 
 
 # ------------------------------------------------------ deduplicated fact

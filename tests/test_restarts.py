@@ -52,6 +52,15 @@ def test_stream_fact_equals_batch_whatever_the_arrival_order(spark, data_root, t
     assert spark_rows(again) == spark_rows(want)
 
 
+def test_streams_are_empty_before_the_first_file(spark, tmp_path):
+    sources = {feed: str(tmp_path / "src" / feed) for feed in FEEDS}
+    for path in sources.values():
+        os.makedirs(path)
+    for job in (sj.stream_dedup_transactions, sj.stream_feed_counts):
+        folder = tmp_path / job.__name__
+        assert job(spark, sources, str(folder / "out"), str(folder / "ckpt")).count() == 0
+
+
 def test_fact_merge_can_be_broken_off_and_repeated(spark, data_root, tmp_path):
     feeds, state = load_inputs(spark, _base(data_root)).feeds, str(tmp_path / "state")
     # A merge that was broken off has stored some of its rows; here also some late ones.
