@@ -10,6 +10,9 @@ found by partitioning and enumerating:
    have a signature in common and also begin or end alike: one edit leaves half of a word as
    it is. So words of the same letters don't all meet each other.
 3. Words that meet are compared letter by letter.
+
+Both sides of every join grow with the number of words, and Spark takes exploded keys to be as
+small as the stored words. So the joins ask for a shuffle: nothing goes through Spark's driver.
 """
 
 from __future__ import annotations
@@ -99,7 +102,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     keyed = words.select("word", "n", F.explode(_meeting_keys(F.col("word"))).alias("key"))
     other = keyed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "key")
-    pairs = (keyed.join(other, "key").where(F.col("word") < F.col("other"))
+    pairs = (keyed.join(other.hint("merge"), "key").where(F.col("word") < F.col("other"))
                   .where(F.levenshtein("word", "other", 1) == 1)
                   .select("word", "n", "other", "other_n").distinct())
     pairs = materialize(pairs, "near-words")
@@ -120,11 +123,11 @@ def group_variants(words: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_near"),
         F.min(F.struct((-F.col("other_n")).alias("n"), "other")).alias("best"))
     usual = -F.col("best.n") >= FORM_TIMES * F.col("n")
-    found = materialize(words.join(near, "word", "left").select(
+    found = materialize(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.when(usual, F.col("best.other")).alias("form"),
         F.when(usual, -F.col("best.n")).alias("form_n"),
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near")), "word-forms")
-    return found.join(_last_forms(found), "word", "left").withColumn(
+    return found.join(_last_forms(found).hint("merge"), "word", "left").withColumn(
         "root", F.coalesce("root", "word"))
 
 
@@ -136,7 +139,7 @@ def _last_forms(found: DataFrame) -> DataFrame:
     ways = found.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     while True:
         ahead = ways.select(F.col("word").alias("root"), F.col("root").alias("__next"))
-        longer = materialize(ways.join(ahead, "root", "left"), "word-roots")
+        longer = materialize(ways.join(ahead.hint("merge"), "root", "left"), "word-roots")
         ways = longer.select("word", F.coalesce("__next", "root").alias("root"))
         if longer.where(F.col("__next").isNotNull()).isEmpty():
             return ways

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 
 from propledger.llm import periodic_runs, queries, spelling_variants
+from propledger.operators.joins import materialize
 from tests.llm.rows import WORDS, document_rows, documents
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -128,3 +129,14 @@ def test_spelling_variants(spark):
     assert any(r[1] and r[1] != r[2] for r in got)  # some forms lead on
     assert queries.word_variants(documents(spark, [])).count() == 0
     assert spelling_variants.count_words(docs, least_count=1, least_letters=1).count() > len(got)
+
+
+def test_words_never_meet_in_the_driver(spark, monkeypatch):
+    rows = [("letter", 9), ("leter", 3), ("lettre", 4), ("better", 30)]
+    words = materialize(spark.createDataFrame(rows, "word string, n long"))
+    monkeypatch.setattr(spelling_variants, "materialize", lambda df, purpose: df)
+    found = spelling_variants.group_variants(words)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {r.word: r.root for r in found.collect()} == {
+        "letter": "better", "leter": "better", "lettre": "lettre", "better": "better"}
