@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from propledger.operators import dedup
 from propledger.operators.graph import connected_components, star_edges
-from propledger.operators.joins import salted_left_join
+from propledger.operators.joins import materialize, salted_left_join
 from propledger.operators.ranking import global_position
 
 
@@ -74,3 +75,18 @@ def test_null_keys_bypass_the_join_and_keep_their_rows(spark):
     plain = left.join(right, left["k"] == right["rk"], "left")
     norm = lambda df: sorted((r.k or "", r.i, r.v or "") for r in df.select("k", "i", "v").collect())
     assert norm(got) == norm(plain)
+
+
+def test_earliest_rows_are_sorted_only_after_the_shuffle_save_for_frequent_keys(spark, monkeypatch):
+    rows = [(None if i % 3 == 0 else i % 40, str(i * 7 % 11), i) for i in range(400)]
+    df = materialize(spark.createDataFrame(rows, "k int, stamp string, v int"))
+    want = {}
+    for k, stamp, v in rows:
+        want[k] = min(want.get(k, (stamp, v)), (stamp, v))
+    for full_bin in (0, 50, 100_000):  # all keys are frequent, one is, none is
+        monkeypatch.setattr(dedup, "FULL_BIN", full_bin)
+        got = dedup.keep_earliest(df, ["k"], "stamp", ["v"])
+        assert sorted(got.collect(), key=str) == sorted(((k, *v) for k, v in want.items()), key=str)
+    # The rows of usual keys go from the scan straight into the shuffle.
+    plan = got._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_COL")
+    assert len(plan) > 1 and "Sort" not in plan[1].split("Window")[0]
