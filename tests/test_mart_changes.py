@@ -47,3 +47,9 @@ def test_a_further_day_delivers_only_its_changes(spark, data_root):
     assert before == Counter({c: n for c, n in changes.items() if c[0] != days[-1]})
     last = Counter(map(tuple, mart_changes(raw, after=days[-2]).collect()))
     assert last == changes - before
+
+
+def test_wide_rows_are_read_once_and_never_grouped(spark, data_root):
+    changes = mart_changes(load_inputs(spark, os.path.join(data_root, "sf0.001")))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 3 and "Aggregate" not in plan and "hashpartitioning" not in plan
