@@ -7,8 +7,9 @@ loaded so far, whatever the arrival order; merging the same rows twice changes
 nothing.
 
 A merge only appends: new transactions, and the rare rows that win over a stored
-one, which readers then pass over. Nothing stored is ever rewritten or removed, so a
-merge that was broken off loses nothing, and repeating it adds just what is missing.
+one, with a note that they do, so that readers pass over the rows they replace. Nothing
+stored is ever rewritten or removed, so a merge that was broken off loses nothing, and
+repeating it adds just what is missing.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propledger.operators.dedup import keep_earliest
-from propledger.operators.joins import broadcast_if_small, materialize
+from propledger.operators.joins import fits_broadcast, materialize
 from propledger.plans import models as m
-from propledger.sources.raw import read_or_empty
 
 KEY = [*m.FEED_KEY, "transaction_id"]
 STATE_COLUMNS = ["hdb_or_private", "rental_or_resale", "transaction_id", "transaction_date",
@@ -30,6 +31,9 @@ STATE_COLUMNS = ["hdb_or_private", "rental_or_resale", "transaction_id", "transa
                  "property_type", "client", "transaction_type", "agent_registration_number",
                  m.STAMP_OUT]
 
+#: Whether a stored row won over one that was stored before it.
+REPLACES = "replaces_stored"
+
 
 def _winners(rows: DataFrame) -> DataFrame:
     return keep_earliest(rows, KEY, m.STAMP_OUT, m.TIEBREAK)
@@ -41,27 +45,62 @@ def _precedence() -> Column:
 
 
 def merge_into_fact(spark: SparkSession, new_feeds: dict[str, DataFrame], state_dir: str) -> None:
-    """Upsert newly loaded raw rows into the stored fact, which may not exist yet.
+    """Upsert newly loaded raw rows into the stored fact, which may not exist yet."""
+    merge_conformed(spark, m.conformed_union(new_feeds), state_dir)
+
+
+def merge_conformed(spark: SparkSession, rows: DataFrame, state_dir: str) -> None:
+    """:func:`merge_into_fact` for rows of all feeds that already have the fact's columns.
 
     The stored fact is scanned but not shuffled while the new keys fit a broadcast.
     """
-    incoming = materialize(
-        _winners(m.conformed_union(new_feeds)).select(*STATE_COLUMNS), "fact-incoming")
-    keys = broadcast_if_small(materialize(
-        incoming.select(F.xxhash64(*KEY).alias("__hash")), "fact-keys"))
-    known = (read_or_empty(spark, state_dir, incoming.schema)
-             .join(keys, F.xxhash64(*KEY) == F.col("__hash"), "left_semi")
-             .select(*[F.col(k).alias(f"__{k}") for k in KEY], _precedence().alias("__known")))
+    incoming = _winners(rows).select(*STATE_COLUMNS)
+    stored = _current_rows(spark, state_dir)
+    if stored is None:
+        incoming.withColumn(REPLACES, F.lit(False)).write.mode("append").parquet(state_dir)
+        return
+    incoming = materialize(incoming, "fact-incoming")
+    keys = incoming.select(F.xxhash64(*KEY).alias("__hash"))
+    if fits_broadcast(keys):
+        stored = stored.join(F.broadcast(keys), F.xxhash64(*KEY) == F.col("__hash"), "left_semi")
+    known = stored.select(*[F.col(k).alias(f"__{k}") for k in KEY], _precedence().alias("__known"))
     same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in KEY])
-    (incoming.join(known, same_key & (F.col("__known") <= _precedence()), "left_anti")
+    (incoming.join(known, same_key, "left")
+             .where(F.col("__known").isNull() | (_precedence() < F.col("__known")))
+             .select(*STATE_COLUMNS, F.col("__known").isNotNull().alias(REPLACES))
              .write.mode("append").parquet(state_dir))
 
 
+def _current_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The stored rows that no later merge has replaced; None before the first merge.
+
+    Only transactions with a row that replaced another are compared again. Rows stored without
+    a note about that count as such.
+    """
+    kinds = {"transaction_date": "date", "property_district_number": "long", REPLACES: "boolean"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in [*STATE_COLUMNS, REPLACES])
+    try:
+        stored = spark.read.schema(schema).parquet(state_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    rows = stored.select(*STATE_COLUMNS)
+    replaced = stored.where(F.coalesce(REPLACES, F.lit(True))).select(F.xxhash64(*KEY).alias("__hash"))
+    if not fits_broadcast(replaced):
+        return _winners(rows)
+    replaced, same = F.broadcast(replaced), F.xxhash64(*KEY) == F.col("__hash")
+    return rows.join(replaced, same, "left_anti").unionByName(
+        _winners(rows.join(replaced, same, "left_semi")))
+
+
 def fact_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The fact as merged so far; empty before the first merge."""
-    kinds = {"transaction_date": "date", "property_district_number": "long"}
-    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in STATE_COLUMNS)
-    return _winners(read_or_empty(spark, state_dir, schema)).select(*m.FACT_COLUMNS)
+    stored = _current_rows(spark, state_dir)
+    if stored is None:
+        kinds = {"transaction_date": "date", "property_district_number": "long"}
+        return spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in m.FACT_COLUMNS))
+    return stored.select(*m.FACT_COLUMNS)
 
 
 def split_at(feeds: dict[str, DataFrame], boundary: str):

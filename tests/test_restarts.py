@@ -11,7 +11,7 @@ from propledger.plans import incremental as inc
 from propledger.plans import ingest as ing
 from propledger.plans import models as m
 from propledger.plans.inputs import load_inputs
-from propledger.schemas import FEEDS, LANDED_PAGES_SCHEMA, LOOKUP_RESPONSES_SCHEMA
+from propledger.schemas import FEEDS, LANDED_PAGES_SCHEMA, LOOKUP_RESPONSES_SCHEMA, RAW_SCHEMAS
 from propledger.sources import pages as pg
 from propledger.sources.raw import read_landed_pages, read_lookup_responses, read_raw
 from propledger.streaming import jobs as sj
@@ -73,6 +73,28 @@ def test_fact_merge_can_be_broken_off_and_repeated(spark, data_root, tmp_path):
     assert spark_rows(inc.fact_from_state(spark, state)) == spark_rows(m.fact_transactions(feeds))
 
 
+def test_only_transactions_with_replaced_rows_are_compared_again(spark, tmp_path):
+    def feeds(*rows):
+        made = {f: spark.createDataFrame([], RAW_SCHEMAS[f]) for f in FEEDS}
+        made["hdb_resale"] = made["hdb_resale"].unionByName(spark.createDataFrame(
+            [(i, town, stamp) for i, town, stamp in rows], "id string, town string, _accessed_at_utc string"),
+            allowMissingColumns=True)
+        return made
+
+    def fact():
+        return sorted((r.transaction_id, r.property_town) for r in inc.fact_from_state(spark, state).collect())
+
+    state = str(tmp_path / "state")
+    inc.merge_into_fact(spark, feeds(("1", "A", "2024-11-02"), ("2", "A", "2024-11-02")), state)
+    inc.merge_into_fact(spark, feeds(("1", "B", "2024-11-01"), ("2", "B", "2024-11-03"), ("3", "B", None)), state)
+    assert fact() == [("1", "B"), ("2", "A"), ("3", "B")]
+    inc.merge_into_fact(spark, feeds(("1", "C", None), ("3", "C", "2024-11-01")), state)
+    assert fact() == [("1", "C"), ("2", "A"), ("3", "B")]
+    replaced = spark.read.parquet(state).where("replaces_stored")
+    assert [(r.transaction_id, r.property_town) for r in replaced.orderBy("property_town").collect()] == [
+        ("1", "B"), ("1", "C")]
+
+
 def test_stream_counts_survive_restart(spark, data_root, tmp_path):
     base = _base(data_root)
     parts = _split_feeds(spark, base, str(tmp_path / "src"), late_first=True)
