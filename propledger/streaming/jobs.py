@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from propledger.functions.columns import parse_stamp
 from propledger.operators.joins import broadcast_if_small, materialize
-from propledger.operators.union import union_aligned
 from propledger.plans import incremental as inc
+from propledger.plans import models as m
 from propledger.plans.ingest import CONTACT_COLUMNS, KEY, with_write_time_stamp
 from propledger.schemas import (FEEDS, LANDED_PAGES_SCHEMA, LOOKUP_FIELDS,
                                 LOOKUP_RESPONSES_SCHEMA, RAW_SCHEMAS, STAMP,
@@ -81,15 +81,13 @@ def stream_dedup_transactions(spark: SparkSession, feed_paths: dict[str, str], s
     keep-earliest rule, so a late row with an earlier (or no) stamp still wins
     its transaction, and a replayed batch changes nothing.
     """
-    streams = [file_stream(spark, path, RAW_SCHEMAS[feed], max_files)
-               .withColumn("feed", F.lit(feed)) for feed, path in feed_paths.items()]
-    merged = union_aligned(streams)
+    streams = {feed: file_stream(spark, path, RAW_SCHEMAS[feed], max_files)
+               for feed, path in feed_paths.items()}
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        feeds = {f: df.where(F.col("feed") == f) for f in feed_paths}
-        inc.merge_into_fact(spark, feeds, state_dir)
+        inc.merge_conformed(spark, df, state_dir)
 
-    _run(merged, merge, checkpoint)
+    _run(m.conformed_union(streams), merge, checkpoint)
     return inc.fact_from_state(spark, state_dir)
 
 

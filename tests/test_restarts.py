@@ -61,6 +61,16 @@ def test_streams_are_empty_before_the_first_file(spark, tmp_path):
         assert job(spark, sources, str(folder / "out"), str(folder / "ckpt")).count() == 0
 
 
+def test_first_rows_of_the_stream_are_read_and_stored_once(spark, tmp_path, monkeypatch):
+    sources = {feed: str(tmp_path / "src" / feed) for feed in FEEDS}
+    for feed, path in sources.items():
+        rows = spark.createDataFrame([("1", "2024-11-02"), ("1", "2024-11-01")], "id string, _accessed_at_utc string")
+        rows.write.parquet(path)
+    monkeypatch.setattr(inc, "materialize", None)  # no copy of the rows on their way
+    fact = sj.stream_dedup_transactions(spark, sources, str(tmp_path / "state"), str(tmp_path / "ckpt"))
+    assert sorted(r.rental_or_resale for r in fact.collect()) == ["rental", "rental", "resale", "sale"]
+
+
 def test_fact_merge_can_be_broken_off_and_repeated(spark, data_root, tmp_path):
     feeds, state = load_inputs(spark, _base(data_root)).feeds, str(tmp_path / "state")
     # A merge that was broken off has stored some of its rows; here also some late ones.
