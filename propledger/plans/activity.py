@@ -6,7 +6,7 @@ aggregation before the shuffle, and only then attach what the directory knows.
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import combinations, product
 from math import exp, log
 from operator import mul
 
@@ -19,6 +19,9 @@ from propledger.plans.reports import place_region
 
 CUBE = ["year", "region", "hdb_or_private", "rental_or_resale"]
 
+#: Groups of agents that one task of the cube takes; each one is part of 16 subtotals.
+GROUPS_PER_TASK = 200_000
+
 
 def activity_cube(fact: DataFrame, districts: DataFrame, towns: DataFrame) -> DataFrame:
     """Transactions and active agents for every combination of the ``CUBE`` dimensions.
@@ -30,11 +33,17 @@ def activity_cube(fact: DataFrame, districts: DataFrame, towns: DataFrame) -> Da
     counted = fact.groupBy(F.year("transaction_date").alias("year"), "property_district_number",
                            "property_town", *CUBE[2:], AGENT).agg(F.count(F.lit(1)).alias("n"))
     placed = place_region(districts, towns)(counted)
-    grouped = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE])
-    return placed.groupBy(*CUBE, AGENT).agg(F.sum("n").alias("n")).cube(*CUBE).agg(
-        grouped.alias("grouped_by"), F.sum("n").alias("transactions"),
-        F.count_distinct(AGENT).alias("active_agents")).select(
-        "grouped_by", *CUBE, "transactions", "active_agents")
+    groups = materialize(placed.groupBy(*CUBE, AGENT).agg(F.sum("n").alias("n")), "agent-groups")
+    subsets = [F.struct(F.lit(",".join(s)).alias("grouped_by"), *[
+        (F.col(c) if c in s else F.lit(None).cast(groups.schema[c].dataType)).alias(c) for c in CUBE])
+        for size in range(len(CUBE) + 1) for s in combinations(CUBE, size)]
+    # All groups of an agent are in one task, so its subtotals need no further shuffle.
+    tasks = groups.count() // GROUPS_PER_TASK + 1
+    subtotals = groups.repartition(tasks, AGENT).select(
+        AGENT, "n", F.explode(F.array(*subsets)).alias("s")).select(AGENT, "n", "s.*").groupBy(
+        AGENT, "grouped_by", *CUBE).agg(F.sum("n").alias("n"))
+    return subtotals.groupBy("grouped_by", *CUBE).agg(
+        F.sum("n").alias("transactions"), F.count(AGENT).alias("active_agents"))
 
 
 def agent_cohorts(latest_agents: DataFrame, fact: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def test_cube_tells_unknown_from_all_and_counts_agents_once(spark, places):
     assert ac.activity_cube(_fact(spark, *DEALS).limit(0), *places).where("transactions > 0").count() == 0
 
 
+def test_cube_bounds_the_groups_of_a_task(spark, places, monkeypatch):
+    whole = sorted(ac.activity_cube(_fact(spark, *DEALS), *places).collect(), key=str)
+    monkeypatch.setattr(ac, "GROUPS_PER_TASK", 2)
+    dealt = ac.activity_cube(_fact(spark, *DEALS), *places)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 2  # agents, then tiny counts
+    assert sorted(dealt.collect(), key=str) == whole
+
+
 def _latest(spark, *rows):
     """Rows ``(agent, registered in, licence)``."""
     return spark.createDataFrame(
