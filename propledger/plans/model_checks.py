@@ -23,6 +23,9 @@ REFERENCES = {("fact_transactions", "agent_registration_number"): "dim_agents",
               ("dim_towns", "property_town"): "towns",
               ("dim_districts", "property_district_number"): "districts"}
 
+#: Rows whose values one task counts.
+ROWS_PER_TASK = 500_000
+
 _TEST = ["model", "column_name", "test"]
 
 
@@ -39,11 +42,15 @@ def check_models(spark: SparkSession, tables: dict[str, DataFrame], failures_dir
     """
     found, tests = [], []
     for model, column in KEYS.items():
-        counted = tables[model].groupBy(column, *SCOPE.get(model, [])).agg(
-            F.count(F.lit(1)).alias("rows"))
-        found += [_failing(model, column, "unique", counted.where(
-                      F.col(column).isNotNull() & (F.col("rows") > 1))),
-                  _failing(model, column, "not_null", counted.where(F.col(column).isNull()))]
+        keys, filled = [column, *SCOPE.get(model, [])], F.col(column).isNotNull()
+        rows = F.count(F.lit(1)).alias("rows")
+        # Values hardly repeat, so a task holds nearly all that it counts in memory.
+        tasks = tables[model].count() // ROWS_PER_TASK + 1
+        counted = tables[model].where(filled).select(*keys).repartition(tasks, *keys).groupBy(
+            *keys).agg(rows)
+        found += [_failing(model, column, "unique", counted.where(F.col("rows") > 1)),
+                  _failing(model, column, "not_null",
+                           tables[model].where(~filled).groupBy(*keys).agg(rows))]
         tests += [(model, column, "unique"), (model, column, "not_null")]
     for (model, column), other in REFERENCES.items():
         counted = tables[model].where(F.col(column).isNotNull()).groupBy(column).agg(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propledger.plans import activity as ac
+from propledger.plans import model_checks
 from propledger.plans import models as m
 from propledger.plans.inputs import load_inputs
 from propledger.plans.model_checks import KEYS, REFERENCES, check_models
@@ -133,3 +134,9 @@ def test_model_checks_count_and_store_failures(spark, tmp_path):
                        ("mart_transactions", "transaction_id", "unique"): 1}
     stored = spark.read.parquet(str(tmp_path / "f")).where("test = 'relationships'").collect()
     assert [(r["value"], r["rows"]) for r in stored] == [("B", 2)]
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 2])
+def test_model_checks_bound_the_rows_of_a_task(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(model_checks, "ROWS_PER_TASK", rows_per_task)
+    test_model_checks_count_and_store_failures(spark, tmp_path)
