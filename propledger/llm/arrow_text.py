@@ -58,7 +58,8 @@ def add_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable]
 
     ``setup()`` runs once per task and returns ``f(texts) -> list of arrays``, one
     array per field of the DDL string ``fields``. NULL text arrives as ''. An
-    existing column named like a new one (in any case) is replaced.
+    existing column named like a new one (in any case) is replaced. Arrow's free memory
+    goes back to the system after each batch, as Spark keeps its Python processes.
     """
     limit_batches(docs.sparkSession)
     added = StructType.fromDDL(fields)
@@ -75,6 +76,7 @@ def add_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable]
                 new = [x if isinstance(x, pa.Array) else pa.array(x)
                        for x in compute(piece.column(piece.num_columns - 1))]
                 yield pa.RecordBatch.from_arrays(piece.columns[:-1] + new, names=schema.names)
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 

@@ -34,8 +34,8 @@ CHECKPOINT_IDS = 256
 #: Words whose ids a Python process remembers, about 30 bytes each.
 CACHED_WORDS = 1_000_000
 
-#: Bytes of text tokenized at once; each time, new words are sorted into the memory.
-TOKENIZE_BYTES = 2 << 20
+#: Words given to the tokenizer at once; it returns about a kilobyte for each.
+TOKENIZE_WORDS = 2_000
 
 _BLOCK = ("part int, block int, first_id long, ids long, doc_ids binary, doc_lengths binary, "
           "checkpoints binary, bits binary")
@@ -59,9 +59,19 @@ class _WordEncoder:
 
         self.tokenizer, self.kind = Tokenizer.from_str(definition), np.dtype(f"<u{width}")
         self.hashes = np.zeros(0, np.uint64)  # sorted, with the place of each word's ids
-        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, self.kind)
 
+    def tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` in a row, and how many each word has."""
+        ids, size = [np.zeros(0, self.kind)], [np.zeros(0, np.int32)]
+        for i in range(0, len(words), TOKENIZE_WORDS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                words[i:i + TOKENIZE_WORDS], add_special_tokens=False)]
+            size.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), self.kind))
+        return np.concatenate(ids), np.concatenate(size)
+
     def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
@@ -72,22 +82,17 @@ class _WordEncoder:
         known[known] = self.hashes[at[known]] == hashes[known]
         new = first[~known]
         # Frequent words come early and so stay in memory; the others are forgotten again.
-        found = self.tokenizer.encode_batch_fast(
-            [data[a:b].tobytes().decode() for a, b in zip(start[new], end[new])],
-            add_special_tokens=False)
-        found = [e.ids for e in found]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(itertools.chain.from_iterable(found), self.kind, int(size.sum()))
+        ids, size = self.tokenize([data[a:b].tobytes().decode()
+                                   for a, b in zip(start[new], end[new])])
         all_ids = np.concatenate([self.ids, ids])
         begin, sizes = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
         begin[known], sizes[known] = self.begin[at[known]], self.size[at[known]]
         begin[~known], sizes[~known] = len(self.ids) + np.cumsum(size) - size, size
         if len(self.hashes) < CACHED_WORDS:
-            merged = np.concatenate([self.hashes, hashes[~known]])
-            order = np.argsort(merged)
-            self.hashes = merged[order]
-            self.begin = np.concatenate([self.begin, begin[~known]])[order]
-            self.size = np.concatenate([self.size, size])[order]
+            place = at[~known]
+            self.hashes = np.insert(self.hashes, place, hashes[~known])
+            self.begin = np.insert(self.begin, place, begin[~known])
+            self.size = np.insert(self.size, place, size)
             self.ids = all_ids
         size = sizes[which]
         before = np.cumsum(size) - size
@@ -150,8 +155,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "
                 [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(ids)])]
         return encode
 
-    return add_text_columns(docs, "n_tokens long, tokens binary", setup, text_col, [id_col],
-                            TOKENIZE_BYTES)
+    return add_text_columns(docs, "n_tokens long, tokens binary", setup, text_col, [id_col])
 
 
 #: All but blank, tab, line feed and carriage return.

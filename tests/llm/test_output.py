@@ -120,3 +120,26 @@ def test_token_files_of_an_empty_table(spark, tmp_path):
     folder = str(tmp_path / "files")
     token_files.write_token_files(documents(spark, []), folder, path, 2)
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_word_encoder_holds_few_results_of_the_tokenizer_at_once(monkeypatch):
+    class Tokenizer:
+        most = 0
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            self.most = max(self.most, len(words))
+            return [type("Encoding", (), {"ids": list(word.encode())}) for word in words]
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files._WordEncoder(f.read(), 2)
+    encoder.tokenizer = Tokenizer()
+    monkeypatch.setattr(token_files, "TOKENIZE_WORDS", 10)
+    for first in (0, 50, 20):  # new words, some known ones, known ones only
+        words = [str(i * 7919).encode() for i in range(first, first + 100)][:80] * 2
+        end = np.cumsum([len(w) for w in words])
+        start = end - [len(w) for w in words]
+        ids, size = encoder(np.frombuffer(b"".join(words), np.uint8), start, end)
+        assert bytes(ids.astype(np.uint8)) == b"".join(words)
+        assert size.tolist() == [len(w) for w in words]
+    assert encoder.tokenizer.most == 10
