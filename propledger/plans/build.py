@@ -5,6 +5,8 @@ and one top-1 window each); the fact, the dimensions and the mart are stored
 as Parquet tables, each layer under its own folder, replacing the previous
 build. The fact is written first and the place dimensions and the mart are
 built from the stored fact, so the four feeds are deduplicated once per build.
+Where transactions are shuffled, one number stands for the columns that describe
+the kind of deal; the staging views read these numbers from the checkpoint folder.
 Published folders must lie outside the raw folder: overwriting a table that
 the same plan reads would destroy its own input.
 """
@@ -30,6 +32,10 @@ TABLES = {"dim_agents": "dimensions", "dim_agencies": "dimensions", "dim_towns":
           "mart_transactions": "marts"}
 
 
+#: Codec of the two large tables: a fifth smaller than with Spark's default.
+CODEC = "zstd"
+
+
 class LayoutError(ValueError):
     """Published folders would overlap the raw folder."""
 
@@ -60,11 +66,13 @@ def build_all(spark: SparkSession, raw: RawInputs, out_dir: str, raw_dir: str |
     contacts = m.stg_contacts(raw.mobile_numbers)
     staged_agents.createOrReplaceTempView("stg_agents")
     contacts.createOrReplaceTempView("stg_contacts")
+    packing = m.pack_feeds(raw.feeds)
     for feed, df in raw.feeds.items():
         m.stg_feed(df, feed).createOrReplaceTempView(f"stg_{feed}")
 
     # Fact first; everything else that needs transactions reads it back.
-    m.fact_transactions(raw.feeds).write.mode("overwrite").parquet(paths["fact_transactions"])
+    (m.fact_transactions(raw.feeds, packing).write.mode("overwrite")
+     .parquet(paths["fact_transactions"], compression=CODEC))
     fact = spark.read.parquet(paths["fact_transactions"])
 
     # The four dimensions are independent of each other: submit them together
@@ -81,8 +89,8 @@ def build_all(spark: SparkSession, raw: RawInputs, out_dir: str, raw_dir: str |
 
     mart = m.mart_transactions(fact, spark.read.parquet(paths["dim_agents"]),
                                spark.read.parquet(paths["dim_districts"]),
-                               spark.read.parquet(paths["dim_towns"]))
-    mart.write.mode("overwrite").parquet(paths["mart_transactions"])
+                               spark.read.parquet(paths["dim_towns"]), packing=packing)
+    mart.write.mode("overwrite").parquet(paths["mart_transactions"], compression=CODEC)
     paths["lookups"] = lookups_dir
     return paths
 

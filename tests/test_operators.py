@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from propledger.operators import dedup
 from propledger.operators.graph import connected_components, star_edges
 from propledger.operators.joins import materialize, salted_left_join
+from propledger.operators.packing import PACKED, learn_packing
 from propledger.operators.ranking import global_position
 
 
@@ -90,3 +91,16 @@ def test_earliest_rows_are_sorted_only_after_the_shuffle_save_for_frequent_keys(
     # The rows of usual keys go from the scan straight into the shuffle.
     plan = got._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_COL")
     assert len(plan) > 1 and "Sort" not in plan[1].split("Window")[0]
+
+
+def test_packed_columns_come_back_and_sort_like_their_values(spark):
+    values = [(None, "x"), ("x", None), (None, None), ("b", "é"), ("b", "a"), ("", "a")]
+    rows = [(i, *values[i % 6]) for i in range(60)]
+    df = materialize(spark.createDataFrame(rows, "i int, town string, kind string"))
+    packing = learn_packing(df, ["town", "kind"])
+    packed = packing.pack(df)
+    assert packed.columns == ["i", PACKED]
+    assert sorted(map(tuple, packing.unpack(packed).collect())) == rows
+    by_number = [values[r["i"] % 6] for r in packed.where("i < 6").orderBy(PACKED).collect()]
+    assert by_number == sorted(values, key=lambda v: [(x is not None, x or "") for x in v])
+    assert learn_packing(df, ["town", "kind"], max_rows=2) is None
