@@ -68,7 +68,7 @@ def build_all(spark: SparkSession, raw: RawInputs, out_dir: str, raw_dir: str |
     contacts.createOrReplaceTempView("stg_contacts")
     packing = m.pack_feeds(raw.feeds)
     for feed, df in raw.feeds.items():
-        m.stg_feed(df, feed).createOrReplaceTempView(f"stg_{feed}")
+        m.stg_feed(df, feed, packing).createOrReplaceTempView(f"stg_{feed}")
 
     # Fact first; everything else that needs transactions reads it back.
     (m.fact_transactions(raw.feeds, packing).write.mode("overwrite")
